@@ -13,10 +13,12 @@ is never partial or doubled.  Nothing is deleted.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,6 +27,7 @@ _COMMIT_SCHEMA = T.StructType(
     [
         T.StructField("version", T.StringType()),
         T.StructField("rows", T.LongType()),
+        T.StructField("note", T.StringType()),
     ]
 )
 
@@ -45,20 +48,29 @@ def shared_dir(spark: SparkSession) -> str:
     return scratch
 
 
-def output_root(spark: SparkSession, job: str) -> str:
-    """Folder under the shared folder where ``job`` keeps its tables."""
-    return f"{shared_dir(spark)}/storelens/{job}"
+def output_root(spark: SparkSession, job: str, source: str | None = None) -> str:
+    """Folder under the shared folder where ``job`` keeps its tables.
+
+    With ``source`` (the folder a job reads), each source gets a folder of its
+    own, so state kept for one input is never resumed on another."""
+    root = f"{shared_dir(spark)}/storelens/{job}"
+    if source is None:
+        return root
+    tag = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:16]
+    return f"{root}/src-{tag}"
 
 
 def new_version() -> str:
-    """A version name that sorts by creation time."""
-    return f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:12]}"
+    """A version name that sorts by creation time (nanoseconds), unique across writers."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
 
 
-def publish(df: DataFrame, root: str, name: str, partition_by: tuple[str, ...] = ()) -> int:
+def publish(df: DataFrame, root: str, name: str, partition_by: tuple[str, ...] = (), note: str | None = None) -> int:
     """Write ``df`` as a new version of table ``name`` under ``root`` and commit it.
 
-    Returns the number of rows written, counted from the written files.
+    ``note`` is kept in the commit record (jobs use it to remember how far
+    they got).  Returns the number of rows written, counted from the written
+    files.
     """
     spark = df.sparkSession
     version = new_version()
@@ -69,7 +81,7 @@ def publish(df: DataFrame, root: str, name: str, partition_by: tuple[str, ...] =
     writer.parquet(path)
     rows = spark.read.parquet(path).count()
     (
-        spark.createDataFrame([(version, rows)], _COMMIT_SCHEMA)
+        spark.createDataFrame([(version, rows, note)], _COMMIT_SCHEMA)
         .coalesce(1)
         .write.mode("append")
         .json(f"{root}/{name}/_commits")
@@ -77,14 +89,19 @@ def publish(df: DataFrame, root: str, name: str, partition_by: tuple[str, ...] =
     return rows
 
 
-def latest_version(spark: SparkSession, root: str, name: str) -> str | None:
-    """Newest committed version of a published table, or None."""
+def latest_commit(spark: SparkSession, root: str, name: str):
+    """Newest commit record (version, rows, note) of a published table, or None."""
     try:
         commits = spark.read.schema(_COMMIT_SCHEMA).json(f"{root}/{name}/_commits")
-        row = commits.agg(F.max("version").alias("v")).first()
-    except Exception:
+        return commits.orderBy(F.col("version").desc()).first()
+    except AnalysisException:
         return None
-    return row["v"] if row else None
+
+
+def latest_version(spark: SparkSession, root: str, name: str) -> str | None:
+    """Newest committed version of a published table, or None."""
+    commit = latest_commit(spark, root, name)
+    return commit["version"] if commit else None
 
 
 def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
