@@ -10,8 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from storelens.operators import approx as AP
 from storelens.operators import experiments as X
 from storelens.operators import funnels as FN
+from storelens.operators import modeling as MD
 from storelens.operators import pages as PG
 from storelens.operators import products as PR
 from storelens.operators import traffic as TR
@@ -201,3 +203,35 @@ def product_page_clickthrough(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_transition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return PG.page_transition_counts(_pageviews(spark, data_dir))
+
+
+def funnel_absorption_probability(spark: SparkSession, data_dir: str) -> DataFrame:
+    return MD.funnel_absorption_probability(_pageviews(spark, data_dir))
+
+
+# Approximate reports.
+
+def approx_monthly_source_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    return AP.approx_monthly_source_conversion(_sessions(spark, data_dir), _orders(spark, data_dir))
+
+
+def approx_daily_url_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return AP.approx_daily_url_sessions(_pageviews(spark, data_dir))
+
+
+def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return AP.approx_order_value_quantiles(_orders(spark, data_dir))
+
+
+# Models.
+
+def session_conversion_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return MD.session_conversion_model(_sessions(spark, data_dir), _pageviews(spark, data_dir), _orders(spark, data_dir))
+
+
+def monthly_sessions_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return MD.monthly_sessions_forecast(_sessions(spark, data_dir), _orders(spark, data_dir))
+
+
+def bootstrap_billing_lift_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+    return MD.bootstrap_billing_lift_interval(_pageviews(spark, data_dir), _orders(spark, data_dir))
