@@ -1,8 +1,8 @@
 """Shared building blocks: de-duplicated tables and per-session order totals.
 
 The feeds deliver some rows twice; rows equal in a table's id are identical
-copies.  De-duplicating on that id shuffles on a unique key, so no task ever
-receives more than a row and its copies per id, however skewed the data is.
+copies.  De-duplicating those rows shuffles on the row itself, so no task
+ever receives more than a row and its copies, however skewed the data is.
 Aggregates then run with map-side partial aggregation, which collapses any
 hot session to one row per map task before the shuffle.
 """
@@ -14,11 +14,17 @@ from pyspark.sql import functions as F
 
 
 def distinct_by(df: DataFrame, key: str, *columns: str) -> DataFrame:
-    """One row per ``key`` with the given columns (all columns if none given)."""
+    """One row per ``key`` with the given columns (all columns if none given).
+
+    Rows equal in the key are whole copies, so distinct rows of the selected
+    columns are one row per key.  ``distinct`` plans as a hash aggregate with
+    no buffers; ``dropDuplicates`` keeps a ``first`` buffer per column, and
+    string buffers force a sort-based aggregate on both sides of the shuffle.
+    """
     if columns:
         wanted = [key] + [c for c in columns if c != key]
         df = df.select(*wanted)
-    return df.dropDuplicates([key])
+    return df.distinct()
 
 
 def order_totals(orders: DataFrame) -> DataFrame:

@@ -164,8 +164,8 @@ def billing_recent_volume(pageviews: DataFrame, variants: tuple[str, ...] = P.BI
 
 def billing_test_value(lift: DataFrame, volume: DataFrame) -> DataFrame:
     """One row: the unrounded revenue lift times the recent billing views."""
-    # Both inputs are global aggregates, so each holds exactly one row.
-    return lift.select("lift").crossJoin(volume.select("billing_sessions")).select(
+    # ``volume`` is a global aggregate: one row, read as a scalar subquery.
+    return lift.select("lift", volume.select("billing_sessions").scalar().alias("billing_sessions")).select(
         "lift", "billing_sessions",
         (F.col("lift") * F.col("billing_sessions").cast("double")).alias("test_value"),
     )

@@ -4,8 +4,8 @@ click-through and page-to-page transitions.
 Sessions can be very long (a crawler session may hold a large share of all
 views), so nothing here puts a whole session into one task.  Per-session
 facts come from partial aggregates (``min``, ``max``, ``min_by``), and the
-ordered "next view" relation is computed inside (session, id-range) slices
-with a small stitching step between slices of the same session.
+ordered "next view" relation is computed inside (session, id stretch) groups
+of bounded size, with a small stitching step between stretches of a session.
 """
 
 from __future__ import annotations
@@ -28,26 +28,25 @@ def page_launch_catalog(pageviews: DataFrame) -> DataFrame:
         "pageview_url",
     )
     # One row per (url, session) first, so distinct sessions become a row count.
+    # Every buffer is fixed-width (ids and timestamps), so both levels are hash
+    # aggregates, and the partial step collapses a hot session before the shuffle.
+    ids = F.col("website_pageview_id")
     per_session = views.groupBy("pageview_url", "website_session_id").agg(
         F.count(F.lit(1)).alias("views"),
-        F.min(F.struct("website_pageview_id", "created_at")).alias("first"),
-        F.max(F.struct("website_pageview_id", "created_at")).alias("last"),
+        F.min(ids).alias("first_id"),
+        F.min_by("created_at", ids).alias("first_at"),
+        F.max(ids).alias("last_id"),
+        F.max_by("created_at", ids).alias("last_at"),
     )
     per_url = per_session.groupBy("pageview_url").agg(
-        F.min("first").alias("first"),
-        F.max("last").alias("last"),
+        F.min("first_id").alias("first_pageview_id"),
+        F.max("last_id").alias("last_pageview_id"),
+        F.min_by("first_at", "first_id").alias("first_seen_at"),
+        F.max_by("last_at", "last_id").alias("last_seen_at"),
         F.sum("views").cast("bigint").alias("views"),
         F.count(F.lit(1)).alias("sessions"),
     )
-    return per_url.select(
-        "pageview_url",
-        F.col("first.website_pageview_id").alias("first_pageview_id"),
-        F.col("last.website_pageview_id").alias("last_pageview_id"),
-        F.col("first.created_at").alias("first_seen_at"),
-        F.col("last.created_at").alias("last_seen_at"),
-        "views",
-        "sessions",
-    )
+    return per_url
 
 
 def session_landing_pages(sessions: DataFrame, pageviews: DataFrame) -> DataFrame:
@@ -99,25 +98,26 @@ def product_page_clickthrough(pageviews: DataFrame, orders: DataFrame, url: str
     )
 
 
-def next_views(pageviews: DataFrame, slices: int = 4096) -> DataFrame:
+def next_views(pageviews: DataFrame, stretch: int = 1 << 20) -> DataFrame:
     """Each distinct view with the url of the next view of its session, in id order.
 
     Columns: ``website_session_id``, ``website_pageview_id``, ``from_url``,
-    ``to_url``, ``has_next``.  The id range is cut into ``slices`` equal
-    stretches and the ordering window runs per (session, stretch), so a
-    session holding a large share of all views is spread over many tasks.
-    The last view of a stretch is then linked to the first view of the
-    session's next stretch with views, via one summary row per (session,
-    stretch)."""
-    views = distinct_by(pageviews, "website_pageview_id", "website_session_id", "pageview_url")
+    ``to_url``, ``has_next``.  View ids are cut into stretches of ``stretch``
+    consecutive ids and the ordering window runs per (session, stretch).  Ids
+    are unique, so no (session, stretch) group holds more than ``stretch``
+    views however large or bursty a session is.  The last view of a stretch
+    is then linked to the first view of the session's next stretch with views
+    by a second window over the stretches' first and last views only: at most
+    two rows per stretch a session touches."""
     ids = F.col("website_pageview_id")
-    bounds = pageviews.agg(
-        F.struct(
-            F.min(ids).alias("lo"),
-            (F.floor((F.max(ids) - F.min(ids)) / F.lit(slices)) + F.lit(1)).alias("width"),
-        ).alias("b")
-    ).scalar()
-    views = views.withColumn("slice", F.floor((ids - bounds.getField("lo")) / bounds.getField("width")))
+    # Copies of a view share its stretch, so one shuffle on (session, stretch)
+    # serves both the de-duplication and the ordering window.
+    views = (
+        pageviews.select("website_pageview_id", "website_session_id", "pageview_url")
+        .withColumn("slice", F.floor(ids / F.lit(stretch)))
+        .repartition("website_session_id", "slice")
+        .distinct()
+    )
     in_slice = Window.partitionBy("website_session_id", "slice").orderBy("website_pageview_id")
     linked = views.select(
         "website_session_id",
@@ -126,36 +126,40 @@ def next_views(pageviews: DataFrame, slices: int = 4096) -> DataFrame:
         F.col("pageview_url").alias("from_url"),
         F.lead("pageview_url").over(in_slice).alias("to_url"),
         F.lead("website_pageview_id").over(in_slice).isNotNull().alias("has_next"),
+        F.lag("website_pageview_id").over(in_slice).isNull().alias("is_first"),
     )
-    # One row per (session, stretch): its last view and its first view's url.
-    summaries = views.groupBy("website_session_id", "slice").agg(
-        F.max("website_pageview_id").alias("last_id"),
-        F.min_by("pageview_url", "website_pageview_id").alias("first_url"),
+    within = linked.where(F.col("has_next")).select(
+        "website_session_id", "website_pageview_id", "from_url", "to_url", "has_next"
     )
-    across = Window.partitionBy("website_session_id").orderBy("slice")
-    stitches = summaries.select(
-        "website_session_id",
-        "slice",
-        "last_id",
-        F.lead("first_url").over(across).alias("next_slice_url"),
-        F.lead("slice").over(across).isNotNull().alias("next_slice_exists"),
-    )
-    # Joining on (session, stretch) reuses the window's partitioning of the views.
-    joined = linked.join(stitches, ["website_session_id", "slice"], "left")
-    is_last = F.col("website_pageview_id") == F.col("last_id")
-    return joined.select(
-        "website_session_id",
-        "website_pageview_id",
-        "from_url",
-        F.when(F.col("has_next"), F.col("to_url")).otherwise(F.col("next_slice_url")).alias("to_url"),
-        (F.col("has_next") | (is_last & F.coalesce(F.col("next_slice_exists"), F.lit(False)))).alias("has_next"),
+    # In (stretch, id) order the row after a stretch's last view is the first
+    # view of the session's next stretch with views.
+    across = Window.partitionBy("website_session_id").orderBy("slice", "website_pageview_id")
+    ends = (
+        linked.where(F.col("is_first") | ~F.col("has_next"))
+        .select(
+            "website_session_id",
+            "website_pageview_id",
+            "from_url",
+            "has_next",
+            F.lead("from_url").over(across).alias("next_url"),
+            F.lead("website_pageview_id").over(across).isNotNull().alias("next_exists"),
+        )
+        .where(~F.col("has_next"))
+        .select(
+            "website_session_id",
+            "website_pageview_id",
+            "from_url",
+            F.col("next_url").alias("to_url"),
+            F.col("next_exists").alias("has_next"),
+        )
     )
+    return within.unionByName(ends)
 
 
-def page_transition_counts(pageviews: DataFrame) -> DataFrame:
+def page_transition_counts(pageviews: DataFrame, stretch: int = 1 << 20) -> DataFrame:
     """Per (from_url, to_url): how often a view is followed by that next view in its session."""
     return (
-        next_views(pageviews)
+        next_views(pageviews, stretch)
         .where(F.col("has_next"))
         .groupBy("from_url", "to_url")
         .agg(F.count(F.lit(1)).alias("transitions"))

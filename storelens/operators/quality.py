@@ -26,7 +26,7 @@ def _with_parent_flag(df: DataFrame, parents: DataFrame, key: str, parent_key: s
 
 def _report(table: str, total: DataFrame, checks: DataFrame, names: list[str]) -> DataFrame:
     """Rows (table_name, check_name, violations) from a one-row frame of counts."""
-    both = total.crossJoin(checks)
+    both = checks.withColumn("total_rows", total.select("total_rows").scalar())
     rows = [F.struct(F.lit("repeated_rows").alias("check_name"),
                      (F.col("total_rows") - F.col("distinct_rows")).alias("violations"))]
     rows += [F.struct(F.lit(n).alias("check_name"), F.col(n).cast("bigint").alias("violations")) for n in names]

@@ -178,7 +178,7 @@ def landing_test_incremental_orders(lift: DataFrame, sessions: DataFrame, source
         )
         .agg(F.count_distinct("website_session_id").alias("later_sessions"))
     )
-    # Both sides are global aggregates, so each holds exactly one row.
-    return lift.select("lift").crossJoin(later).select(
+    # ``later`` is a global aggregate: one row, read as a scalar subquery.
+    return lift.select("lift", later.scalar().alias("later_sessions")).select(
         "lift", "later_sessions", (F.col("lift") * F.col("later_sessions").cast("double")).alias("incremental_orders")
     )
