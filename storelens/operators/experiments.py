@@ -8,7 +8,7 @@ scalar subquery: Spark runs the one-row aggregate first and pushes its value
 into the Parquet scan of pageviews, with no ``collect`` on the driver.
 
 Pageviews are reduced per session *before* meeting the session table (the
-first cohort view and its page via ``min_by``), so the join sees one row per
+first cohort view and its tested page via ``min_by``), so the join sees one row per
 session and a session with millions of views costs one row per map task.
 The landing filter applies *after* the minimum: a session that first shows
 another page and visits '/home' later is not landed.
@@ -59,13 +59,27 @@ def cohort_views(sessions: DataFrame, pageviews: DataFrame, first_seen: DataFram
     return views.join(cohort_sessions(sessions, source, campaign, test_end), "website_session_id", "left_semi")
 
 
-def _first_cohort_view(sessions: DataFrame, pageviews: DataFrame, first_seen, source, campaign, test_end) -> DataFrame:
+def _first_cohort_view(sessions: DataFrame, pageviews: DataFrame, first_seen, source, campaign, test_end,
+                       variants: tuple[str, ...] = ()) -> DataFrame:
+    """Per cohort session: its first cohort view id and, when that view is one of
+    ``variants``, the variant's url (else NULL).
+
+    The aggregate carries the variant's position in ``variants`` (0 for any
+    other page) rather than the url itself, so its buffers stay fixed-width
+    and Spark plans a hash aggregate instead of a sort-based one."""
     views = pageviews.where(F.col("website_pageview_id") >= _launch_id(first_seen))
+    tested = F.array(*[F.lit(v) for v in variants]) if variants else F.array().cast("array<string>")
+    position = F.coalesce(F.array_position(tested, F.col("pageview_url")), F.lit(0))
     per_session = views.groupBy("website_session_id").agg(
         F.min("website_pageview_id").alias("first_pageview_id"),
-        F.min_by("pageview_url", "website_pageview_id").alias("landing_page"),
+        F.min_by(position, "website_pageview_id").alias("variant"),
+    )
+    landed = per_session.select(
+        "website_session_id",
+        "first_pageview_id",
+        F.when(F.col("variant") > 0, F.element_at(tested, F.col("variant").cast("int"))).alias("landing_page"),
     )
-    return per_session.join(cohort_sessions(sessions, source, campaign, test_end), "website_session_id", "left_semi")
+    return landed.join(cohort_sessions(sessions, source, campaign, test_end), "website_session_id", "left_semi")
 
 
 def session_first_pageview(sessions: DataFrame, pageviews: DataFrame, first_seen: DataFrame | int,
@@ -81,8 +95,8 @@ def session_landing_page(sessions: DataFrame, pageviews: DataFrame, first_seen:
                          variants: tuple[str, ...] = P.LANDING_VARIANTS, source: str = P.SOURCE,
                          campaign: str = P.CAMPAIGN, test_end: str = P.LANDING_TEST_END) -> DataFrame:
     """Cohort sessions whose first cohort view is one of the tested ``variants``."""
-    first = _first_cohort_view(sessions, pageviews, first_seen, source, campaign, test_end)
-    return first.where(F.col("landing_page").isin(*variants)).select("website_session_id", "landing_page")
+    first = _first_cohort_view(sessions, pageviews, first_seen, source, campaign, test_end, variants)
+    return first.where(F.col("landing_page").isNotNull()).select("website_session_id", "landing_page")
 
 
 def landing_session_orders(landings: DataFrame, orders: DataFrame) -> DataFrame:

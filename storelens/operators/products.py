@@ -121,7 +121,7 @@ def product_revenue_totals(items: DataFrame, product_names: DataFrame) -> DataFr
         F.sum("primary_items").cast("bigint").alias("primary_items"),
     )
     # The product list is a small dimension keyed by product id.
-    names = product_names.select("product_id", "product_name").dropDuplicates(["product_id"])
+    names = distinct_by(product_names, "product_id", "product_name")
     return totals.join(names, "product_id", "left").select(
         "product_id", "product_name", "items", "orders", "revenue", "margin", "primary_items"
     )
