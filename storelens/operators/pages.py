@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from storelens import params as P
 from storelens.functions.expressions import ratio
 from storelens.operators.base import distinct_by, order_totals
+from storelens.operators.sessions import view_totals
 
 
 def page_launch_catalog(pageviews: DataFrame) -> DataFrame:
@@ -67,6 +68,23 @@ def landing_page_sessions(sessions: DataFrame, pageviews: DataFrame) -> DataFram
     ).agg(F.count(F.lit(1)).alias("sessions"))
 
 
+def landing_page_bounce_rates(sessions: DataFrame, pageviews: DataFrame) -> DataFrame:
+    """Per month of session start and landing page: distinct sessions, the bounced
+    ones (exactly one distinct view) and bounced / sessions.
+
+    The landing page is the url of a session's lowest-id view (NULL when that
+    url is NULL); sessions without a view, or missing from ``sessions``, drop."""
+    starts = distinct_by(sessions, "website_session_id", "created_at")
+    landed = starts.join(view_totals(pageviews), "website_session_id", "inner")
+    agg = landed.groupBy(
+        F.year("created_at").alias("yr"), F.month("created_at").alias("mo"), "landing_page"
+    ).agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.count(F.when(F.col("pageviews") == 1, 1)).alias("bounced_sessions"),
+    )
+    return agg.withColumn("bounce_rate", ratio("bounced_sessions", "sessions"))
+
+
 def product_page_clickthrough(pageviews: DataFrame, orders: DataFrame, url: str = P.PRODUCTS_PAGE) -> DataFrame:
     """Per month of an anchor view of ``url``: sessions with an anchor, those with any
     later view, their orders (placed at any time), and both as rates.

@@ -182,3 +182,25 @@ def landing_test_incremental_orders(lift: DataFrame, sessions: DataFrame, source
     return lift.select("lift", later.scalar().alias("later_sessions")).select(
         "lift", "later_sessions", (F.col("lift") * F.col("later_sessions").cast("double")).alias("incremental_orders")
     )
+
+
+def weekday_hour_sessions(sessions: DataFrame) -> DataFrame:
+    """Per ISO weekday (1 = Monday) and hour of session start: distinct sessions, the
+    number of calendar days of that weekday from the first to the last session
+    date, and the average sessions per such day.
+
+    The calendar comes from the data's own date span as one row per day, so it
+    is as long as the history is in days, never in rows."""
+    s = distinct_by(sessions, "website_session_id", "created_at")
+    counts = s.groupBy(
+        (F.weekday("created_at") + 1).alias("weekday"), F.hour("created_at").alias("hr")
+    ).agg(F.count(F.lit(1)).alias("sessions"))
+    span = sessions.agg(F.min(F.to_date("created_at")).alias("lo"), F.max(F.to_date("created_at")).alias("hi"))
+    days = (
+        span.select(F.explode(F.sequence("lo", "hi")).alias("day"))
+        .groupBy((F.weekday("day") + 1).alias("weekday"))
+        .agg(F.count(F.lit(1)).alias("days"))
+    )
+    return counts.join(days, "weekday", "left").select(
+        "weekday", "hr", "sessions", "days", ratio("sessions", "days").alias("avg_sessions")
+    )

@@ -74,6 +74,10 @@ def quarterly_channel_conversion(spark: SparkSession, data_dir: str) -> DataFram
     return TR.quarterly_channel_conversion(_sessions(spark, data_dir), _orders(spark, data_dir))
 
 
+def weekday_hour_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TR.weekday_hour_sessions(_sessions(spark, data_dir))
+
+
 def monthly_channel_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     return TR.monthly_channel_conversion(_sessions(spark, data_dir), _orders(spark, data_dir))
 
@@ -197,6 +201,10 @@ def landing_page_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return PG.landing_page_sessions(_sessions(spark, data_dir), _pageviews(spark, data_dir))
 
 
+def landing_page_bounce_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return PG.landing_page_bounce_rates(_sessions(spark, data_dir), _pageviews(spark, data_dir))
+
+
 def product_page_clickthrough(spark: SparkSession, data_dir: str) -> DataFrame:
     return PG.product_page_clickthrough(_pageviews(spark, data_dir), _orders(spark, data_dir))
 

@@ -88,6 +88,16 @@ EXPECTED = {
         (107, 1, dt.datetime(2015, 1, 1, 0, 3), N),
     ],
     "cross_sell_matrix": [(1, 2, 0, 0, 1, 1, 0, 0, 1 / 2, 1 / 2)],
+    "landing_page_bounce_rates": [
+        (2012, 6, "/home", 2, 1, 1 / 2),
+        (2012, 6, "/lander-1", 1, 0, 0),
+        (2012, 7, "/lander-1", 1, 0, 0),
+        (2012, 7, "/products", 1, 1, 1),
+        (2012, 7, "/home", 1, 1, 1),
+        (2012, 9, "/billing", 1, 1, 1),
+        (2012, 10, "/billing-2", 1, 0, 0),
+        (2012, 11, "/billing", 2, 1, 1 / 2),
+    ],
 }
 
 
