@@ -17,6 +17,15 @@ arrives before or long after its session is still paired exactly once.
 ``run`` drives a job with ``availableNow`` (process what has landed, then
 stop); a scheduler calls it again as files land, or a long-running
 deployment passes ``processingTime`` instead.
+
+That state grows with the ids seen (every view id, every session and order
+of the join), so by default a job keeps it in RocksDB: on executor disk,
+with only a block cache in memory, and changelogs checkpointed to the shared
+folder.  The provider is recorded in a query's checkpoint on its first run;
+pass ``state_store_provider=None`` to keep the session's own setting.  The
+number of state partitions is likewise fixed at the first run by
+``spark.sql.shuffle.partitions``, so size that for the full history before
+a job first starts.
 """
 
 from __future__ import annotations
@@ -36,6 +45,9 @@ from storelens.sources.sinks import latest_commit, read_published
 from storelens.streaming.sinks import accumulate, upsert
 
 
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 @dataclass(frozen=True)
 class StreamJob:
     """Where a streaming job reads, keeps its state and publishes its tables."""
@@ -43,6 +55,7 @@ class StreamJob:
     spark: SparkSession
     root: str
     max_files_per_trigger: int | None = None
+    state_store_provider: str | None = ROCKSDB_STATE_STORE
 
     def read(self, table: str, landing_dir: str) -> DataFrame:
         reader = self.spark.readStream.schema(SCHEMAS[table])
@@ -51,6 +64,9 @@ class StreamJob:
         return reader.parquet(landing_dir)
 
     def start(self, name: str, df: DataFrame, mode: str, batch_fn, processing_time: str | None = None) -> StreamingQuery:
+        if self.state_store_provider:
+            self.spark.conf.set("spark.sql.streaming.stateStore.providerClass", self.state_store_provider)
+            self.spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
         writer = (
             df.writeStream.queryName(name)
             .outputMode(mode)
