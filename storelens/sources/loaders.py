@@ -2,16 +2,21 @@
 
 A loader
 
-1. tags each delivered row with the first rule it breaks ('missing value',
-   a table-specific rule such as 'missing price', or 'conflict' when rows of
-   one id differ in any column),
-2. keeps one row per id among the untagged rows (the feeds deliver identical
-   copies, so any copy will do), normalising columns where the table asks,
-3. returns the clean rows and the quarantine: table name, key, reason and the
-   rejected row as JSON.
+1. tags each distinct delivered row with the first rule it breaks ('missing
+   value', a table-specific rule such as 'missing price', or 'conflict' when
+   rows of one id differ in any column),
+2. keeps the untagged rows, one per id (the feeds deliver identical copies,
+   so the distinct row is the id's row), normalising columns where the table
+   asks,
+3. returns the clean rows and the quarantine: table name, key, reason, the
+   rejected row as JSON and how many copies of it were delivered.
 
-Conflicts are found with a ``min``/``max`` of the whole row per id, a partial
-aggregate, so a hot id never gathers its rows in one task.  Everything is
+Rows with a key shuffle once, on the key: the rows of one id are only its
+copies and versions, so no task gathers more than one id's deliveries.  In
+that partitioning a hash aggregate collapses copies (keeping their count)
+and a window count per id finds ids with more than one version, with no
+further shuffle.  Rows without a key go to the quarantine directly, so
+however many there are they never meet in one task.  Everything is
 deterministic, so loading the same input twice gives the same table.
 """
 
@@ -19,7 +24,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,6 +37,7 @@ QUARANTINE_SCHEMA = T.StructType(
         T.StructField("row_key", T.StringType()),
         T.StructField("reason", T.StringType()),
         T.StructField("row", T.StringType()),
+        T.StructField("copies", T.LongType()),
     ]
 )
 
@@ -81,30 +87,34 @@ def clean_table(df: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
     """Split delivered rows of ``table`` into (clean rows, quarantine rows)."""
     rules = _rules(table)
     columns = [f.name for f in rules.schema.fields]
-    row = F.struct(*columns)
-    conflicts = (
-        df.where(F.col(rules.key).isNotNull())
-        .groupBy(rules.key)
-        .agg(F.min(row).alias("lo"), F.max(row).alias("hi"))
-        .where(~F.col("lo").eqNullSafe(F.col("hi")))
-        .select(rules.key, F.lit(True).alias("is_conflict"))
+    key = F.col(rules.key)
+    rows = df.select(*columns)
+    distinct_rows = (
+        rows.where(key.isNotNull())
+        .repartition(rules.key)
+        .groupBy(*columns)
+        .agg(F.count(F.lit(1)).alias("copies"))
     )
-    tagged = df.join(conflicts, rules.key, "left")
+    tagged = distinct_rows.withColumn("versions", F.count(F.lit(1)).over(Window.partitionBy(rules.key)))
     missing = None
     for c in rules.required:
         missing = F.col(c).isNull() if missing is None else missing | F.col(c).isNull()
     reason = F.when(missing, F.lit("missing value"))
     for name, condition in rules.checks:
         reason = reason.when(condition, F.lit(name))
-    reason = reason.when(F.col("is_conflict"), F.lit("conflict"))
+    reason = reason.when(F.col("versions") > 1, F.lit("conflict"))
     tagged = tagged.withColumn("reason", reason)
-    quarantine = tagged.where(F.col("reason").isNotNull()).select(
+    keyless = rows.where(key.isNull()).select(*columns, F.lit("missing value").alias("reason"),
+                                              F.lit(1).cast("bigint").alias("copies"))
+    rejected = tagged.where(F.col("reason").isNotNull()).select(*columns, "reason", "copies").unionByName(keyless)
+    quarantine = rejected.select(
         F.lit(table).alias("table_name"),
-        F.col(rules.key).cast("string").alias("row_key"),
+        key.cast("string").alias("row_key"),
         "reason",
         F.to_json(F.struct(*columns)).alias("row"),
+        "copies",
     )
-    clean = tagged.where(F.col("reason").isNull()).select(*columns).dropDuplicates([rules.key])
+    clean = tagged.where(F.col("reason").isNull()).select(*columns)
     for name, expr in rules.normalise:
         clean = clean.withColumn(name, expr)
     return clean.select(*columns), quarantine
