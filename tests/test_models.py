@@ -147,3 +147,23 @@ def test_bootstrap_is_deterministic_and_brackets(spark, sf001):
     assert math.isclose(first.lift, lift, rel_tol=1e-9)
     assert first.lower <= first.upper
     assert first.replicates == 400
+
+
+def test_conversion_model_weighted_fit_scores_like_a_per_session_fit(spark):
+    from pyspark.ml import Pipeline
+    from pyspark.ml.functions import vector_to_array
+    from pyspark.sql import functions as F
+
+    from storelens.operators.modeling import conversion_model_stages, conversion_training_frame
+    from storelens.sources.tables import read_table
+
+    d = os.path.join(data_root(), "odd")
+    tables = [read_table(spark, d, t) for t in ("website_sessions", "website_pageviews", "shop_orders")]
+    frame = conversion_training_frame(*tables)
+    direct = Pipeline(stages=conversion_model_stages()).fit(frame).transform(frame).select(
+        "website_session_id", vector_to_array("probability")[1].alias("direct")
+    )
+    scores = reports.session_conversion_model(spark, d)
+    worst = scores.join(direct, "website_session_id").agg(F.max(F.abs(F.col("score") - F.col("direct")))).first()[0]
+    assert scores.count() == frame.count()
+    assert worst < 1e-6
