@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from storelens.sources.loaders import clean_table
+from storelens.sources.loaders import split_tagged, tag_rows
 from storelens.sources.sinks import output_root, publish, read_published
 from storelens.sources.tables import read_table
 
@@ -14,12 +15,19 @@ def load_table(spark: SparkSession, data_dir: str, table: str, root: str | None
     under ``root`` (by default the shared folder's ``loads``); return the clean table.
 
     The clean table is written as a new committed version, so it replaces the
-    previous one for every reader, and a run stopped half way is invisible."""
+    previous one for every reader, and a run stopped half way is invisible.
+    Both outputs come from one tagging of the delivered rows (one shuffle of
+    the table), kept in executor memory and disk for the two writes; a lost
+    block is recomputed from its lineage."""
     root = root or output_root(spark, "loads", data_dir)
     delivered = read_table(spark, data_dir, table)
-    clean, quarantine = clean_table(delivered, table)
-    publish(quarantine, root, f"{table}_quarantine")
-    publish(clean, root, table)
+    tagged = tag_rows(delivered, table).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        clean, quarantine = split_tagged(tagged, table)
+        publish(quarantine, root, f"{table}_quarantine")
+        publish(clean, root, table)
+    finally:
+        tagged.unpersist()
     return read_published(spark, root, table)
 
 

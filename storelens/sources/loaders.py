@@ -83,8 +83,9 @@ def _rules(table: str) -> LoadRules:
     raise KeyError(f"no load rules for table {table}")
 
 
-def clean_table(df: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
-    """Split delivered rows of ``table`` into (clean rows, quarantine rows)."""
+def tag_rows(df: DataFrame, table: str) -> DataFrame:
+    """Distinct delivered rows of ``table`` with their ``copies`` and the ``reason``
+    they are rejected (NULL for a clean row); keyless rows come once per delivery."""
     rules = _rules(table)
     columns = [f.name for f in rules.schema.fields]
     key = F.col(rules.key)
@@ -103,13 +104,18 @@ def clean_table(df: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
     for name, condition in rules.checks:
         reason = reason.when(condition, F.lit(name))
     reason = reason.when(F.col("versions") > 1, F.lit("conflict"))
-    tagged = tagged.withColumn("reason", reason)
     keyless = rows.where(key.isNull()).select(*columns, F.lit("missing value").alias("reason"),
                                               F.lit(1).cast("bigint").alias("copies"))
-    rejected = tagged.where(F.col("reason").isNotNull()).select(*columns, "reason", "copies").unionByName(keyless)
-    quarantine = rejected.select(
+    return tagged.select(*columns, reason.alias("reason"), "copies").unionByName(keyless)
+
+
+def split_tagged(tagged: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
+    """(clean rows, quarantine rows) from the output of ``tag_rows``."""
+    rules = _rules(table)
+    columns = [f.name for f in rules.schema.fields]
+    quarantine = tagged.where(F.col("reason").isNotNull()).select(
         F.lit(table).alias("table_name"),
-        key.cast("string").alias("row_key"),
+        F.col(rules.key).cast("string").alias("row_key"),
         "reason",
         F.to_json(F.struct(*columns)).alias("row"),
         "copies",
@@ -118,3 +124,8 @@ def clean_table(df: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
     for name, expr in rules.normalise:
         clean = clean.withColumn(name, expr)
     return clean.select(*columns), quarantine
+
+
+def clean_table(df: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
+    """Split delivered rows of ``table`` into (clean rows, quarantine rows)."""
+    return split_tagged(tag_rows(df, table), table)
