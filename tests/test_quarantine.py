@@ -101,3 +101,13 @@ def test_quarantine_matches_the_rules_on_odd_tables(spark, table):
     _, quarantine = clean_table(read_table(spark, data_dir, table), table)
     cols, rows = duckdb_rows(data_dir, _quarantine_sql(table))
     assert_same_rows(quarantine.select(*cols), cols, rows)
+
+
+@pytest.mark.parametrize("table", sorted(RULES))
+def test_tagging_is_one_keyed_shuffle_of_hash_aggregates(spark, table):
+    from storelens.sources.loaders import tag_rows
+
+    tagged = tag_rows(read_table(spark, os.path.join(data_root(), "odd"), table), table)
+    plan = tagged._jdf.queryExecution().executedPlan().toString()
+    assert "SortAggregate" not in plan
+    assert plan.count("Exchange hashpartitioning") == 1
