@@ -1,10 +1,12 @@
-"""Random small shops: the traffic reports equal their direct SQL form.
+"""Random small shops: the reports equal their direct SQL form.
 
-The reports count distinct sessions, distinct orders and session-order pairs
-from one compact row per session; the SQL joins every session row to every
-order row and counts.  Shops are generated (made up for the test) with
-copied rows, several orders per session, orders of unknown sessions, NULL
-prices and NULL attribution, as the tables allow.
+The traffic reports count distinct sessions, distinct orders and
+session-order pairs from one compact row per session; the clickstream
+reports reduce views per session before any join and order views within
+bounded stretches.  The SQL joins every row to every matching row and counts.
+Shops are generated (made up for the test) with copied rows, several orders
+per session, orders and views of unknown sessions, NULL prices, NULL urls and
+NULL attribution, as the tables allow.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from hypothesis import strategies as st
 
 from storelens import reports
 from storelens.operators import reference_sql
-from storelens.sources.schemas import SHOP_ORDERS, WEBSITE_SESSIONS
+from storelens.sources.schemas import SHOP_ORDERS, WEBSITE_PAGEVIEWS, WEBSITE_SESSIONS
 from tests.oracle import assert_same_rows, duckdb_rows
 
 REPORTS = (
@@ -73,3 +75,77 @@ def test_traffic_reports_equal_their_direct_sql(spark, shop):
     for name in REPORTS:
         cols, rows = duckdb_rows(folder, reference_sql(name))
         assert_same_rows(getattr(reports, name)(spark, folder), cols, rows)
+
+
+CLICKSTREAM_REPORTS = (
+    "page_first_seen",
+    "session_first_pageview",
+    "session_landing_page",
+    "landing_session_orders",
+    "landing_page_conversion",
+    "landing_conversion_lift",
+    "cohort_page_catalog",
+    "pageview_step_flags",
+    "session_funnel_flags",
+    "funnel_step_counts",
+    "funnel_click_rates",
+    "billing_revenue_per_view",
+    "billing_revenue_lift",
+    "billing_recent_volume",
+    "billing_test_value",
+    "product_page_clickthrough",
+    "page_transition_counts",
+    "page_launch_catalog",
+    "landing_page_sessions",
+    "landing_page_bounce_rates",
+)
+
+# Within 2012, so the landing and billing test windows are hit.
+instants_2012 = st.integers(min_value=0, max_value=287 * 24 * 60).map(lambda m: START + dt.timedelta(minutes=m))
+URLS = ["/home", "/lander-1", "/products", "/the-original-mr-fuzzy", "/cart", "/shipping", "/billing",
+        "/billing-2", "/thank-you-for-your-order", None]
+
+
+@st.composite
+def clickstreams(draw):
+    sessions = draw(st.dictionaries(
+        st.integers(min_value=1, max_value=25),
+        st.tuples(instants_2012, st.sampled_from(["gsearch", "bsearch", None]),
+                  st.sampled_from(["nonbrand", "brand", None]), st.sampled_from(["desktop", "mobile"]),
+                  st.sampled_from(["https://www.gsearch.com", None])),
+        max_size=20,
+    ))
+    views = draw(st.dictionaries(
+        st.integers(min_value=1, max_value=120),
+        st.tuples(st.integers(min_value=1, max_value=28), instants_2012, st.sampled_from(URLS)),
+        max_size=60,
+    ))
+    orders = draw(st.dictionaries(
+        st.integers(min_value=1, max_value=30),
+        st.tuples(st.integers(min_value=1, max_value=28), instants_2012, st.integers(min_value=1, max_value=2),
+                  st.one_of(st.none(), st.integers(min_value=1999, max_value=9999).map(lambda c: Decimal(c) / 100))),
+        max_size=12,
+    ))
+    session_rows = [(k, *v) for k, v in sessions.items()]
+    view_rows = [(k, *v) for k, v in views.items()]
+    order_rows = [(k, *v) for k, v in orders.items()]
+    # Whole-row copies, as the feeds deliver them.
+    view_rows += draw(st.lists(st.sampled_from(view_rows), max_size=6)) if view_rows else []
+    order_rows += draw(st.lists(st.sampled_from(order_rows), max_size=3)) if order_rows else []
+    return session_rows, view_rows, order_rows
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(shop=clickstreams())
+def test_clickstream_reports_equal_their_direct_sql(spark, shop):
+    session_rows, view_rows, order_rows = shop
+    folder = tempfile.mkdtemp(prefix="storelens-clicks-")
+    for name, rows, schema in (
+        ("website_sessions", session_rows, WEBSITE_SESSIONS),
+        ("website_pageviews", view_rows, WEBSITE_PAGEVIEWS),
+        ("shop_orders", order_rows, SHOP_ORDERS),
+    ):
+        spark.createDataFrame(rows, schema).write.parquet(os.path.join(folder, f"{name}.parquet"))
+    for name in CLICKSTREAM_REPORTS:
+        cols, rows = duckdb_rows(folder, reference_sql(name))
+        assert_same_rows(getattr(reports, name)(spark, folder), cols, rows)
