@@ -3,10 +3,10 @@
 The traffic reports count distinct sessions, distinct orders and
 session-order pairs from one compact row per session; the clickstream
 reports reduce views per session before any join and order views within
-bounded stretches.  The SQL joins every row to every matching row and counts.
+bounded stretches; the product reports reduce items to flags per order.  The SQL joins every row to every matching row and counts.
 Shops are generated (made up for the test) with copied rows, several orders
-per session, orders and views of unknown sessions, NULL prices, NULL urls and
-NULL attribution, as the tables allow.
+per session, orders and views of unknown sessions, items of unknown orders,
+NULL prices and costs, NULL urls and NULL attribution, as the tables allow.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from hypothesis import strategies as st
 
 from storelens import reports
 from storelens.operators import reference_sql
-from storelens.sources.schemas import SHOP_ORDERS, WEBSITE_PAGEVIEWS, WEBSITE_SESSIONS
+from storelens.sources.schemas import ORDER_ITEMS, PRODUCTS, SHOP_ORDERS, WEBSITE_PAGEVIEWS, WEBSITE_SESSIONS
 from tests.oracle import assert_same_rows, duckdb_rows
 
 REPORTS = (
@@ -149,3 +149,64 @@ def test_clickstream_reports_equal_their_direct_sql(spark, shop):
     for name in CLICKSTREAM_REPORTS:
         cols, rows = duckdb_rows(folder, reference_sql(name))
         assert_same_rows(getattr(reports, name)(spark, folder), cols, rows)
+
+
+PRODUCT_REPORTS = (
+    "monthly_product_revenue_margin",
+    "order_cross_sell_pairs",
+    "cross_sell_matrix",
+    "order_addon_counts",
+    "product_revenue_totals",
+    "yearly_product_order_counts",
+    "order_item_reconciliation",
+)
+
+# Around the start of the cross-sell window (2014-12-05).
+instants_cross_sell = st.integers(min_value=0, max_value=120 * 24 * 60).map(
+    lambda m: dt.datetime(2014, 10, 15) + dt.timedelta(minutes=m)
+)
+money = st.integers(min_value=999, max_value=9999).map(lambda c: Decimal(c) / 100)
+PRODUCT_ROWS = [
+    (1, dt.datetime(2012, 3, 19, 8), "The Original Mr. Fuzzy"),
+    (2, dt.datetime(2013, 1, 6, 13), "The Forever Love Bear"),
+    (3, dt.datetime(2013, 12, 12, 9), "The Birthday Sugar Panda"),
+    (4, dt.datetime(2014, 2, 5, 10), "The Hudson River Mini bear"),
+]
+
+
+@st.composite
+def baskets(draw):
+    orders = draw(st.dictionaries(
+        st.integers(min_value=1, max_value=20),
+        st.tuples(st.integers(min_value=1, max_value=50), instants_cross_sell, st.integers(min_value=1, max_value=4),
+                  st.one_of(st.none(), money)),
+        max_size=15,
+    ))
+    items = draw(st.dictionaries(
+        st.integers(min_value=1, max_value=60),
+        st.tuples(st.integers(min_value=1, max_value=23), instants_cross_sell, st.integers(min_value=1, max_value=4),
+                  st.integers(min_value=0, max_value=1), money, st.one_of(st.none(), money)),
+        max_size=30,
+    ))
+    order_rows = [(k, *v) for k, v in orders.items()]
+    item_rows = [(k, *v) for k, v in items.items()]
+    # Whole-row copies, as the feeds deliver them.
+    order_rows += draw(st.lists(st.sampled_from(order_rows), max_size=3)) if order_rows else []
+    item_rows += draw(st.lists(st.sampled_from(item_rows), max_size=4)) if item_rows else []
+    return order_rows, item_rows
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(basket=baskets())
+def test_product_reports_equal_their_direct_sql(spark, basket):
+    order_rows, item_rows = basket
+    folder = tempfile.mkdtemp(prefix="storelens-baskets-")
+    for name, rows, schema in (
+        ("shop_orders", order_rows, SHOP_ORDERS),
+        ("order_items", item_rows, ORDER_ITEMS),
+        ("products", PRODUCT_ROWS, PRODUCTS),
+    ):
+        spark.createDataFrame(rows, schema).write.parquet(os.path.join(folder, f"{name}.parquet"))
+    for name in PRODUCT_REPORTS:
+        cols, rows = duckdb_rows(folder, reference_sql(name))
+        assert_same_rows(getattr(reports, name)(spark, folder), cols, rows)
