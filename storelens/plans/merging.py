@@ -43,12 +43,14 @@ def merge_order_batches(spark: SparkSession, orders: DataFrame, root: str, days_
     commit = latest_commit(spark, root, name)
     last_day = dt.date.fromisoformat(commit["note"]) if commit and commit["note"] else None
     days = pending_days(orders, last_day)
+    has_table = commit is not None
     for start in range(0, len(days), days_per_commit):
         chunk = days[start:start + days_per_commit]
         batch = orders.where(F.to_date("created_at").between(F.lit(chunk[0]), F.lit(chunk[-1])))
-        if latest_commit(spark, root, name) is not None:
+        if has_table:
             batch = read_published(spark, root, name).select(*ORDER_COLUMNS).unionByName(batch.select(*ORDER_COLUMNS))
         publish(latest_order_row(batch), root, name, note=chunk[-1].isoformat())
+        has_table = True
     return read_published(spark, root, name)
 
 
