@@ -4,9 +4,9 @@ A string of ``min_bytes`` bytes that occurs twice is removed, wherever it starts
 The work is dealt out by anchors.  The anchor of such a string is the smallest
 hash among the short strings in it, so equal strings have equal anchors, and all
 their occurrences meet under one key.  Neighbouring strings with the same anchor
-at the same place form a segment.
+form a segment.
 
-1. Segments whose anchor occurs only once cannot repeat and are left behind.
+1. Strings whose anchor has only one place cannot repeat and are left behind.
 2. Segments that are equal as a whole need no comparison; one stands for all.
 3. What differs is put in suffix order, up to ``min_bytes`` deep.  With ties in
    the order of the corpus, the previous smaller position of a suffix is its
@@ -39,7 +39,7 @@ ANCHOR_LIMIT = 4096
 _FACTORS = np.array(
     [0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xFF51AFD7ED558CCD], np.uint64
 )
-_SEGMENTS = "anchor long, segment long, doc_id long, row_key long, start long, n int"
+_SEGMENTS = "anchor long, segment long, doc_id long, row_key long, start long, n int, turns boolean"
 _TEXTS = "anchor long, segment long, doc_id long, row_key long, start long, text binary"
 _RANGES = "anchor long, segment long, low int, high int"
 
@@ -49,8 +49,8 @@ def _words_at(data: bytes, n: int) -> np.ndarray:
     return as_strided(np.frombuffer(data, np.uint8)[:8].view("<u8"), (n,), (1,))
 
 
-def segments(data: bytes, min_bytes: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Anchor, start and number of strings of each segment of ``data``."""
+def segments(data: bytes, min_bytes: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Anchor, start and number of strings of each segment of ``data``, and how often its anchor moves on."""
     n, window = len(data) - min_bytes + 1, min_bytes - ANCHOR + 1
     for begin in range(0, n, STARTS_AT_ONCE):
         part = data[begin : begin + STARTS_AT_ONCE + min_bytes - 1]
@@ -65,31 +65,53 @@ def segments(data: bytes, min_bytes: int) -> Iterator[tuple[np.ndarray, np.ndarr
         while 2 * width <= window:
             least, width = np.minimum(least[:-width], least[width:]), 2 * width
         least = np.minimum(least[:here], least[window - width : window - width + here])
-        # A string that starts with its anchor is the last one to hold it at that place.
-        new = np.concatenate(([True], (least[1:] != least[:-1]) | (hashes[: here - 1] == least[:-1])))
-        starts = np.flatnonzero(new)
-        yield least[starts].view(np.int64), starts + begin, np.diff(np.append(starts, here))
+        starts = np.flatnonzero(np.concatenate(([True], least[1:] != least[:-1])))
+        lengths = np.diff(np.append(starts, here))
+        # Text that repeats itself has long runs of one anchor; they are cut into equal pieces.
+        pieces = -(-lengths // window)
+        inside = np.arange(int(pieces.sum())) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+        cut = np.repeat(starts, pieces) + inside * window
+        # A string that starts with its anchor is the last to hold it there; any later one has another place.
+        turns = np.concatenate(([0], np.cumsum(hashes[:here] == least)))
+        n = np.minimum(np.repeat(starts + lengths, pieces) - cut, window)
+        yield least[cut].view(np.int64), cut + begin, n, turns[cut + n - 1] - turns[cut]
+
+
+def _anchor_rows(min_bytes: int):
+    """Anchors of a batch and how many places they have."""
+
+    def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            texts = ((t or "").encode("utf-8", "surrogatepass") for t in batch["text"])
+            found = [(anchor, turns + 1) for t in texts for anchor, _, _, turns in segments(t, min_bytes)]
+            if found:
+                anchor, places = (np.concatenate(x) for x in zip(*found))
+                yield pd.DataFrame({"anchor": anchor, "places": places})
+
+    return rows
 
 
 def _segment_rows(min_bytes: int):
+    """All segments of a batch, with a digest of the text that their strings cover."""
+
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for doc_id, key, text in zip(batch["doc_id"], batch["row_key"], batch["text"]):
+            found, own = [], []
+            for i, text in enumerate(batch["text"]):
                 data = (text or "").encode("utf-8", "surrogatepass")
-                for anchor, start, n in segments(data, min_bytes):
+                for anchor, start, n, turns in segments(data, min_bytes):
                     ends = (start + n + min_bytes - 1).tolist()
                     digests = (xxhash.xxh3_64_intdigest(data[a:b]) for a, b in zip(start.tolist(), ends))
                     segment = np.fromiter(digests, np.uint64, len(start)).view(np.int64)
-                    yield pd.DataFrame(
-                        {
-                            "anchor": anchor,
-                            "segment": segment,
-                            "doc_id": pd.array([None if pd.isna(doc_id) else int(doc_id)] * len(start), "Int64"),
-                            "row_key": key,
-                            "start": start,
-                            "n": n.astype(np.int32),
-                        }
-                    )
+                    found.append((anchor, segment, start, n.astype(np.int32), turns > 0))
+                    own.append(np.full(len(start), i))
+            if found:
+                names = ("anchor", "segment", "start", "n", "turns")
+                frame = pd.DataFrame({c: np.concatenate(x) for c, x in zip(names, zip(*found))})
+                rows_of = np.concatenate(own)
+                frame["doc_id"] = batch["doc_id"].astype("Int64").array[rows_of]
+                frame["row_key"] = batch["row_key"].to_numpy()[rows_of]
+                yield frame
 
     return rows
 
@@ -221,20 +243,21 @@ def _crowded_ranges(texts: DataFrame, min_bytes: int, keep_first: bool) -> DataF
 def repeated_strings(docs: DataFrame, min_bytes: int, keep_first: bool) -> DataFrame:
     """row_key and ``ranges``: where strings of ``min_bytes`` bytes start that have another copy."""
     own = docs.select("doc_id", row_key().alias("row_key"), "text")
+    places = own.select("text").mapInPandas(_anchor_rows(min_bytes), "anchor long, places long")
+    anchors = places.groupBy("anchor").agg(F.sum("places").alias("places")).where("places > 1").select("anchor")
     found = own.mapInPandas(_segment_rows(min_bytes), _SEGMENTS)
-    anchors = found.groupBy("anchor").count().where("count > 1").select("anchor")
     place = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key", "start")
     met = staged(found.join(anchors, "anchor").withColumn("place", place).drop("doc_id"), "substring_segments")
     kinds = staged(
         met.groupBy("anchor", "segment").agg(
-            F.count("*").alias("copies"), F.min("place").alias("first"), F.first("n").alias("n")
+            F.count("*").alias("copies"), F.min("place").alias("first"), F.first("n").alias("n"), F.first("turns").alias("turns")
         ),
         "substring_kinds",
     )
-    # Different segments under one anchor may share some of their strings.
-    mixed = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1")
+    # Different segments under one anchor may share some of their strings, and so may the parts of one.
+    mixed = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.max("turns").alias("turns")).where("kinds > 1 or turns")
     wanted = (
-        kinds.join(mixed, "anchor")
+        kinds.join(mixed.select("anchor"), "anchor")
         .groupBy(F.col("first.row_key").alias("row_key"))
         .agg(F.collect_list(F.struct("anchor", "segment", "first.start", "n")).alias("wanted"))
     )
