@@ -51,11 +51,25 @@ def cohort_sessions(sessions: DataFrame, source: str = P.SOURCE, campaign: str =
     ).select("website_session_id")
 
 
+def launched_views(sessions: DataFrame, pageviews: DataFrame, first_seen: DataFrame | int,
+                   source: str = P.SOURCE, campaign: str = P.CAMPAIGN,
+                   test_end: str = P.LANDING_TEST_END) -> DataFrame:
+    """Pageviews from the launch on, within the cohort's range of session ids.
+
+    The range only prunes the scan; the join with the cohort decides."""
+    cohort = cohort_sessions(sessions, source, campaign, test_end)
+    ends = cohort.agg(F.struct(F.min("website_session_id").alias("low"), F.max("website_session_id").alias("high"))).scalar()
+    return pageviews.where(
+        (F.col("website_pageview_id") >= _launch_id(first_seen))
+        & F.col("website_session_id").between(ends["low"], ends["high"])
+    )
+
+
 def cohort_views(sessions: DataFrame, pageviews: DataFrame, first_seen: DataFrame | int,
                  source: str = P.SOURCE, campaign: str = P.CAMPAIGN,
                  test_end: str = P.LANDING_TEST_END) -> DataFrame:
     """Pageviews from the launch on whose session is in the cohort (copies kept)."""
-    views = pageviews.where(F.col("website_pageview_id") >= _launch_id(first_seen))
+    views = launched_views(sessions, pageviews, first_seen, source, campaign, test_end)
     return views.join(cohort_sessions(sessions, source, campaign, test_end), "website_session_id", "left_semi")
 
 
@@ -67,7 +81,7 @@ def _first_cohort_view(sessions: DataFrame, pageviews: DataFrame, first_seen, so
     The aggregate carries the variant's position in ``variants`` (0 for any
     other page) rather than the url itself, so its buffers stay fixed-width
     and Spark plans a hash aggregate instead of a sort-based one."""
-    views = pageviews.where(F.col("website_pageview_id") >= _launch_id(first_seen))
+    views = launched_views(sessions, pageviews, first_seen, source, campaign, test_end)
     tested = F.array(*[F.lit(v) for v in variants]) if variants else F.array().cast("array<string>")
     position = F.coalesce(F.array_position(tested, F.col("pageview_url")), F.lit(0))
     per_session = views.groupBy("website_session_id").agg(

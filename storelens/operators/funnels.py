@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from storelens import params as P
 from storelens.functions.expressions import ratio
 from storelens.operators.base import distinct_by
-from storelens.operators.experiments import _launch_id, cohort_sessions, cohort_views
+from storelens.operators.experiments import cohort_sessions, cohort_views, launched_views
 
 Steps = tuple[tuple[str, str], ...]
 
@@ -28,7 +28,7 @@ def cohort_page_catalog(sessions: DataFrame, pageviews: DataFrame, first_seen: D
                         source: str = P.SOURCE, campaign: str = P.CAMPAIGN,
                         test_end: str = P.LANDING_TEST_END) -> DataFrame:
     """Distinct page paths the landing-test cohort viewed, exactly as stored."""
-    views = pageviews.where(F.col("website_pageview_id") >= _launch_id(first_seen))
+    views = launched_views(sessions, pageviews, first_seen, source, campaign, test_end)
     # Reduce to distinct (session, url) before meeting the session table.
     pairs = views.select("website_session_id", "pageview_url").distinct()
     return (
@@ -59,7 +59,7 @@ def session_funnel_flags(sessions: DataFrame, pageviews: DataFrame, first_seen:
                          steps: Steps = P.FUNNEL_STEPS, source: str = P.SOURCE, campaign: str = P.CAMPAIGN,
                          test_end: str = P.LANDING_TEST_END) -> DataFrame:
     """Per cohort session: 1 if any of its cohort views is a step's page, else 0."""
-    views = pageviews.where(F.col("website_pageview_id") >= _launch_id(first_seen))
+    views = launched_views(sessions, pageviews, first_seen, source, campaign, test_end)
     per_session = views.groupBy("website_session_id").agg(
         *[F.max(_flag(url)).alias(name) for name, url in steps]
     )

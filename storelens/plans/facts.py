@@ -1,8 +1,7 @@
 """Session fact table: build it in full, partitioned by month, or refresh it incrementally.
 
-The full build writes the facts partitioned by year and month of the session
-start with dynamic partition overwrite, so a rerun replaces exactly the
-months it recomputes and leaves the others alone.
+The full build publishes the facts as a new version of the table, partitioned
+by year and month of the session start, so a rerun replaces all of them at once.
 
 The incremental refresh keeps the inputs seen so far as appended tables and,
 for each arrival, recomputes the facts of the sessions it touches from all
@@ -24,30 +23,14 @@ from storelens.sources.sinks import latest_commit, output_root, publish, read_pu
 from storelens.sources.tables import ShopTables
 
 
-def write_session_facts(facts: DataFrame, path: str) -> None:
-    """Write facts partitioned by year and month, replacing only the months present."""
-    (
-        facts.withColumn("yr", F.year("created_at"))
-        .withColumn("mo", F.month("created_at"))
-        .sortWithinPartitions("yr", "mo")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("yr", "mo")
-        .parquet(path)
-    )
-
-
-def read_session_facts(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*FACT_COLUMNS)
-
-
 def build_session_facts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Build the fact table from the three tables, write it, and return it as written."""
     root = root or output_root(spark, "facts", data_dir)
     t = ShopTables.read(spark, data_dir, ("website_sessions", "website_pageviews", "shop_orders"))
-    path = f"{root}/session_facts"
-    write_session_facts(session_facts(t.sessions, t.pageviews, t.orders), path)
-    return read_session_facts(spark, path)
+    facts = session_facts(t.sessions, t.pageviews, t.orders)
+    by_month = facts.withColumn("yr", F.year("created_at")).withColumn("mo", F.month("created_at"))
+    publish(by_month.hint("rebalance", "yr", "mo"), root, "session_facts", partition_by=("yr", "mo"))
+    return read_published(spark, root, "session_facts").select(*FACT_COLUMNS)
 
 
 _SEEN_TABLES = {"sessions": "website_sessions", "pageviews": "website_pageviews", "orders": "shop_orders"}

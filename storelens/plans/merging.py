@@ -11,12 +11,14 @@ batch twice changes nothing.
 
 The winner per order id is a ``max_by`` aggregate (partial aggregation, no
 window), so the merge is one shuffle of the current table plus the batch.
-Each commit records the last applied day; a restart resumes after it.
+Each commit records a digest of every applied day's rows.  A restart applies the
+days that are new or whose rows have changed, so late deliveries are never lost.
+The winner rule does not depend on order, so applying a day again is safe.
 """
 
 from __future__ import annotations
 
-import datetime as dt
+import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,30 +28,35 @@ from storelens.sources.sinks import latest_commit, output_root, publish, read_pu
 from storelens.sources.tables import read_table
 
 
-def pending_days(orders: DataFrame, after: dt.date | None) -> list[dt.date]:
-    """Calendar days of delivered rows after ``after``, in order (one value per day)."""
-    days = orders.select(F.to_date("created_at").alias("day")).where(F.col("day").isNotNull())
-    if after is not None:
-        days = days.where(F.col("day") > F.lit(after))
-    return [r["day"] for r in days.distinct().orderBy("day").collect()]
+def day_digests(orders: DataFrame) -> dict[str, str]:
+    """Per calendar day (ISO date) a digest of its distinct rows; one small row per day."""
+    rows = orders.select(*ORDER_COLUMNS).where(F.col("created_at").isNotNull()).distinct()
+    per_day = rows.groupBy(F.to_date("created_at").cast("string").alias("day")).agg(
+        F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64(*ORDER_COLUMNS)).alias("h")
+    )
+    return {r["day"]: f"{r['n']}:{r['h']}" for r in per_day.orderBy("day").collect()}
 
 
 def merge_order_batches(spark: SparkSession, orders: DataFrame, root: str, days_per_commit: int = 1,
                         name: str = "orders_merged") -> DataFrame:
-    """Apply every pending day of ``orders`` to table ``name`` under ``root``; return the table.
+    """Apply every new or changed day of ``orders`` to table ``name`` under ``root``; return the table.
 
-    ``days_per_commit`` consecutive days are applied per commit (1 = one
-    commit per daily batch)."""
+    ``days_per_commit`` days are applied per commit (1 = one commit per daily
+    batch).  Without any order the table is empty."""
     commit = latest_commit(spark, root, name)
-    last_day = dt.date.fromisoformat(commit["note"]) if commit and commit["note"] else None
-    days = pending_days(orders, last_day)
+    applied = json.loads(commit["note"]) if commit and commit["note"] else {}
+    delivered = day_digests(orders)
+    days = [day for day, digest in delivered.items() if applied.get(day) != digest]
     has_table = commit is not None
+    if not has_table and not days:
+        publish(latest_order_row(orders.limit(0)), root, name, note="{}")
     for start in range(0, len(days), days_per_commit):
         chunk = days[start:start + days_per_commit]
-        batch = orders.where(F.to_date("created_at").between(F.lit(chunk[0]), F.lit(chunk[-1])))
+        batch = orders.where(F.to_date("created_at").cast("string").isin(chunk)).select(*ORDER_COLUMNS)
         if has_table:
-            batch = read_published(spark, root, name).select(*ORDER_COLUMNS).unionByName(batch.select(*ORDER_COLUMNS))
-        publish(latest_order_row(batch), root, name, note=chunk[-1].isoformat())
+            batch = read_published(spark, root, name).select(*ORDER_COLUMNS).unionByName(batch)
+        applied |= {day: delivered[day] for day in chunk}
+        publish(latest_order_row(batch), root, name, note=json.dumps(applied))
         has_table = True
     return read_published(spark, root, name)
 

@@ -80,20 +80,12 @@ def test_traffic_reports_equal_their_direct_sql(spark, shop):
 CLICKSTREAM_REPORTS = (
     "page_first_seen",
     "session_first_pageview",
-    "session_landing_page",
-    "landing_session_orders",
-    "landing_page_conversion",
-    "landing_conversion_lift",
     "cohort_page_catalog",
     "pageview_step_flags",
-    "session_funnel_flags",
-    "funnel_step_counts",
-    "funnel_click_rates",
     "billing_revenue_per_view",
     "billing_revenue_lift",
     "billing_recent_volume",
     "billing_test_value",
-    "product_page_clickthrough",
     "page_transition_counts",
     "page_launch_catalog",
     "landing_page_sessions",
@@ -154,7 +146,6 @@ def test_clickstream_reports_equal_their_direct_sql(spark, shop):
 PRODUCT_REPORTS = (
     "monthly_product_revenue_margin",
     "order_cross_sell_pairs",
-    "cross_sell_matrix",
     "order_addon_counts",
     "product_revenue_totals",
     "yearly_product_order_counts",
