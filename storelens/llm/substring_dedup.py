@@ -34,13 +34,13 @@ STARTS_AT_ONCE = 1 << 20
 #: Text that is put in suffix order at once.
 SUFFIX_BYTES = 2 << 20
 #: Segments under one anchor that may be compared in one task; more take another exact way.
-ANCHOR_LIMIT = 4096
+ANCHOR_LIMIT = 16384
 
 _FACTORS = np.array(
     [0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xFF51AFD7ED558CCD], np.uint64
 )
 _SEGMENTS = "anchor long, segment long, doc_id long, row_key long, start long, n int, turns boolean"
-_TEXTS = "anchor long, segment long, doc_id long, row_key long, start long, text binary"
+_TEXTS = "anchor long, segment long, doc_id long, row_key long, start long, crowded boolean, text binary"
 _RANGES = "anchor long, segment long, low int, high int"
 
 
@@ -126,8 +126,8 @@ def _cut_texts(min_bytes: int):
                 data, doc_id = text.encode("utf-8", "surrogatepass"), None if pd.isna(doc_id) else int(doc_id)
                 for w in wanted:
                     end = w["start"] + w["n"] + min_bytes - 1
-                    out.append((w["anchor"], w["segment"], doc_id, key, w["start"], data[w["start"] : end]))
-            frame = pd.DataFrame(out, columns=["anchor", "segment", "doc_id", "row_key", "start", "text"])
+                    out.append((w["anchor"], w["segment"], doc_id, key, w["start"], w["crowded"], data[w["start"] : end]))
+            frame = pd.DataFrame(out, columns=["anchor", "segment", "doc_id", "row_key", "start", "crowded", "text"])
             yield frame.astype({"doc_id": "Int64"})
 
     return rows
@@ -256,22 +256,17 @@ def repeated_strings(docs: DataFrame, min_bytes: int, keep_first: bool) -> DataF
     )
     # Different segments under one anchor may share some of their strings, and so may the parts of one.
     mixed = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.max("turns").alias("turns")).where("kinds > 1 or turns")
+    mixed = mixed.select("anchor", (F.col("kinds") > ANCHOR_LIMIT).alias("crowded"))
     wanted = (
-        kinds.join(mixed.select("anchor"), "anchor")
+        kinds.join(mixed, "anchor")
         .groupBy(F.col("first.row_key").alias("row_key"))
-        .agg(F.collect_list(F.struct("anchor", "segment", "first.start", "n")).alias("wanted"))
+        .agg(F.collect_list(F.struct("anchor", "segment", "first.start", "n", "crowded")).alias("wanted"))
     )
     texts = own.join(wanted, "row_key").mapInPandas(_cut_texts(min_bytes), _TEXTS)
-    crowded = mixed.where(F.col("kinds") > ANCHOR_LIMIT).select("anchor")
-    if crowded.isEmpty():
-        few, ranges = texts, None
-    else:
-        texts = staged(texts, "substring_texts")
-        few = texts.join(crowded, "anchor", "left_anti")
-        ranges = _crowded_ranges(texts.join(crowded, "anchor", "left_semi"), min_bytes, keep_first)
-    compared = few.repartition("anchor").sortWithinPartitions("anchor")
-    compared = compared.mapInPandas(_suffix_matcher(min_bytes, keep_first), _RANGES)
-    ranges = compared if ranges is None else compared.union(ranges)
+    few = texts.where("not crowded").repartition("anchor").sortWithinPartitions("anchor")
+    ranges = few.mapInPandas(_suffix_matcher(min_bytes, keep_first), _RANGES)
+    if not mixed.where("crowded").isEmpty():
+        ranges = ranges.union(_crowded_ranges(texts.where("crowded"), min_bytes, keep_first))
 
     copied = met.join(kinds.where("copies > 1").select("anchor", "segment", "first"), ["anchor", "segment"])
     if keep_first:
