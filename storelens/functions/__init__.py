@@ -1,31 +0,0 @@
-"""Column expressions shared by the reports."""
-
-from storelens.functions.expressions import (
-    canonical_path,
-    canonical_text,
-    count_if,
-    month_of,
-    quarter_of,
-    ratio,
-    ts,
-    year_of,
-)
-from storelens.functions.channels import (
-    FIRST_REVIEW_CHANNELS,
-    THREE_YEAR_CHANNELS,
-    first_review_channel,
-)
-
-__all__ = [
-    "FIRST_REVIEW_CHANNELS",
-    "THREE_YEAR_CHANNELS",
-    "canonical_path",
-    "canonical_text",
-    "count_if",
-    "first_review_channel",
-    "month_of",
-    "quarter_of",
-    "ratio",
-    "ts",
-    "year_of",
-]

@@ -26,18 +26,6 @@ def ts(value: str | _dt.datetime | _dt.date) -> Column:
     return F.lit(str(value)).cast("timestamp_ntz")
 
 
-def year_of(col: str | Column) -> Column:
-    return F.year(col).alias("yr")
-
-
-def month_of(col: str | Column) -> Column:
-    return F.month(col).alias("mo")
-
-
-def quarter_of(col: str | Column) -> Column:
-    return F.quarter(col).alias("qtr")
-
-
 def ratio(numerator: str | Column, denominator: str | Column) -> Column:
     """Fractional division as a double; NULL when the denominator is 0 or NULL."""
     num = F.col(numerator) if isinstance(numerator, str) else numerator

@@ -50,13 +50,8 @@ def approx_daily_url_sessions(pageviews: DataFrame) -> DataFrame:
     views = pageviews.select(
         "website_pageview_id", "website_session_id", F.to_date("created_at").alias("day"), "pageview_url"
     )
-    exact_views = distinct_by(views, "website_pageview_id", "day", "pageview_url").groupBy("day", "pageview_url").agg(
-        F.count(F.lit(1)).alias("views")
-    )
-    sessions = views.groupBy("day", "pageview_url").agg(approx_distinct("website_session_id").alias("sessions"))
-    cond = [exact_views["day"] == sessions["day"], exact_views["pageview_url"].eqNullSafe(sessions["pageview_url"])]
-    return exact_views.join(sessions, cond, "inner").select(
-        exact_views["day"], exact_views["pageview_url"], "views", "sessions"
+    return views.distinct().groupBy("day", "pageview_url").agg(
+        F.count(F.lit(1)).alias("views"), approx_distinct("website_session_id").alias("sessions")
     )
 
 

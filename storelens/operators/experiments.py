@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storelens import params as P
-from storelens.functions.expressions import ratio, ts
+from storelens.functions.expressions import count_if, ratio, ts
 from storelens.operators.base import distinct_by, order_totals, pair_rows
 
 
@@ -58,11 +58,13 @@ def launched_views(sessions: DataFrame, pageviews: DataFrame, first_seen: DataFr
 
     The range only prunes the scan; the join with the cohort decides."""
     cohort = cohort_sessions(sessions, source, campaign, test_end)
+    return pageviews.where((F.col("website_pageview_id") >= _launch_id(first_seen)) & _within_ids(cohort))
+
+
+def _within_ids(cohort: DataFrame) -> Column:
+    """Whether a session id lies between the lowest and the highest of ``cohort``."""
     ends = cohort.agg(F.struct(F.min("website_session_id").alias("low"), F.max("website_session_id").alias("high"))).scalar()
-    return pageviews.where(
-        (F.col("website_pageview_id") >= _launch_id(first_seen))
-        & F.col("website_session_id").between(ends["low"], ends["high"])
-    )
+    return F.col("website_session_id").between(ends["low"], ends["high"])
 
 
 def cohort_views(sessions: DataFrame, pageviews: DataFrame, first_seen: DataFrame | int,
@@ -130,6 +132,35 @@ def landing_page_conversion(landings: DataFrame, orders: DataFrame) -> DataFrame
     ).withColumn("conv_rate", ratio("orders", "sessions"))
 
 
+def landing_page_bounce_test(sessions: DataFrame, pageviews: DataFrame, orders: DataFrame,
+                             first_seen: DataFrame | int) -> DataFrame:
+    """Per landing page of the test: landed sessions, the bounced ones (a single view in
+    the whole history), their orders, and both as rates."""
+    ids = F.col("website_pageview_id")
+    # Copies of a view share its id, so one view means that lowest and highest id agree.
+    single = pageviews.where(_within_ids(cohort_sessions(sessions))).groupBy("website_session_id").agg(
+        (F.min(ids) == F.max(ids)).alias("bounced")
+    )
+    landed = (
+        session_landing_page(sessions, pageviews, first_seen)
+        .join(single, "website_session_id")
+        .join(order_totals(orders), "website_session_id", "left")
+    )
+    agg = landed.groupBy("landing_page").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        count_if(F.col("bounced")).alias("bounced_sessions"),
+        F.coalesce(F.sum("n_orders"), F.lit(0)).cast("bigint").alias("orders"),
+    )
+    return agg.select(
+        "landing_page",
+        "sessions",
+        "bounced_sessions",
+        ratio("bounced_sessions", "sessions").alias("bounce_rate"),
+        "orders",
+        ratio("orders", "sessions").alias("conv_rate"),
+    )
+
+
 def variant_lift(per_variant: DataFrame, key: str, value: str, control: str, treatment: str,
                  names: tuple[str, str, str]) -> DataFrame:
     """One row: ``value`` of the control and treatment rows and treatment minus control.

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens import params as P
-from storelens.functions.expressions import ratio
+from storelens.functions.expressions import canonical_path, ratio
 from storelens.operators.base import distinct_by, order_totals
 from storelens.operators.sessions import view_totals
 
@@ -174,6 +174,28 @@ def next_views(pageviews: DataFrame, stretch: int = 1 << 20) -> DataFrame:
     return within.unionByName(ends)
 
 
+def order_page_paths(pageviews: DataFrame, orders: DataFrame, stretch: int = 1 << 20) -> DataFrame:
+    """Per page-by-page path of the sessions that ordered: sessions, orders and revenue.
+
+    A path joins a session's canonical pages by ' > '; reloads and views without a
+    url are left out.  Only changes of page are gathered per session, and together
+    they are one value of the result."""
+    sold = order_totals(orders)
+    views = (
+        pageviews.where(F.col("pageview_url").isNotNull())
+        .join(sold.select("website_session_id"), "website_session_id", "left_semi")
+        .withColumn("pageview_url", canonical_path("pageview_url"))
+    )
+    changes = next_views(views, stretch).where(~F.col("has_next") | (F.col("from_url") != F.col("to_url")))
+    steps = F.array_sort(F.collect_list(F.struct("website_pageview_id", "from_url")))
+    paths = changes.groupBy("website_session_id").agg(F.array_join(steps["from_url"], " > ").alias("path"))
+    return paths.join(sold, "website_session_id").groupBy("path").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.sum("n_orders").alias("orders"),
+        F.sum("revenue").cast("decimal(22,2)").alias("revenue"),
+    )
+
+
 def page_transition_counts(pageviews: DataFrame, stretch: int = 1 << 20) -> DataFrame:
     """Per (from_url, to_url): how often a view is followed by that next view in its session."""
     return (

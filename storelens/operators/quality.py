@@ -19,9 +19,23 @@ def _noncanonical(col: str) -> Column:
     return c.isNotNull() & (c != F.lower(strip_ws(c)))
 
 
-def _with_parent_flag(df: DataFrame, parents: DataFrame, key: str, parent_key: str) -> DataFrame:
-    ids = parents.select(F.col(parent_key).alias(key)).distinct().withColumn("has_parent", F.lit(True))
-    return df.join(ids, key, "left")
+def _counts_with_orphans(df: DataFrame, parents: DataFrame, key: str, checks: dict[str, Column]) -> DataFrame:
+    """One row: the distinct rows of ``df``, those that meet each check, and those whose
+    ``key`` is not in ``parents``.
+
+    Rows are counted per key before the join, so a hot key meets its parent as one row."""
+    per_key = df.distinct().groupBy(key).agg(
+        F.count(F.lit(1)).alias("distinct_rows"), *(count_if(c).alias(name) for name, c in checks.items())
+    )
+    ids = parents.select(key).distinct().withColumn("has_parent", F.lit(True))
+
+    def total(value: Column | str) -> Column:
+        return F.coalesce(F.sum(value), F.lit(0))
+
+    return per_key.join(ids, key, "left").agg(
+        *(total(name).alias(name) for name in ("distinct_rows", *checks)),
+        total(F.when(F.col("has_parent").isNull(), F.col("distinct_rows"))).alias("orphan"),
+    )
 
 
 def _report(table: str, total: DataFrame, checks: DataFrame, names: list[str]) -> DataFrame:
@@ -51,30 +65,16 @@ def validate_shop_tables(sessions: DataFrame, pageviews: DataFrame, orders: Data
     )
     out.append(_report("website_sessions", counted(sessions), s_checks, ["noncanonical_text", "missing_device"]))
 
-    v = _with_parent_flag(pageviews.distinct(), sessions, "website_session_id", "website_session_id")
     url = F.col("pageview_url")
-    v_checks = v.agg(
-        F.count(F.lit(1)).alias("distinct_rows"),
-        count_if(url.isNull()).alias("missing_url"),
-        count_if(url.isNotNull() & (url != canonical_path(url))).alias("noncanonical_url"),
-        count_if(F.col("has_parent").isNull()).alias("orphan"),
-    )
+    url_checks = {"missing_url": url.isNull(), "noncanonical_url": url.isNotNull() & (url != canonical_path(url))}
+    v_checks = _counts_with_orphans(pageviews, sessions, "website_session_id", url_checks)
     out.append(_report("website_pageviews", counted(pageviews), v_checks, ["missing_url", "noncanonical_url", "orphan"]))
 
-    o = _with_parent_flag(orders.distinct(), sessions, "website_session_id", "website_session_id")
-    o_checks = o.agg(
-        F.count(F.lit(1)).alias("distinct_rows"),
-        count_if(F.col("price_usd").isNull()).alias("missing_price"),
-        count_if(F.col("has_parent").isNull()).alias("orphan"),
-    )
+    price_check = {"missing_price": F.col("price_usd").isNull()}
+    o_checks = _counts_with_orphans(orders, sessions, "website_session_id", price_check)
     out.append(_report("shop_orders", counted(orders), o_checks, ["missing_price", "orphan"]))
 
-    i = _with_parent_flag(items.distinct(), orders, "order_id", "order_id")
-    i_checks = i.agg(
-        F.count(F.lit(1)).alias("distinct_rows"),
-        count_if(F.col("cogs_usd").isNull()).alias("missing_cost"),
-        count_if(F.col("has_parent").isNull()).alias("orphan"),
-    )
+    i_checks = _counts_with_orphans(items, orders, "order_id", {"missing_cost": F.col("cogs_usd").isNull()})
     out.append(_report("order_items", counted(items), i_checks, ["missing_cost", "orphan"]))
 
     result = out[0]

@@ -164,6 +164,23 @@ def monthly_channel_conversion(sessions: DataFrame, orders: DataFrame, channels=
     ).withColumn("conv_rate", ratio("orders", "sessions"))
 
 
+def channel_device_conversion(sessions: DataFrame, orders: DataFrame, sources: tuple[str, ...] = P.PAID_SOURCES,
+                              campaign: str = P.CAMPAIGN, devices: tuple[str, ...] = P.DEVICES) -> DataFrame:
+    """Per month, paid channel (source and campaign) and device: distinct sessions, their
+    distinct orders and orders / sessions."""
+    s = sessions.where(
+        F.col("utm_source").isin(*sources)
+        & (F.col("utm_campaign") == campaign)
+        & F.col("device_type").isin(*devices)
+    )
+    per_session = _monthly(sessions_with_orders(s, orders, "created_at", "utm_source", "device_type"))
+    channel = F.concat("utm_source", F.lit(f"_{campaign}")).alias("channel")
+    return per_session.groupBy("yr", "mo", channel, "device_type").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.sum("n_orders").cast("bigint").alias("orders"),
+    ).withColumn("conv_rate", ratio("orders", "sessions"))
+
+
 def landing_test_incremental_orders(lift: DataFrame, sessions: DataFrame, source: str = P.SOURCE,
                                     campaign: str = P.CAMPAIGN, start: str = P.LANDING_TEST_END,
                                     end: str = P.CUTOFF) -> DataFrame:

@@ -16,6 +16,7 @@ SOURCE = "gsearch"
 CAMPAIGN = "nonbrand"
 CAMPAIGNS = ("nonbrand", "brand")
 DEVICES = ("desktop", "mobile")
+PAID_SOURCES = ("gsearch", "bsearch")
 
 # Landing-page test: sessions that began before this time, control and treatment page.
 LANDING_TEST_END = "2012-07-28 00:00:00"

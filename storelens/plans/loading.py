@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from storelens.sources.loaders import split_tagged, tag_rows
+from storelens.sources.loaders import split_tagged, tag_refunds, tag_rows
 from storelens.sources.sinks import output_root, publish, read_published
 from storelens.sources.tables import read_table
 
@@ -17,20 +16,27 @@ def load_table(spark: SparkSession, data_dir: str, table: str, root: str | None
     The clean table is written as a new committed version, so it replaces the
     previous one for every reader, and a run stopped half way is invisible.
     Both outputs come from one tagging of the delivered rows (one shuffle of
-    the table), kept in executor memory and disk for the two writes; a lost
-    block is recomputed from its lineage."""
+    the table), written once to the shared folder as ``<table>_tagged``."""
     root = root or output_root(spark, "loads", data_dir)
-    delivered = read_table(spark, data_dir, table)
-    tagged = tag_rows(delivered, table).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        clean, quarantine = split_tagged(tagged, table)
-        publish(quarantine, root, f"{table}_quarantine")
-        publish(clean, root, table)
-    finally:
-        tagged.unpersist()
+    return _publish_split(tag_rows(read_table(spark, data_dir, table), table), root, table)
+
+
+def _publish_split(tagged: DataFrame, root: str, table: str) -> DataFrame:
+    spark = tagged.sparkSession
+    publish(tagged, root, f"{table}_tagged")
+    clean, quarantine = split_tagged(read_published(spark, root, f"{table}_tagged"), table)
+    publish(quarantine, root, f"{table}_quarantine")
+    publish(clean, root, table)
     return read_published(spark, root, table)
 
 
+def load_order_item_refunds(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """One clean row per refund; refunds that fit no sold item or exceed its price are quarantined."""
+    root = root or output_root(spark, "loads", data_dir)
+    refunds, items = (read_table(spark, data_dir, name) for name in ("order_item_refunds", "order_items"))
+    return _publish_split(tag_refunds(refunds, items), root, "order_item_refunds")
+
+
 def load_website_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One clean row per session with trimmed, lower-cased tracking values."""
     return load_table(spark, data_dir, "website_sessions")

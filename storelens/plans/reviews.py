@@ -66,8 +66,8 @@ def run_eight_month_review(spark: SparkSession, data_dir: str, root: str | None
     run.write("landing_conversion_lift", lambda: X.landing_conversion_lift(conversion))
 
     flags = run.write("session_funnel_flags", lambda: FN.session_funnel_flags(s, v, first_seen))
-    counts = run.write("funnel_step_counts", lambda: FN.funnel_step_counts(flags))
-    run.write("funnel_click_rates", lambda: FN.funnel_click_rates(counts))
+    run.write("funnel_step_counts", lambda: FN.funnel_step_counts(flags))
+    run.write("funnel_click_rates", lambda: FN.funnel_click_rates(FN.funnel_step_counts(flags)))
 
     per_view = run.write("billing_revenue_per_view", lambda: X.billing_revenue_per_view(v, o))
     lift = run.write("billing_revenue_lift", lambda: X.billing_revenue_lift(per_view))

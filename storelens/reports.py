@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from storelens.operators import approx as AP
 from storelens.operators import experiments as X
 from storelens.operators import funnels as FN
+from storelens.operators import launches as LA
 from storelens.operators import modeling as MD
 from storelens.operators import pages as PG
 from storelens.operators import products as PR
 from storelens.operators import traffic as TR
+from storelens.operators import users as US
 from storelens.sources.tables import read_table
 
 
@@ -82,6 +84,10 @@ def monthly_channel_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     return TR.monthly_channel_conversion(_sessions(spark, data_dir), _orders(spark, data_dir))
 
 
+def channel_device_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TR.channel_device_conversion(_sessions(spark, data_dir), _orders(spark, data_dir))
+
+
 def repeat_order_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return PR.repeat_order_sessions(_orders(spark, data_dir))
 
@@ -118,6 +124,13 @@ def landing_test_incremental_orders(spark: SparkSession, data_dir: str) -> DataF
     return TR.landing_test_incremental_orders(landing_conversion_lift(spark, data_dir), _sessions(spark, data_dir))
 
 
+def landing_page_bounce_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    views = _pageviews(spark, data_dir)
+    return X.landing_page_bounce_test(
+        _sessions(spark, data_dir), views, _orders(spark, data_dir), X.page_first_seen(views)
+    )
+
+
 # Conversion funnel.
 
 def cohort_page_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -217,6 +230,41 @@ def funnel_absorption_probability(spark: SparkSession, data_dir: str) -> DataFra
     return MD.funnel_absorption_probability(_pageviews(spark, data_dir))
 
 
+def order_page_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    return PG.order_page_paths(_pageviews(spark, data_dir), _orders(spark, data_dir))
+
+
+# Users and repeat visits.
+
+def _visits(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    return read_table(spark, data_dir, "session_users"), _sessions(spark, data_dir), _orders(spark, data_dir)
+
+
+def repeat_session_channels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return US.repeat_session_channels(*_visits(spark, data_dir))
+
+
+def user_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return US.user_cohort_retention(*_visits(spark, data_dir))
+
+
+def first_touch_channel_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return US.first_touch_channel_revenue(*_visits(spark, data_dir))
+
+
+# Launches and refunds.
+
+def product_launch_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    products = read_table(spark, data_dir, "products")
+    return LA.product_launch_sales(
+        products, _sessions(spark, data_dir), _orders(spark, data_dir), _items(spark, data_dir)
+    )
+
+
+def monthly_product_refund_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return LA.monthly_product_refund_rates(_items(spark, data_dir), read_table(spark, data_dir, "order_item_refunds"))
+
+
 # Approximate reports.
 
 def approx_monthly_source_conversion(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,7 +29,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from storelens.functions.expressions import canonical_path, canonical_text
-from storelens.sources.schemas import ORDER_ITEMS, SHOP_ORDERS, WEBSITE_PAGEVIEWS, WEBSITE_SESSIONS
+from storelens.sources.schemas import (
+    ORDER_ITEM_REFUNDS,
+    ORDER_ITEMS,
+    SHOP_ORDERS,
+    WEBSITE_PAGEVIEWS,
+    WEBSITE_SESSIONS,
+)
 
 QUARANTINE_SCHEMA = T.StructType(
     [
@@ -80,6 +86,8 @@ def _rules(table: str) -> LoadRules:
                 ("bad flag", ~F.coalesce(F.col("is_primary_item").isin(0, 1), F.lit(False))),
             ),
         )
+    if table == "order_item_refunds":
+        return LoadRules(table, "order_item_refund_id", ORDER_ITEM_REFUNDS, ("order_item_refund_id",))
     raise KeyError(f"no load rules for table {table}")
 
 
@@ -109,6 +117,37 @@ def tag_rows(df: DataFrame, table: str) -> DataFrame:
     return tagged.select(*columns, reason.alias("reason"), "copies").unionByName(keyless)
 
 
+def tag_refunds(refunds: DataFrame, items: DataFrame) -> DataFrame:
+    """Distinct delivered refunds with their ``copies`` and the ``reason`` they are rejected.
+
+    A refund needs an amount above 0 and a sold item of the same order.  If the
+    refunds left of an item exceed its price, all of them are rejected."""
+    columns = ORDER_ITEM_REFUNDS.fieldNames()
+    sold = items.select("order_item_id", F.col("order_id").alias("sold_in"), F.col("price_usd").alias("price")).distinct()
+    amount = F.col("refund_amount_usd")
+    first_reason = (
+        F.when(amount.isNull() | (amount <= 0), "bad amount")
+        .when(F.col("sold_in").isNull(), "unknown item")
+        .when(F.col("order_id") != F.col("sold_in"), "wrong order")
+    )
+    checked = (
+        refunds.groupBy(*columns)
+        .agg(F.count(F.lit(1)).alias("copies"))
+        .join(sold, "order_item_id", "left")
+        .withColumn("reason", first_reason)
+    )
+    over = (
+        checked.where(F.col("reason").isNull())
+        .groupBy("order_item_id", "price")
+        .agg(F.sum(amount).alias("paid_back"))
+        .where("paid_back > price")
+        .select("order_item_id", F.lit("over-refunded").alias("over"))
+    )
+    return checked.join(over, "order_item_id", "left").select(
+        *columns, F.coalesce("reason", "over").alias("reason"), "copies"
+    )
+
+
 def split_tagged(tagged: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
     """(clean rows, quarantine rows) from the output of ``tag_rows``."""
     rules = _rules(table)

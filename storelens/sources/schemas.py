@@ -58,8 +58,27 @@ PRODUCTS = T.StructType(
     ]
 )
 
+SESSION_USERS = T.StructType(
+    [
+        T.StructField("website_session_id", T.LongType()),
+        T.StructField("user_id", T.LongType()),
+    ]
+)
+
+ORDER_ITEM_REFUNDS = T.StructType(
+    [
+        T.StructField("order_item_refund_id", T.LongType()),
+        T.StructField("created_at", T.TimestampNTZType()),
+        T.StructField("order_item_id", T.LongType()),
+        T.StructField("order_id", T.LongType()),
+        T.StructField("refund_amount_usd", T.DecimalType(12, 2)),
+    ]
+)
+
 # Table name -> declared schema.
 SCHEMAS: dict[str, T.StructType] = {
+    "session_users": SESSION_USERS,
+    "order_item_refunds": ORDER_ITEM_REFUNDS,
     "website_sessions": WEBSITE_SESSIONS,
     "website_pageviews": WEBSITE_PAGEVIEWS,
     "shop_orders": SHOP_ORDERS,
@@ -69,6 +88,8 @@ SCHEMAS: dict[str, T.StructType] = {
 
 # Table name -> the column that identifies a row; rows equal in it are copies.
 ROW_KEYS: dict[str, str] = {
+    "session_users": "website_session_id",
+    "order_item_refunds": "order_item_refund_id",
     "website_sessions": "website_session_id",
     "website_pageviews": "website_pageview_id",
     "shop_orders": "order_id",

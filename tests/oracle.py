@@ -9,7 +9,15 @@ import os
 
 import duckdb
 
-TABLES = ("website_sessions", "website_pageviews", "shop_orders", "order_items", "products")
+TABLES = (
+    "website_sessions",
+    "session_users",
+    "website_pageviews",
+    "shop_orders",
+    "order_items",
+    "order_item_refunds",
+    "products",
+)
 
 
 def duckdb_rows(data_dir: str, sql: str, tables: dict | None = None) -> tuple[list[str], list[tuple]]:

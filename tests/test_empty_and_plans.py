@@ -43,8 +43,15 @@ ONE_ROW_ON_EMPTY = {
 }
 
 # Reports that take a session's landing url with ``min_by(url, id)``: a string
-# buffer, which Spark can only aggregate by sorting.
-SORT_AGGREGATE_ALLOWED = {"landing_page_sessions", "landing_page_bounce_rates", "session_conversion_model"}
+# buffer, which Spark can only aggregate by sorting.  So is the (time, id) pair
+# whose minimum is a user's first session.
+SORT_AGGREGATE_ALLOWED = {
+    "landing_page_sessions",
+    "landing_page_bounce_rates",
+    "session_conversion_model",
+    "repeat_session_channels",
+    "first_touch_channel_revenue",
+}
 
 FORBIDDEN_NODES = (
     "BatchEvalPython",

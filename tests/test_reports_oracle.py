@@ -9,7 +9,7 @@ import pytest
 
 from storelens import reports
 from storelens.operators import reference_sql, reference_sql_names
-from storelens.plans import facts, loading, merging, validation
+from storelens.plans import facts, loading, merging, profiles, validation
 from tests.conftest import data_root
 from tests.oracle import assert_same_rows, duckdb_rows
 
@@ -21,6 +21,8 @@ JOBS = {
     "load_website_pageviews": loading.load_website_pageviews,
     "load_shop_orders": loading.load_shop_orders,
     "load_order_items": loading.load_order_items,
+    "load_order_item_refunds": loading.load_order_item_refunds,
+    "build_user_profiles": profiles.build_user_profiles,
     "validate_shop_tables": validation.validate_shop_tables,
     "merge_order_batches": merging.merge_delivered_orders,
     "build_session_facts": facts.build_session_facts,
