@@ -105,7 +105,7 @@ def source_limits(
         ranges.withColumn("before", F.coalesce(F.sum("range_size").over(running), F.lit(0)))
         .alias("r")
         .join(plan.alias("p"), F.col("r.source").eqNullSafe(F.col("p.source")))
-        .where("before <= extra and extra < before + range_size")
+        .where("extra > 0 and before <= extra and extra < before + range_size")
         .select("r.source", "range", "before", "extra")
     )
     # Inside the range of the cut, a document is taken if its middle lies below the target.

@@ -83,6 +83,12 @@ def filled(sizes, weights, ratio, cap):
     return target
 
 
+def test_texts_without_words_keep_to_the_repeat_limit(spark):
+    docs = [(0, "small", "w " * 5)] + [(i, "small", "") for i in range(1, 20)] + [(20, "z", "w " * 900)]
+    table = spark.createDataFrame(docs, "doc_id long, source string, text string")
+    assert {r["copies"] for r in mixing.mix_sources(table).where("source = 'small'").collect()} == {2}
+
+
 @pytest.mark.parametrize("seed", range(3))
 def test_mix_meets_capped_targets(spark, seed):
     rng = random.Random(seed)
