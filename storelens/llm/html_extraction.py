@@ -4,12 +4,14 @@ Text blocks with the same path of tags from the root belong to the same part of
 the layout.  For each path the text length and the punctuation are summed and
 set against its number of blocks and links; the ratios are smoothed over
 neighbouring paths, fused, and compared with a threshold.  What passes marks the
-content node, whose blocks make up the article.
+content node: the article or main element around it, or else the element that holds
+it together with its headline and lead.  All blocks in there make up the article.
 """
 
 from __future__ import annotations
 
 import html
+import os
 import re
 from dataclasses import dataclass, field
 
@@ -46,6 +48,9 @@ APART_WORDS = frozenset(
     "pagination popup promo promoted related replies reply respond share sharing sidebar social sponsor sponsored "
     "subscribe toolbar widget".split()
 )
+#: Elements that can hold a whole article, unlike a list or a quote.
+HOLDERS = frozenset("article body div main section".split())
+_HEADLINE = re.compile(r"/h[1-6]$")
 _PUNCTUATION = re.compile(r"[.,;:!?…。、，！？]")
 
 
@@ -134,8 +139,37 @@ def _smooth(values: np.ndarray) -> np.ndarray:
     return (padded[:-2] + 2 * padded[1:-1] + padded[2:]) / 4
 
 
-def content_node(blocks: list[tuple[_Block, str]]) -> str:
-    """Path of the element that holds the blocks whose tag path passes the threshold."""
+def _within(path: str, node: str) -> bool:
+    return path == node or path.startswith(f"{node}/")
+
+
+def _holder(path: str) -> str:
+    """Path of the nearest element that can hold a whole article, from ``path`` outwards.
+
+    A table cell counts if it has blocks of its own, as in pages laid out by tables."""
+    tags = path.split("/")
+    if tags[-1] not in HOLDERS:
+        tags.pop()
+        while tags and tags[-1] not in HOLDERS and tags[-1] != "td":
+            tags.pop()
+    return "/".join(tags)
+
+
+def _named_element(path: str) -> str:
+    """Path of the outermost article element around ``path``, or else of the main element; empty if in neither."""
+    tags = path.split("/")
+    for tag in ("article", "main"):
+        if tag in tags:
+            return "/".join(tags[: tags.index(tag) + 1])
+    return ""
+
+
+def _is_menu(block: _Block, text: str) -> bool:
+    return not _HEADLINE.search(block.path) and 2 * block.links > len(text)
+
+
+def content_node(blocks: list[tuple[_Block, str]]) -> tuple[str, str]:
+    """Paths of the element that holds the strongest tag paths, and of the one that also holds their headline and lead."""
     order: dict[str, int] = {}
     for block, _ in blocks:
         order.setdefault(block.path, len(order))
@@ -146,18 +180,25 @@ def content_node(blocks: list[tuple[_Block, str]]) -> str:
         marks[i] += len(_PUNCTUATION.findall(text))
         count[i] += 1
     fused = _smooth(length / count) * (1 + _smooth(marks / count)) * np.sqrt(count)
-    named = np.array([bool(re.search(r"/(?:article|main)\b", p)) for p in order])
+    named = np.array([bool(_named_element(p)) for p in order])
     if named.any():
         fused = np.where(named, fused, 0)
     chosen = [p for p, i in order.items() if fused[i] >= max(fused.mean(), fused.max() / 2) and fused[i] > 0]
     if not chosen:
-        return ""
-    parents = [p.rpartition("/")[0] if p.rpartition("/")[2] not in ("article", "main", "div", "section", "body") else p for p in chosen]
-    shared = parents[0].split("/")
-    for parent in parents[1:]:
-        other = parent.split("/")
-        shared = shared[: next((i for i, (a, b) in enumerate(zip(shared, other)) if a != b), min(len(shared), len(other)))]
-    return "/".join(shared)
+        return "", ""
+    core = _holder(os.path.commonpath([_holder(p) or "/" for p in chosen]).rstrip("/"))
+    core = _named_element(core) or core
+    # Beside an article element, only the main element around it can have more of the article.
+    outermost = core[: core.index("/main") + 5] if "main" in core.split("/") else core if named.any() else ""
+    node = core
+    for block, text in blocks:
+        if _within(block.path, core):
+            break
+        around = _holder(block.path)
+        is_lead = _HEADLINE.search(block.path) or _PUNCTUATION.search(text)
+        if is_lead and not _is_menu(block, text) and _within(node, around) and _within(around, outermost):
+            node = around
+    return core, node
 
 
 def extract_text(page: str | None) -> str:
@@ -168,8 +209,8 @@ def extract_text(page: str | None) -> str:
     blocks = [(b, text) for b, text in decoded if text]
     if not blocks:
         return ""
-    node = content_node(blocks)
-    inside = (text for b, text in blocks if b.path == node or b.path.startswith(f"{node}/"))
+    core, node = content_node(blocks)
+    inside = (text for b, text in blocks if _within(b.path, core) or (_within(b.path, node) and not _is_menu(b, text)))
     return "\n".join(inside)
 
 

@@ -1,5 +1,7 @@
 """Article extraction and chat formatting on made-up pages and conversations."""
 
+import pytest
+
 from storelens.llm.chat_format import format_conversations
 from storelens.llm.html_extraction import extract_articles, extract_text
 
@@ -14,6 +16,31 @@ def test_article_without_its_surroundings():
     assert extract_text(PAGE) == "Head & line\nOne, two. Three é.\nAn open paragraph, with text."
 
 
+@pytest.mark.parametrize("around", ["article", "main", "div"])
+@pytest.mark.parametrize(
+    "body",
+    [
+        "<div>{long}</div>",
+        "<section>{long}</section><p>The end.</p>",
+        "<ul>{items}</ul><p>The end.</p>",
+        "<blockquote>{long}</blockquote><p>The end.</p>",
+    ],
+)
+def test_headline_and_lead_stay_with_the_longest_part(around, body):
+    lines = [f"Part {i} has many words, some marks, and a long line of text. " * 5 for i in range(10)]
+    body = body.format(long="".join(f"<p>{x}</p>" for x in lines), items="".join(f"<li>{x}</li>" for x in lines))
+    menu = "<nav><ul><li><a href=/>Start page of the site</a></li></ul></nav>"
+    page = f"<html><body>{menu}<{around}><h1>A headline</h1><p>A short lead.</p>{body}</{around}></body></html>"
+    end = ["The end."] if "end" in body else []
+    assert extract_text(page).split("\n") == ["A headline", "A short lead.", *(x.strip() for x in lines), *end]
+
+
+def test_headline_beside_the_article_element():
+    text = "<p>Some words, and more of them.</p>" * 5
+    page = f"<body><h2>Site</h2><main><h1>Headline</h1><article>{text}</article><div><a href='/'>Next page</a></div></main>"
+    assert extract_text(page).split("\n") == ["Headline"] + ["Some words, and more of them."] * 5
+
+
 def test_odd_pages(spark):
     assert [extract_text(x) for x in (None, "", "<p></p>", "plain", "<!-- open")] == ["", "", "", "plain", ""]
     assert extract_text("<article>" + "<p>Er." * 20000).count("\n") == 19999
