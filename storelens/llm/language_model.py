@@ -1,12 +1,14 @@
-"""Scoring texts with an interpolated modified Kneser-Ney word-pair model.
+"""Scoring texts with an interpolated modified Kneser-Ney model of word sequences.
 
-Spark counts the word pairs of all training texts.  The counts are kept as sorted
-hash arrays, one file for each hash range, in a folder that all executors mount.
-Workers map these files into memory and look up the pairs of the texts they
-score, so the model may be larger than a worker's memory.
+Spark counts the sequences of ``order`` words in all training texts; the counts of
+shorter ones follow from these.  They are kept as sorted hash arrays, one set of
+files for each hash range, in a folder that all executors mount.  Workers map these
+files into memory and look up the sequences of the texts they score, so the model
+may be larger than a worker's memory.
 
-Each task sums up the pairs of its own texts before the shuffle, and pairs are
-dealt out by their own hash.  A frequent word is therefore spread over all tasks.
+Each task sums up the sequences of its own texts before the shuffle.  They are dealt
+out by the hash of their last two words: this brings all that a shorter sequence is
+the end of to one task, and still spreads a frequent word over all tasks.
 """
 
 from __future__ import annotations
@@ -30,16 +32,20 @@ from storelens.llm.texts import new_folder, read
 _hash = xxhash.xxh3_64_intdigest
 #: Neither can be the hash input of a word, since words hold no white space.
 END, START = np.uint64(_hash(b"\n")), np.uint64(_hash(b" "))
-#: Tokens that are counted before their sums are passed on.
-TOKENS_AT_ONCE = 4 << 20
+#: Tokens, times the order, that are counted before their sums are passed on.
+TOKENS_AT_ONCE = 8 << 20
+#: Bytes of text, times the order, for each hash range.
 SHARD_BYTES = 32 << 20
 
-_PACKED = "shard int, kind int, a binary, b binary, n binary"
-_PAIR = np.dtype([("pair", "<u8"), ("n", "<u4")])
-#: A word's count, its distinct predecessors, its count as a context, and how many
-#: of its followers were seen once, twice, and more often.
-_WORD_COLUMNS = ("count", "before", "total", "once", "twice", "more")
-_WORD = np.dtype([("word", "<u8"), *((c, "<u4" if c != "count" and c != "total" else "<u8") for c in _WORD_COLUMNS)])
+_PACKED = "shard int, kind int, hashes binary, n binary"
+#: Kinds of packed rows: word sequences, how many counts are 1 to 4, words, and from
+#: CONTEXT on what follows a context of one word, of two words, and so on.
+SEQUENCES, COUNTS, WORDS, CONTEXT = range(4)
+#: The sum of the counts of a context's followers, and how many of these are 1, 2 and more.
+_FOLLOWERS = np.dtype([("total", "<u8"), ("once", "<u4"), ("twice", "<u4"), ("more", "<u4")])
+#: A word's count and its distinct predecessors.
+_WORD = np.dtype([("count", "<u8"), ("before", "<u4")])
+_COUNT = np.dtype([("n", "<u4")])
 
 
 def mounted_path(folder: str) -> str:
@@ -67,6 +73,22 @@ def contexts(words: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return before
 
 
+def with_contexts(words: np.ndarray, lengths: np.ndarray, order: int) -> np.ndarray:
+    """One row of the words themselves, one of the words before them, and so on, ``order`` in all."""
+    rows = [words]
+    while len(rows) < order:
+        rows.append(contexts(rows[-1], lengths))
+    return np.stack(rows)
+
+
+def sequence_hashes(rows: np.ndarray) -> list[np.ndarray]:
+    """Hashes of the last word, the last two words and so on, given as by ``with_contexts``."""
+    hashes = [rows[0]]
+    for before in rows[1:]:
+        hashes.append(pair_hash(before, hashes[-1]))
+    return hashes
+
+
 def pair_hash(context: np.ndarray, word: np.ndarray) -> np.ndarray:
     mixed = context * np.uint64(0x9E3779B97F4A7C15) + (word ^ (word >> np.uint64(29)))
     mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
@@ -86,16 +108,21 @@ def _sums(order_by: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, np.nd
     return ordered[first], order[first], [np.add.reduceat(c[order], first) if len(first) else c[:0] for c in columns]
 
 
-def _packed(kind: int, keys: np.ndarray, shards: int, a: np.ndarray, b: np.ndarray, n: np.ndarray) -> Iterator[tuple]:
-    """One row for each shard; all arrays are sorted by ``keys``, and ``b`` may be empty."""
+def _packed(kind: int, keys: np.ndarray, shards: int, hashes: np.ndarray, n: np.ndarray) -> Iterator[tuple]:
+    """One row for each shard; the columns of both arrays are in the order of the sorted ``keys``."""
     cuts = np.searchsorted(shard_of(keys, shards), np.arange(shards + 1))
     for s, (i, j) in enumerate(zip(cuts[:-1].tolist(), cuts[1:].tolist())):
         if i < j:
-            yield s, kind, a[i:j].tobytes(), b[i:j].tobytes(), np.ascontiguousarray(n[i:j]).tobytes()
+            yield s, kind, hashes[..., i:j].tobytes(), n[..., i:j].tobytes()
+
+
+def _unpacked(column: pd.Series, dtype: str, height: int) -> np.ndarray:
+    parts = [np.frombuffer(b, dtype).reshape(height, -1) for b in column]
+    return np.concatenate(parts, axis=1) if parts else np.zeros((height, 0), dtype)
 
 
 def _frame(rows: Iterable[tuple]) -> pd.DataFrame:
-    return pd.DataFrame(list(rows), columns=["shard", "kind", "a", "b", "n"])
+    return pd.DataFrame(list(rows), columns=["shard", "kind", "hashes", "n"])
 
 
 def _write(array: np.ndarray, path: str) -> None:
@@ -105,21 +132,32 @@ def _write(array: np.ndarray, path: str) -> None:
     os.replace(part, path)
 
 
-def _pair_counter(shards: int):
+def _write_table(folder: str, name: str, shard: int, keys: np.ndarray, dtype: np.dtype, columns: Iterable[np.ndarray]) -> None:
+    table = np.empty(len(keys), dtype)
+    for field, values in zip(dtype.names, columns):
+        table[field] = np.minimum(values, np.iinfo(dtype[field]).max) if dtype[field].itemsize < 8 else values
+    _write(keys, f"{folder}/{name}-{shard}.keys")
+    _write(table, f"{folder}/{name}-{shard}")
+
+
+def _sequence_counter(order: int, shards: int):
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         kept: list[tuple[np.ndarray, np.ndarray]] = []
 
         def packed() -> pd.DataFrame:
-            context, word = (np.concatenate(x) for x in zip(*kept))
+            rows = with_contexts(*(np.concatenate(x) for x in zip(*kept)), order)
             kept.clear()
-            pairs, first, (n,) = _sums(pair_hash(context, word), np.ones(len(word), np.uint32))
-            return _frame(_packed(0, pairs, shards, context[first], word[first], n.astype("<u4")))
+            _, first, (n,) = _sums(sequence_hashes(rows)[-1], np.ones(rows.shape[1], np.uint32))
+            rows = rows[:, first]
+            # Sorted by their ends, equal words stand together and compress well.
+            pairs = pair_hash(rows[1], rows[0])
+            by_end = np.argsort(pairs, kind="stable")
+            return _frame(_packed(SEQUENCES, pairs[by_end], shards, rows[:, by_end], n[by_end].astype("<u4")))
 
         for batch in batches:
             for i in range(0, len(batch), 256):
-                words, lengths = tokens(batch["text"].iloc[i : i + 256])
-                kept.append((contexts(words, lengths), words))
-                if sum(len(w) for _, w in kept) >= TOKENS_AT_ONCE:
+                kept.append(tokens(batch["text"].iloc[i : i + 256]))
+                if order * sum(len(w) for w, _ in kept) >= TOKENS_AT_ONCE:
                     yield packed()
         if kept:
             yield packed()
@@ -131,53 +169,57 @@ def _counts_of_counts(counts: np.ndarray) -> np.ndarray:
     return np.array([(counts == k).sum() for k in (1, 2, 3, 4)], "<i8")
 
 
-def _pair_merger(folder: str, shards: int):
-    """Sum up the pairs of one hash range, keep them as a file, and pass on what they say about words."""
-
-    def merge(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        context, word = (np.frombuffer(b"".join(rows[c]), "<u8") for c in "ab")
-        pairs, first, (n,) = _sums(pair_hash(context, word), np.frombuffer(b"".join(rows["n"]), "<u4").astype(np.int64))
-        table = np.empty(len(pairs), _PAIR)
-        table["pair"], table["n"] = pairs, np.minimum(n, 2**32 - 1)
-        _write(table, f"{folder}/pairs-{key[0]}")
-        empty = np.zeros(0, "<u8")
-        as_word, _, sums = _sums(word[first], n, np.ones(len(n), np.int64))
-        out = list(_packed(1, as_word, shards, as_word, empty, np.stack(sums, 1)))
-        as_context, _, sums = _sums(context[first], n, *((n == k).astype(np.int64) for k in (1, 2)), (n > 2).astype(np.int64))
-        out += _packed(2, as_context, shards, as_context, empty, np.stack(sums, 1))
-        out.append((key[0], 3, b"", b"", _counts_of_counts(n).tobytes()))
+def _sequence_merger(folder: str, order: int, shards: int):
+    """Keep the counts of one hash range as files, and pass on what they say about words and contexts.
+
+    The count of a sequence shorter than ``order`` is the number of distinct words before it."""
+
+    def merge(key: tuple, packed: pd.DataFrame) -> pd.DataFrame:
+        rows = _unpacked(packed["hashes"], "<u8", order)
+        n = _unpacked(packed["n"], "<u4", 1)[0].astype(np.int64)
+        occurrences, out, sizes = n, [], []
+        for length in range(order, 1, -1):
+            hashes, first, (n,) = _sums(sequence_hashes(rows[:length])[-1], n)
+            if length == order:
+                occurrences = n
+            else:
+                _, _, (occurrences,) = _sums(sequence_hashes(rows[:length])[-1], occurrences)
+            rows = rows[:length, first]
+            _write_table(folder, f"sequences{length}", key[0], hashes, _COUNT, [n])
+            sizes.append(_counts_of_counts(n))
+            before, _, sums = _sums(sequence_hashes(rows[1:])[-1], n, *((n == k).astype(np.int64) for k in (1, 2)), (n > 2).astype(np.int64))
+            out += _packed(CONTEXT + length - 2, before, shards, before, np.stack(sums))
+            n = np.ones(len(n), np.int64)
+        words, _, sums = _sums(rows[0], occurrences, n)
+        out += _packed(WORDS, words, shards, words, np.stack(sums))
+        out.append((key[0], COUNTS, b"", np.concatenate(sizes[::-1]).tobytes()))
         return _frame(out)
 
     return merge
 
 
-def _word_merger(folder: str):
-    """Sum up what all pair files say about the words of one hash range, and keep it as a file."""
-
-    def merge(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        parts = []
-        for kind, width, at in ((1, 2, 0), (2, 4, 2)):
-            own = rows[rows["kind"] == kind]
-            numbers = np.frombuffer(b"".join(own["n"]), "<i8").reshape(-1, width)
-            wide = np.zeros((len(numbers), len(_WORD_COLUMNS)), np.int64)
-            wide[:, at : at + width] = numbers
-            parts.append((np.frombuffer(b"".join(own["a"]), "<u8"), wide))
-        wide = np.concatenate([w for _, w in parts])
-        words, _, sums = _sums(np.concatenate([h for h, _ in parts]), *wide.T)
-        table = np.empty(len(words), _WORD)
-        table["word"] = words
-        for name, values in zip(_WORD_COLUMNS, sums):
-            table[name] = values
-        _write(table, f"{folder}/words-{key[0]}")
-        pairs = np.frombuffer(b"".join(rows.loc[rows["kind"] == 3, "n"]), "<i8").reshape(-1, 4).sum(0)
-        seen = table["count"] > 0
-        totals = [int(table["count"].sum()), int(seen.sum()), int(table["before"].sum(dtype=np.int64))]
-        return pd.DataFrame([totals + pairs.tolist() + _counts_of_counts(table["before"]).tolist()], columns=_TOTALS)
+def _word_merger(folder: str, order: int):
+    """Sum up what all files say about the words and contexts of one hash range, and keep it as files."""
+
+    def merge(key: tuple, packed: pd.DataFrame) -> pd.DataFrame:
+        def summed(kind: int, name: str, dtype: np.dtype) -> list[np.ndarray]:
+            own = packed[packed["kind"] == kind]
+            hashes, _, sums = _sums(_unpacked(own["hashes"], "<u8", 1)[0], *_unpacked(own["n"], "<i8", len(dtype)))
+            _write_table(folder, name, key[0], hashes, dtype, sums)
+            return sums
+
+        for length in range(1, order):
+            summed(CONTEXT + length - 1, f"contexts{length}", _FOLLOWERS)
+        count, before = summed(WORDS, "words", _WORD)
+        sizes = _unpacked(packed.loc[packed["kind"] == COUNTS, "n"], "<i8", 4 * (order - 1)).sum(1)
+        totals = [int(count.sum()), len(count), int(before.sum()), *_counts_of_counts(before).tolist(), *sizes.tolist()]
+        return pd.DataFrame([totals], columns=_totals(order))
 
     return merge
 
 
-_TOTALS = ["tokens", "vocabulary", "pairs", *(f"p{k}" for k in range(1, 5)), *(f"w{k}" for k in range(1, 5))]
+def _totals(order: int) -> list[str]:
+    return ["tokens", "vocabulary", "pairs", *(f"n{length}_{k}" for length in range(1, order + 1) for k in range(1, 5))]
 
 
 def discounts(n1: int, n2: int, n3: int, n4: int) -> tuple[float, float, float, float]:
@@ -191,53 +233,58 @@ def discounts(n1: int, n2: int, n3: int, n4: int) -> tuple[float, float, float,
 
 
 @lru_cache(maxsize=None)
-def _mapped(path: str, kind: str) -> np.ndarray:
-    dtype = _PAIR if kind == "pairs" else _WORD
+def _mapped(path: str, dtype: np.dtype) -> np.ndarray:
     there = os.path.exists(path) and os.path.getsize(path) > 0
     return np.memmap(path, dtype, "r") if there else np.zeros(0, dtype)
 
 
 @dataclass(frozen=True)
-class PairModel:
-    """A trained model: its folder, its number of files of each kind, and its totals."""
+class WordModel:
+    """A trained model: its folder, its order, its number of hash ranges, and its totals.
+
+    ``discounts`` has those of single words first, then of two words, and so on."""
 
     folder: str
+    order: int
     shards: int
     tokens: int
     vocabulary: int
     pairs: int
-    pair_discounts: tuple[float, ...]
-    word_discounts: tuple[float, ...]
+    discounts: tuple[tuple[float, ...], ...]
     word_rest: float
 
-    def _find(self, kind: str, key: str, wanted: np.ndarray) -> np.ndarray:
-        """The table rows of ``wanted`` hashes (distinct and sorted); zeros where there is none."""
-        out = np.zeros(len(wanted), _PAIR if kind == "pairs" else _WORD)
-        cuts = np.searchsorted(shard_of(wanted, self.shards), np.arange(self.shards + 1))
+    def _find(self, name: str, dtype: np.dtype, wanted: np.ndarray, dealt_by: np.ndarray | None = None) -> np.ndarray:
+        """The table rows of ``wanted`` hashes; zeros where there is none."""
+        distinct, first, inverse = np.unique(wanted, return_index=True, return_inverse=True)
+        shard = shard_of(distinct if dealt_by is None else dealt_by[first], self.shards)
+        out = np.zeros(len(distinct), dtype)
+        by_shard = np.argsort(shard, kind="stable")
+        cuts = np.searchsorted(shard[by_shard], np.arange(self.shards + 1))
         for s in np.flatnonzero(np.diff(cuts)).tolist():
-            table, own = _mapped(f"{self.folder}/{kind}-{s}", kind), slice(cuts[s], cuts[s + 1])
-            if len(table):
-                at = np.minimum(np.searchsorted(table[key], wanted[own]), len(table) - 1)
-                rows = table[at]
-                out[own] = np.where(rows[key] == wanted[own], rows, np.zeros(1, out.dtype))
-        return out
+            own, path = by_shard[cuts[s] : cuts[s + 1]], f"{self.folder}/{name}-{s}"
+            keys = _mapped(f"{path}.keys", np.dtype("<u8"))
+            if len(keys):
+                at = np.minimum(np.searchsorted(keys, distinct[own]), len(keys) - 1)
+                there = keys[at] == distinct[own]
+                out[own[there]] = _mapped(path, dtype)[at[there]]
+        return out[inverse]
 
     def score(self, texts: Iterable[str | None]) -> pd.DataFrame:
         """n_tokens, n_known, base_score (smoothed word counts) and score of each text, in log10."""
         words, lengths = tokens(texts)
-        before = contexts(words, lengths)
-        distinct, inverse = np.unique(np.concatenate((words, before)), return_inverse=True)
-        table = self._find("words", "word", distinct)
-        word, context = table[inverse[: len(words)]], table[inverse[len(words) :]]
-        pairs, place = np.unique(pair_hash(before, words), return_inverse=True)
-        n = self._find("pairs", "pair", pairs)["n"][place].astype(float)
-
-        taken = np.array(self.word_discounts)[np.minimum(word["before"], 3)]
-        lower = np.maximum(word["before"] - taken, 0) / max(1, self.pairs) + self.word_rest / (self.vocabulary + 1)
-        rest = sum(d * context[c] for d, c in zip(self.pair_discounts[1:], ("once", "twice", "more")))
-        upper = np.maximum(n - np.array(self.pair_discounts)[np.minimum(n, 3).astype(int)], 0)
-        total = context["total"].astype(float)
-        share = np.where(total > 0, (upper + rest * lower) / np.maximum(total, 1), lower)
+        rows = with_contexts(words, lengths, self.order)
+        hashes, before = sequence_hashes(rows), sequence_hashes(rows[1:])
+        word = self._find("words", _WORD, words)
+        taken = np.array(self.discounts[0])[np.minimum(word["before"], 3)]
+        share = np.maximum(word["before"] - taken, 0) / max(1, self.pairs) + self.word_rest / (self.vocabulary + 1)
+        for length in range(2, self.order + 1):
+            taken = np.array(self.discounts[length - 1])
+            n = self._find(f"sequences{length}", _COUNT, hashes[length - 1], hashes[1])["n"]
+            context = self._find(f"contexts{length - 1}", _FOLLOWERS, before[length - 2])
+            rest = sum(d * context[c] for d, c in zip(taken[1:], ("once", "twice", "more")))
+            total = context["total"].astype(float)
+            own = np.maximum(n - taken[np.minimum(n, 3)], 0)
+            share = np.where(total > 0, (own + rest * share) / np.maximum(total, 1), share)
 
         counts = word["count"].astype(float)
         base = np.log10((counts + 0.5) / (self.tokens + 0.5 * (self.vocabulary + 1)))
@@ -252,40 +299,43 @@ class PairModel:
         )
 
 
-def train(docs: DataFrame, folder: str | None = None) -> PairModel:
-    """Count the word pairs of all texts and write the model to ``folder``.
+def train(docs: DataFrame, folder: str | None = None, order: int = 3) -> WordModel:
+    """Count the sequences of up to ``order`` words in all texts and write the model to ``folder``.
 
     The folder must be mounted on all executors; by default it is a new one in
-    the shared folder.  Only eleven totals for each hash range reach the driver.
+    the shared folder.  Only a few totals for each hash range reach the driver.
     No texts, or only empty ones, give a model that knows the end token at most.
     """
-    folder = mounted_path(folder or new_folder(docs.sparkSession, "pair_model"))
+    if order < 2:
+        raise ValueError(f"the order must be 2 or more, unlike {order}")
+    folder = mounted_path(folder or new_folder(docs.sparkSession, "word_model"))
     os.makedirs(folder, exist_ok=True)
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards = size // SHARD_BYTES + 1
+    shards = order * size // SHARD_BYTES + 1
+    names = _totals(order)
     totals = (
         docs.select("text")
-        .mapInPandas(_pair_counter(shards), _PACKED)
+        .mapInPandas(_sequence_counter(order, shards), _PACKED)
         .groupBy("shard")
-        .applyInPandas(_pair_merger(folder, shards), _PACKED)
+        .applyInPandas(_sequence_merger(folder, order, shards), _PACKED)
         .groupBy("shard")
-        .applyInPandas(_word_merger(folder), ", ".join(f"{c} long" for c in _TOTALS))
-        .agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in _TOTALS))
+        .applyInPandas(_word_merger(folder, order), ", ".join(f"{c} long" for c in names))
+        .agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in names))
         .first()
     )
-    word_counts = [totals[f"w{k}"] for k in range(1, 5)]
-    taken = discounts(*word_counts)
-    more = totals["vocabulary"] - word_counts[0] - word_counts[1]
-    rest = (taken[1] * word_counts[0] + taken[2] * word_counts[1] + taken[3] * more) / max(1, totals["pairs"])
-    return PairModel(
+    sizes = [[totals[f"n{length}_{k}"] for k in range(1, 5)] for length in range(1, order + 1)]
+    taken = [discounts(*own) for own in sizes]
+    once, twice = sizes[0][:2]
+    rest = taken[0][1] * once + taken[0][2] * twice + taken[0][3] * (totals["vocabulary"] - once - twice)
+    return WordModel(
         folder,
+        order,
         shards,
         totals["tokens"],
         totals["vocabulary"],
         totals["pairs"],
-        discounts(*(totals[f"p{k}"] for k in range(1, 5))),
-        taken,
-        rest if totals["pairs"] else 1.0,
+        tuple(taken),
+        rest / totals["pairs"] if totals["pairs"] else 1.0,
     )
 
 
@@ -299,15 +349,17 @@ _SCORES = T.StructType(
 )
 
 
-def score_texts(docs: DataFrame, held_out_fold: int = 1, folds: int = 5) -> DataFrame:
+def score_texts(docs: DataFrame, held_out_fold: int = 1, folds: int = 5, order: int = 3) -> DataFrame:
     """Train on all folds but one and score every document.
 
+    Each word is predicted from the ``order`` - 1 words before it.
+
     Columns: doc_id, held_out, n_tokens, n_known, train_tokens, base_score,
     score and perplexity.  The fold is the CRC-32 of the id as text (NULL: empty
     text), modulo ``folds``.  A NULL or empty text is one end token.
     """
     fold = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % folds
-    model = train(docs.where(fold != held_out_fold))
+    model = train(docs.where(fold != held_out_fold), order=order)
 
     @F.pandas_udf(_SCORES)
     def scores(texts: pd.Series) -> pd.DataFrame:
