@@ -3,6 +3,10 @@
 Each unit of a text is normalised and hashed.  Digests are grouped over the whole
 corpus, the earliest occurrence stays, and the others are cut out.  The offsets
 of what was cut refer to the original text.
+
+Short units are alike by chance, so they are hashed together with the longer unit
+before them, and with the one after them.  A repeated passage thus goes whole, with
+its short first and last lines, and a short line elsewhere stays.
 """
 
 from __future__ import annotations
@@ -24,20 +28,34 @@ def _halves(digest: bytes) -> tuple[int, int]:
     return int.from_bytes(digest[:8], "big", signed=True), int.from_bytes(digest[8:], "big", signed=True)
 
 
+def _digest(words: bytes) -> bytes:
+    return xxhash.xxh3_128_digest(words)
+
+
 def split_units(text: str | None, unit: str, min_words: int) -> list[tuple[int, int, int, int]]:
-    """start, end and digest of each unit with ``min_words`` words or more.
+    """start, end and digest of each unit with ``min_words`` words or more, and of shorter ones beside them.
 
     ``end`` takes in the separator after the unit.  Units are equal if their
-    lower-cased words are."""
-    found, start = [], 0
+    lower-cased words are.  A shorter unit has up to two digests: of everything
+    from the last longer unit to it, and of everything from it to the next one."""
+    units, start = [], 0
     text = text or ""
     cuts = [m.end() for m in SEPARATORS[unit].finditer(text)] + [len(text)]
     for end in cuts:
         words = text[start:end].lower().split()
-        if len(words) >= max(min_words, 1):
-            digest = xxhash.xxh3_128_digest(" ".join(words).encode("utf-8", "surrogatepass"))
-            found.append((start, end, *_halves(digest)))
+        if words:
+            units.append((start, end, len(words) >= min_words, " ".join(words).encode("utf-8", "surrogatepass")))
         start = end
+    found = [(start, end, *_halves(_digest(words))) for start, end, is_long, words in units if is_long]
+    # The marks hold a line break, so that no digest of a lone unit has the same input.
+    for mark, ordered in ((b"\n>", units), (b"\n<", reversed(units))):
+        so_far = None
+        for start, end, is_long, words in ordered:
+            if is_long:
+                so_far = _digest(words)
+            elif so_far:
+                so_far = _digest(so_far + mark + words)
+                found.append((start, end, *_halves(so_far)))
     return found
 
 
@@ -45,9 +63,9 @@ def drop_repeated_units(docs: DataFrame, unit: str = "line", min_words: int = 5)
     """One row per document: doc_id, text (what is left) and removed (start, end).
 
     The earliest occurrence is the one with the smallest doc_id (NULL last) and
-    then the smallest offset.  Units under ``min_words`` words always stay, since
-    short ones are alike by chance.  Offsets are code points of the original
-    text.  Rows equal in id and text count as one document and get the same
+    then the smallest offset.  A unit under ``min_words`` words goes only if it
+    repeats together with the longer unit before or after it, since short ones
+    are alike by chance.  Offsets are code points of the original text.  Rows equal in id and text count as one document and get the same
     result.  A NULL text gives an empty one.
     """
 

@@ -40,6 +40,13 @@ def test_later_lines_go(spark):
     }
 
 
+def test_short_lines_go_with_their_passage(spark):
+    passage = "Title.\nthis line has more than five words\nLes.\nEnd."
+    texts = [f"one\n{passage}\ntwo", f"three\n{passage}\nfour", "another line with more than five words\nLes.\nEnd.", "Les.\nEnd."]
+    out = unit_dedup.drop_repeated_units(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r["doc_id"]: r["text"] for r in out.collect()} == {0: texts[0], 1: "three\nfour", 2: texts[2], 3: texts[3]}
+
+
 def test_search_finds_all_items_above_the_threshold():
     rng = random.Random(2)
     words = [f"t{int(rng.paretovariate(0.8)) % 300}" for _ in range(9000)]
