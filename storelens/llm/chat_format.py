@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from storelens.llm.texts import read, staged
 
-#: Turns that one task orders and joins at once.
+#: Turns in one row of the result.
 BLOCK = 1024
 
 
@@ -23,41 +23,61 @@ def _turn_hash(seed: int) -> Column:
     return F.xxhash64(F.lit(seed), F.col("place"), F.coalesce("role", F.lit("\0")), F.coalesce("text", F.lit("\0")))
 
 
+def _same_part(left: str, right: str, part: str) -> Column:
+    return F.col(f"{left}.conv_id").eqNullSafe(F.col(f"{right}.conv_id")) & (F.col(f"{left}.{part}") == F.col(f"{right}.{part}"))
+
+
+def turn_ranges(turns: DataFrame) -> DataFrame:
+    """The distinct turns, dealt out by row count in the order of conversations and their turns."""
+    in_order = ("conv_id", "turn", "role", "text")
+    return turns.select(*in_order).distinct().repartitionByRange(*in_order).withColumn("range", F.spark_partition_id())
+
+
 def turn_prefixes(turns: DataFrame) -> DataFrame:
-    """conv_id, block, place, role, text, and h1, h2: a 128-bit hash of all turns up to this one.
+    """conv_id, n_turns, block, place, role, text, and h1, h2: a 128-bit hash of all turns up to this one.
 
     Turns are ordered by number (NULL first), role and text; whole copies of a
-    row count once.  Places and hashes are first summed over blocks of turn
-    numbers, then within each block, so a conversation of any length is spread
-    over many tasks.
+    row count once.  They are first dealt out in ranges of that order, of about
+    the same number of rows.  Places are summed over the ranges and then
+    within each, and hashes over blocks of ``BLOCK`` places.  A conversation of
+    any length is thus spread over many tasks, whatever its turn numbers are.
     """
-    blocked = turns.select("conv_id", "turn", "role", "text").distinct().withColumn(
-        "block", F.coalesce(F.floor(F.col("turn") / BLOCK), F.lit(-(1 << 62)))
+    ranged = staged(turn_ranges(turns), "chat_turns")
+    whole = Window.partitionBy("conv_id")
+    earlier = Window.unboundedPreceding, -1
+    starts = (
+        ranged.groupBy("conv_id", "range")
+        .count()
+        .select(
+            "conv_id",
+            "range",
+            F.coalesce(F.sum("count").over(whole.orderBy("range").rowsBetween(*earlier)), F.lit(0)).alias("start"),
+            F.sum("count").over(whole).alias("n_turns"),
+        )
     )
-    blocked = staged(blocked, "chat_turns")
-    earlier = Window.partitionBy("conv_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = blocked.groupBy("conv_id", "block").count()
-    starts = sizes.select("conv_id", "block", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("start"))
-    inside = Window.partitionBy("conv_id", "block").orderBy("turn", "role", "text")
+    inside = Window.partitionBy("t.conv_id", "t.range").orderBy("turn", "role", "text")
     placed = (
-        blocked.alias("t")
-        .join(starts.alias("s"), F.col("t.conv_id").eqNullSafe(F.col("s.conv_id")) & (F.col("t.block") == F.col("s.block")))
-        .select("t.*", "s.start")
-        .withColumn("place", F.col("start") + F.row_number().over(inside))
+        ranged.alias("t")
+        .join(starts.alias("s"), _same_part("t", "s", "range"))
+        .select("t.conv_id", "s.n_turns", "t.role", "t.text", (F.col("s.start") + F.row_number().over(inside)).alias("place"))
+        .withColumn("block", F.floor((F.col("place") - 1) / BLOCK))
         .withColumn("t1", _turn_hash(1))
         .withColumn("t2", _turn_hash(2))
     )
-    placed = staged(placed.drop("start", "turn"), "chat_places")
+    placed = staged(placed, "chat_places")
     sums = placed.groupBy("conv_id", "block").agg(F.bit_xor("t1").alias("b1"), F.bit_xor("t2").alias("b2"))
     before = sums.select(
-        "conv_id", "block", *(F.coalesce(F.bit_xor(f"b{i}").over(earlier), F.lit(0)).alias(f"p{i}") for i in (1, 2))
+        "conv_id",
+        "block",
+        *(F.coalesce(F.bit_xor(f"b{i}").over(whole.orderBy("block").rowsBetween(*earlier)), F.lit(0)).alias(f"p{i}") for i in (1, 2)),
     )
     so_far = Window.partitionBy("t.conv_id", "t.block").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
     return (
         placed.alias("t")
-        .join(before.alias("s"), F.col("t.conv_id").eqNullSafe(F.col("s.conv_id")) & (F.col("t.block") == F.col("s.block")))
+        .join(before.alias("s"), _same_part("t", "s", "block"))
         .select(
             "t.conv_id",
+            "t.n_turns",
             "t.block",
             "t.place",
             "t.role",
@@ -71,13 +91,7 @@ def maximal_conversations(prefixes: DataFrame) -> DataFrame:
     """conv_id, n_turns and n_copies of the conversations that no longer one starts with.
 
     Of equal conversations the smallest conv_id stays (NULL last)."""
-    lengths = prefixes.groupBy("conv_id").agg(F.max("place").alias("n_turns"))
-    marked = (
-        prefixes.select("conv_id", "place", "h1", "h2")
-        .alias("p")
-        .join(lengths.alias("n"), F.col("p.conv_id").eqNullSafe(F.col("n.conv_id")))
-        .select("p.*", (F.col("place") == F.col("n_turns")).alias("is_last"))
-    )
+    marked = prefixes.select("conv_id", "place", "h1", "h2", (F.col("place") == F.col("n_turns")).alias("is_last"))
     # One row per hash: whether it ends a conversation, and whether it lies inside one.
     states = marked.groupBy("place", "h1", "h2").agg(
         F.min(F.when(F.col("is_last"), F.col("conv_id"))).alias("conv_id"),
@@ -101,26 +115,29 @@ def render_turn(role: Column, text: Column) -> Column:
 def format_conversations(turns: DataFrame) -> DataFrame:
     """Render each maximal conversation: conv_id, part, n_parts, n_turns, n_copies, text.
 
-    A conversation of up to ``BLOCK`` turn numbers is one row with part 0.  A
-    longer one gives a row for each block, in order, so that no row and no task
+    A conversation of up to ``BLOCK`` turns is one row with part 0.  A longer one
+    gives a row for each ``BLOCK`` turns, in order, so that no row and no task
     has to hold a conversation of any length.  A NULL role is rendered as
     ``unknown``, a NULL text as an empty one.  Rows without conv_id form one
     conversation.  No turns give no rows.
     """
     prefixes = staged(turn_prefixes(turns), "chat_prefixes")
     kept = staged(maximal_conversations(prefixes), "chat_kept")
-    pieces = (
+    # One row per part, so that the turns of a long conversation do not meet in the join.
+    parts = kept.withColumn("n_parts", F.ceil(F.col("n_turns") / BLOCK)).withColumn(
+        "block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_parts") - 1))
+    )
+    lines = (
         prefixes.alias("p")
-        .join(kept.alias("k"), F.col("p.conv_id").eqNullSafe(F.col("k.conv_id")))
-        .select("k.*", "p.block", F.struct("p.place", render_turn(F.col("p.role"), F.col("p.text")).alias("line")).alias("x"))
-        .groupBy("conv_id", "n_turns", "n_copies", "block")
+        .join(parts.alias("k"), _same_part("p", "k", "block"))
+        .select("k.*", F.struct("p.place", render_turn(F.col("p.role"), F.col("p.text")).alias("line")).alias("x"))
+        .groupBy("conv_id", "block", "n_parts", "n_turns", "n_copies")
         .agg(F.array_sort(F.collect_list("x")).alias("lines"))
     )
-    by_conversation = Window.partitionBy("conv_id")
-    return pieces.select(
+    return lines.select(
         "conv_id",
-        (F.row_number().over(by_conversation.orderBy("block")) - 1).alias("part"),
-        F.count("*").over(by_conversation).alias("n_parts"),
+        F.col("block").cast("int").alias("part"),
+        "n_parts",
         "n_turns",
         "n_copies",
         F.array_join("lines.line", "").alias("text"),

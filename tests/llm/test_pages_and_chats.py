@@ -2,7 +2,7 @@
 
 import pytest
 
-from storelens.llm.chat_format import format_conversations
+from storelens.llm.chat_format import format_conversations, turn_ranges
 from storelens.llm.html_extraction import extract_articles, extract_text
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><script>var t="</p>";</script></head><body><header>Site</header>
@@ -59,3 +59,27 @@ def test_snapshots_of_longer_conversations_go(spark):
     text = "".join(r["text"] for r in out if r["conv_id"] == 2)
     assert text == "".join(f"<|{r}|>\n{t or ''}<|end|>\n" for r, t in long)
     assert format_conversations(table.limit(0)).count() == 0
+
+
+def test_many_rows_without_conversation_and_with_few_turn_numbers(spark):
+    # These chat turns are made up for the test.
+    rows = [(None, (None, 0, 1)[i % 3], "user", f"{i:05}") for i in range(3000)] + [(1, 0, "user", "hi")]
+    table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    out = format_conversations(table).where("conv_id IS NULL").orderBy("part").collect()
+    assert [(r["part"], r["n_parts"], r["n_turns"], r["text"].count("<|end|>")) for r in out] == [
+        (0, 3, 3000, 1024),
+        (1, 3, 3000, 1024),
+        (2, 3, 3000, 952),
+    ]
+    in_order = sorted(rows[:3000], key=lambda r: (-1 if r[1] is None else r[1], r[3]))
+    assert "".join(r["text"] for r in out) == "".join(f"<|user|>\n{r[3]}<|end|>\n" for r in in_order)
+
+
+def test_long_conversation_is_dealt_out_by_rows(spark):
+    rows = spark.range(40000).selectExpr("CAST(NULL AS long) conv_id", "0L turn", "'user' role", "CAST(id AS string) text")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        ranges = turn_ranges(rows).groupBy("range").count().collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(ranges) > 4 and max(r["count"] for r in ranges) < 20000
