@@ -127,8 +127,8 @@ def _midpoint_links(prints: DataFrame, radius: int) -> DataFrame:
 
     Two values within ``radius`` bits have a value between them that is within
     half the radius (rounded up) of the one and within the rest of the other.
-    All values near such a point link to the smallest one.  With an even radius
-    those are all within the radius of each other; an odd one is checked.
+    All values near such a point link to the smallest one within half the radius
+    (rounded down) of it, so that no link is longer than the radius.
     """
     flips = [0]
     for _ in range((radius + 1) // 2):
@@ -137,7 +137,12 @@ def _midpoint_links(prints: DataFrame, radius: int) -> DataFrame:
     around = prints.join(F.broadcast(flips_table)).select(
         "print", F.explode(F.transform("flips", lambda f: f.bitwiseXOR(F.col("print")))).alias("point")
     )
-    least = around.groupBy("point").agg(F.min("print").alias("b"), F.count("*").alias("n")).where("n > 1")
+    is_close = F.bit_count(F.col("print").bitwiseXOR(F.col("point"))) <= radius // 2
+    least = (
+        around.groupBy("point")
+        .agg(F.min(F.when(is_close, F.col("print"))).alias("b"), F.count("*").alias("n"))
+        .where("n > 1 and b is not null")
+    )
     return (
         around.join(least, "point").where("print <> b").select(F.col("print").alias("a"), "b").distinct()
     )

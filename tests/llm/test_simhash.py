@@ -30,23 +30,30 @@ def sample_texts():
     return texts + ["", None, " \t", "One", "one", "a b c"]
 
 
+@pytest.mark.parametrize("radius", [3, 4])
 @pytest.mark.parametrize("limit", [4096, 2])
-def test_groups_match_all_pairs(spark, monkeypatch, limit):
+def test_groups_match_all_pairs(spark, monkeypatch, limit, radius):
     monkeypatch.setattr(simhash, "BUCKET_LIMIT", limit)
     texts = sample_texts()
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    rows = {r["doc_id"]: r for r in simhash.group_near_duplicates(docs).collect()}
+    rows = {r["doc_id"]: r for r in simhash.group_near_duplicates(docs, radius=radius).collect()}
     prints = [plain_fingerprint(t) for t in texts]
     assert [rows[i]["print"] % 2**64 for i in range(len(texts))] == prints
     group = list(range(len(texts)))
     for _ in texts:
         for i, a in enumerate(prints):
-            group[i] = min(group[j] for j, b in enumerate(prints) if (a ^ b).bit_count() <= 4)
+            group[i] = min(group[j] for j, b in enumerate(prints) if (a ^ b).bit_count() <= radius)
     assert [rows[i]["component_id"] for i in range(len(texts))] == group
-    kept = simhash.drop_near_duplicates(docs).collect()
+    kept = simhash.drop_near_duplicates(docs, radius=radius).collect()
     assert sorted(r["doc_id"] for r in kept) == sorted(set(group))
 
 
+def test_crowded_buckets_keep_to_an_odd_radius(spark):
+    prints = spark.createDataFrame([(0,), (0b1111,), (0b111 << 40,)], "print long")
+    links = {frozenset(r) for r in simhash._midpoint_links(prints, 3).collect()}
+    assert links == {frozenset((0, 0b111 << 40))}
+
+
 @pytest.mark.parametrize("radius", [1, 2, 3, 4])
 def test_masks_cover_the_radius(radius):
     rng, masks = random.Random(radius), simhash.covering_masks(radius)
