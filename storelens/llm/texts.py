@@ -6,6 +6,8 @@ A word is a run of bytes other than the six ASCII white-space characters, so
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,3 +50,8 @@ def row_key(doc_id: str = "doc_id", text: str = "text") -> Column:
 def words_in(text: Column) -> Column:
     """Number of words in ``text`` (NULL: 0)."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
+
+
+def lower_ascii(text: Column) -> Column:
+    """``text`` with A-Z in lower case and all other letters as they are."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
