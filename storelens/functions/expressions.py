@@ -79,3 +79,11 @@ def canonical_path(col: str | Column) -> Column:
     no_slash = F.regexp_replace(trimmed, "/+$", "")
     path = F.when((no_slash == "") & trimmed.startswith("/"), F.lit("/")).otherwise(no_slash)
     return F.lower(path)
+
+
+def hour_start(col: str | Column) -> Column:
+    """The full hour a zone-less timestamp lies in, whatever the session's time zone.
+
+    ``date_trunc`` would go through that zone and move hours its clocks skip."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.day(c), F.hour(c), F.lit(0), F.lit(0))

@@ -14,9 +14,13 @@ from storelens.operators import approx as AP
 from storelens.operators import experiments as X
 from storelens.operators import funnels as FN
 from storelens.operators import launches as LA
+from storelens.operators import loyalty as LO
 from storelens.operators import modeling as MD
 from storelens.operators import pages as PG
 from storelens.operators import products as PR
+from storelens.operators import sales as SA
+from storelens.operators import shifts as SH
+from storelens.operators import timelines as TL
 from storelens.operators import traffic as TR
 from storelens.operators import users as US
 from storelens.sources.tables import read_table
@@ -252,6 +256,43 @@ def first_touch_channel_revenue(spark: SparkSession, data_dir: str) -> DataFrame
     return US.first_touch_channel_revenue(*_visits(spark, data_dir))
 
 
+def time_to_second_visit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return LO.time_to_second_visit(read_table(spark, data_dir, "session_users"), _sessions(spark, data_dir))
+
+
+def channel_credit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return LO.channel_credit(*_visits(spark, data_dir))
+
+
+# Views and orders in time order.
+
+def order_last_page(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TL.order_last_page(_pageviews(spark, data_dir), _orders(spark, data_dir))
+
+
+def split_idle_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TL.split_idle_sessions(_pageviews(spark, data_dir))
+
+
+def open_sessions_peak(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TL.open_sessions_peak(_pageviews(spark, data_dir))
+
+
+def traffic_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SH.traffic_change_points(_sessions(spark, data_dir))
+
+
+# Sales by where buyers came from.
+
+def sales_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SA.sales_subtotals(_sessions(spark, data_dir), _orders(spark, data_dir), _items(spark, data_dir))
+
+
+def channel_session_profit(spark: SparkSession, data_dir: str) -> DataFrame:
+    refunds = read_table(spark, data_dir, "order_item_refunds")
+    return SA.channel_session_profit(_sessions(spark, data_dir), _orders(spark, data_dir), _items(spark, data_dir), refunds)
+
+
 # Launches and refunds.
 
 def product_launch_sales(spark: SparkSession, data_dir: str) -> DataFrame:

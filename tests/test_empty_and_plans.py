@@ -53,6 +53,9 @@ SORT_AGGREGATE_ALLOWED = {
     "first_touch_channel_revenue",
 }
 
+# The search for shifts goes through one value per day and channel in Python.
+PYTHON_ALLOWED = {"traffic_change_points"}
+
 FORBIDDEN_NODES = (
     "BatchEvalPython",
     "ArrowEvalPython",
@@ -85,7 +88,7 @@ def _plan_text(df) -> str:
 def test_report_plan_stays_in_the_jvm_and_hashes(spark, name):
     df = getattr(reports, name)(spark, os.path.join(data_root(), "sf0.001"))
     plan = _plan_text(df)
-    for node in FORBIDDEN_NODES:
+    for node in FORBIDDEN_NODES if name not in PYTHON_ALLOWED else ():
         assert node not in plan, f"{name} plans {node}"
     if name not in SORT_AGGREGATE_ALLOWED:
         assert "SortAggregate" not in plan, f"{name} plans a sort-based aggregate"
