@@ -4,8 +4,8 @@ The full build publishes the facts as a new version of the table, partitioned
 by year and month of the session start, so a rerun replaces all of them at once.
 
 The incremental refresh keeps the inputs seen so far as appended tables and,
-for each arrival, recomputes the facts of the sessions it touches from all
-rows seen so far, then replaces those sessions in the fact table.  Because a
+for each arrival, recomputes the facts of the sessions it touches from all of
+their rows, then replaces those sessions in the fact table.  Because a
 session's facts are always recomputed from its full history, repeated rows
 count once, a view or order that arrives before its session is applied when
 the session arrives, and re-applying an arrival changes nothing.
@@ -13,13 +13,16 @@ the session arrives, and re-applying an arrival changes nothing.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from storelens.operators.sessions import FACT_COLUMNS, session_facts
+from storelens.sources.ranges import RangedTable, id_range, replacing
 from storelens.sources.schemas import SCHEMAS
-from storelens.sources.sinks import latest_commit, output_root, publish, read_published
+from storelens.sources.sinks import output_root, publish, read_published
 from storelens.sources.tables import ShopTables
 
 
@@ -33,6 +36,8 @@ def build_session_facts(spark: SparkSession, data_dir: str, root: str | None = N
     return read_published(spark, root, "session_facts").select(*FACT_COLUMNS)
 
 
+# Folders of the tables seen so far: number of the arrival and range of session ids.
+_SLOT = (T.StructField("arrival", T.IntegerType()), T.StructField("ids", T.LongType()))
 _SEEN_TABLES = {"sessions": "website_sessions", "pageviews": "website_pageviews", "orders": "shop_orders"}
 
 
@@ -40,53 +45,44 @@ class SessionFactsRefresher:
     """Keeps a session fact table current as batches of new rows arrive.
 
     State lives under ``root``: the rows seen so far (``seen_sessions``,
-    ``seen_pageviews``, ``seen_orders``, appended per arrival) and the fact
-    table ``session_facts``, published as a new version per arrival.  The
-    commit note of the fact table names the last applied arrival, so a
-    restart skips arrivals already applied.
+    ``seen_pageviews``, ``seen_orders``, appended per arrival) and the ranged table
+    ``session_facts``.  All of them are cut by ranges of session ids, so an arrival costs
+    what the ranges it touches hold, however long the history is.  The note of the last
+    merge names the last applied arrival, so a restart skips arrivals already applied.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self.facts = RangedTable(spark, root, "session_facts", id_range("website_session_id"))
 
     def last_applied(self) -> int:
-        commit = latest_commit(self.spark, self.root, "session_facts")
-        return int(commit["note"]) if commit and commit["note"] is not None else -1
+        return int(self.facts.note() or -1)
 
-    def _seen(self, name: str) -> DataFrame:
-        schema = T.StructType(SCHEMAS[_SEEN_TABLES[name]].fields + [T.StructField("arrival", T.IntegerType())])
-        return self.spark.read.schema(schema).parquet(f"{self.root}/seen_{name}").drop("arrival")
+    def _seen(self, name: str, touched: DataFrame, ranges: list[int]) -> DataFrame:
+        """The rows of the ``touched`` sessions in all arrivals so far."""
+        schema = T.StructType([*SCHEMAS[_SEEN_TABLES[name]], *_SLOT])
+        seen = self.spark.read.schema(schema).parquet(f"{self.root}/seen_{name}").where(F.col("ids").isin(ranges))
+        return seen.drop("arrival", "ids").join(touched, "website_session_id", "left_semi")
 
     def refresh(self, arrival: int, sessions: DataFrame, pageviews: DataFrame, orders: DataFrame) -> DataFrame:
         """Apply arrival number ``arrival`` (numbers rise) and return the fact table."""
-        if arrival <= self.last_applied():
-            return read_published(self.spark, self.root, "session_facts")
-        # Record the arrival's rows; an arrival replayed after a stop overwrites its own slot.
-        for name, df in (("sessions", sessions), ("pageviews", pageviews), ("orders", orders)):
-            (
-                df.withColumn("arrival", F.lit(arrival))
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("arrival")
-                .parquet(f"{self.root}/seen_{name}")
-            )
-        touched = (
-            sessions.select("website_session_id")
-            .unionByName(pageviews.select("website_session_id"))
-            .unionByName(orders.select("website_session_id"))
-            .distinct()
-        )
-        seen_s, seen_v, seen_o = self._seen("sessions"), self._seen("pageviews"), self._seen("orders")
-        changed = session_facts(
-            seen_s.join(touched, "website_session_id", "left_semi"),
-            seen_v.join(touched, "website_session_id", "left_semi"),
-            seen_o.join(touched, "website_session_id", "left_semi"),
-        )
-        if latest_commit(self.spark, self.root, "session_facts") is not None:
-            current = read_published(self.spark, self.root, "session_facts")
-            facts = current.join(touched, "website_session_id", "left_anti").unionByName(changed)
-        else:
-            facts = changed
-        publish(facts, self.root, "session_facts", note=str(arrival))
-        return read_published(self.spark, self.root, "session_facts")
+        ids = id_range("website_session_id")
+        if arrival > self.last_applied():
+            # Record the arrival's rows; an arrival replayed after a stop overwrites its own slot.
+            arrived = {"sessions": sessions, "pageviews": pageviews, "orders": orders}
+            for name, df in arrived.items():
+                (
+                    df.withColumn("arrival", F.lit(arrival))
+                    .withColumn("ids", ids)
+                    .write.mode("overwrite")
+                    .option("partitionOverwriteMode", "dynamic")
+                    .partitionBy("arrival", "ids")
+                    .parquet(f"{self.root}/seen_{name}")
+                )
+            touched = reduce(DataFrame.union, (df.select("website_session_id") for df in arrived.values())).distinct()
+            ranges = [r[0] for r in touched.select(ids).distinct().collect()]
+            changed = session_facts(*(self._seen(name, touched, ranges) for name in arrived))
+            self.facts.merge(changed, replacing(["website_session_id"]), note=str(arrival))
+        facts = self.facts.read()
+        return session_facts(sessions, pageviews, orders).limit(0) if facts is None else facts

@@ -10,7 +10,8 @@ therefore gives the same table as applying them one by one, and applying a
 batch twice changes nothing.
 
 The winner per order id is a ``max_by`` aggregate (partial aggregation, no
-window), so the merge is one shuffle of the current table plus the batch.
+window).  The table is cut by ranges of order ids; a commit reads and rewrites
+only the ranges that its days touch.
 Each commit records a digest of every applied day's rows.  A restart applies the
 days that are new or whose rows have changed, so late deliveries are never lost.
 The winner rule does not depend on order, so applying a day again is safe.
@@ -24,7 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.operators.orders import ORDER_COLUMNS, latest_order_row
-from storelens.sources.sinks import latest_commit, output_root, publish, read_published
+from storelens.sources.ranges import RangedTable, id_range
+from storelens.sources.sinks import output_root
 from storelens.sources.tables import read_table
 
 
@@ -43,22 +45,21 @@ def merge_order_batches(spark: SparkSession, orders: DataFrame, root: str, days_
 
     ``days_per_commit`` days are applied per commit (1 = one commit per daily
     batch).  Without any order the table is empty."""
-    commit = latest_commit(spark, root, name)
-    applied = json.loads(commit["note"]) if commit and commit["note"] else {}
+    table = RangedTable(spark, root, name, id_range("order_id"))
+    applied = json.loads(table.note() or "{}")
     delivered = day_digests(orders)
     days = [day for day, digest in delivered.items() if applied.get(day) != digest]
-    has_table = commit is not None
-    if not has_table and not days:
-        publish(latest_order_row(orders.limit(0)), root, name, note="{}")
     for start in range(0, len(days), days_per_commit):
         chunk = days[start:start + days_per_commit]
         batch = orders.where(F.to_date("created_at").cast("string").isin(chunk)).select(*ORDER_COLUMNS)
-        if has_table:
-            batch = read_published(spark, root, name).select(*ORDER_COLUMNS).unionByName(batch)
         applied |= {day: delivered[day] for day in chunk}
-        publish(latest_order_row(batch), root, name, note=json.dumps(applied))
-        has_table = True
-    return read_published(spark, root, name)
+        table.merge(latest_order_row(batch), _newest, note=json.dumps(applied))
+    merged = table.read()
+    return latest_order_row(orders.limit(0)) if merged is None else merged.select(*ORDER_COLUMNS)
+
+
+def _newest(rows: DataFrame, batch: DataFrame) -> DataFrame:
+    return latest_order_row(rows.unionByName(batch))
 
 
 def merge_delivered_orders(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

@@ -32,16 +32,16 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from storelens import params as P
 from storelens.functions.channels import FIRST_REVIEW_CHANNELS
-from storelens.functions.expressions import count_if, sum_if
+from storelens.functions.expressions import count_if, hour_start, sum_if
 from storelens.operators.orders import latest_order_row
+from storelens.sources.ranges import RangedTable, id_range
 from storelens.sources.schemas import SCHEMAS
-from storelens.sources.sinks import latest_commit, read_published
 from storelens.streaming.sinks import accumulate, upsert
 
 
@@ -76,10 +76,12 @@ class StreamJob:
         writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
         return writer.start()
 
+    def ranged(self, name: str, range_of: Column | None = None) -> RangedTable:
+        """Result table ``name``; a small one needs no ranges."""
+        return RangedTable(self.spark, self.root, name, F.lit(0) if range_of is None else range_of)
+
     def table(self, name: str) -> DataFrame | None:
-        if latest_commit(self.spark, self.root, name) is None:
-            return None
-        return read_published(self.spark, self.root, name)
+        return self.ranged(name).read()
 
 
 def run(queries: list[StreamingQuery]) -> None:
@@ -90,7 +92,7 @@ def run(queries: list[StreamingQuery]) -> None:
             raise RuntimeError(f"streaming query {q.name} failed: {q.exception()}")
 
 
-def _counts_by(job: StreamJob, name: str, views: DataFrame, keys: list[str]) -> list[StreamingQuery]:
+def _counts_by(job: StreamJob, name: str, views: DataFrame, keys: list[str], range_of: Column) -> list[StreamingQuery]:
     """Two queries: distinct views per group, and distinct sessions per group."""
     by_view = views.dropDuplicates(["website_pageview_id"]).groupBy(*keys).agg(F.count(F.lit(1)).alias("views"))
     by_session = (
@@ -100,11 +102,15 @@ def _counts_by(job: StreamJob, name: str, views: DataFrame, keys: list[str]) ->
         .agg(F.count(F.lit(1)).alias("sessions"))
     )
     return [
-        job.start(f"{name}_views", by_view, "update", upsert(job.root, f"{name}_views", keys)),
-        job.start(f"{name}_sessions", by_session, "update", upsert(job.root, f"{name}_sessions", keys)),
+        job.start(f"{name}_views", by_view, "update", upsert(job.ranged(f"{name}_views", range_of), keys)),
+        job.start(f"{name}_sessions", by_session, "update", upsert(job.ranged(f"{name}_sessions", range_of), keys)),
     ]
 
 
+def _month(day: str) -> Column:
+    return F.year(day) * 12 + F.month(day)
+
+
 def _join_counts(job: StreamJob, name: str, keys: list[str]) -> DataFrame:
     views = job.table(f"{name}_views")
     sessions = job.table(f"{name}_sessions")
@@ -121,7 +127,7 @@ def start_daily_billing_views(job: StreamJob, landing_dir: str, variants=P.BILLI
         F.to_date("created_at").alias("day"),
         F.col("pageview_url").alias("billing_page"),
     )
-    return _counts_by(job, "daily_billing_views", views, ["day", "billing_page"])
+    return _counts_by(job, "daily_billing_views", views, ["day", "billing_page"], _month("day"))
 
 
 def daily_billing_views(job: StreamJob) -> DataFrame:
@@ -134,10 +140,10 @@ def start_hourly_url_views(job: StreamJob, landing_dir: str) -> list[StreamingQu
     views = job.read("website_pageviews", landing_dir).select(
         "website_pageview_id",
         "website_session_id",
-        F.date_trunc("hour", "created_at").cast("timestamp_ntz").alias("hour"),
+        hour_start("created_at").alias("hour"),
         "pageview_url",
     )
-    return _counts_by(job, "hourly_url_views", views, ["hour", "pageview_url"])
+    return _counts_by(job, "hourly_url_views", views, ["hour", "pageview_url"], _month("hour"))
 
 
 def hourly_url_views(job: StreamJob) -> DataFrame:
@@ -151,7 +157,7 @@ def start_monthly_channel_sessions(job: StreamJob, landing_dir: str, channels=FI
     counts = sessions.groupBy(F.year("created_at").alias("yr"), F.month("created_at").alias("mo")).agg(
         *[count_if(pred()).alias(f"{name}_sessions") for name, pred in channels]
     )
-    return [job.start("monthly_channel_sessions", counts, "update", upsert(job.root, "monthly_channel_sessions", ["yr", "mo"]))]
+    return [job.start("monthly_channel_sessions", counts, "update", upsert(job.ranged("monthly_channel_sessions"), ["yr", "mo"]))]
 
 
 def monthly_channel_sessions(job: StreamJob) -> DataFrame:
@@ -170,7 +176,7 @@ def start_monthly_product_revenue_margin(job: StreamJob, landing_dir: str, produ
     aggs += [F.sum("price_usd").alias("total_revenue"), F.sum(margin).alias("total_margin")]
     counts = items.groupBy(F.year("created_at").alias("yr"), F.month("created_at").alias("mo")).agg(*aggs)
     name = "monthly_product_revenue_margin"
-    return [job.start(name, counts, "update", upsert(job.root, name, ["yr", "mo"]))]
+    return [job.start(name, counts, "update", upsert(job.ranged(name), ["yr", "mo"]))]
 
 
 def monthly_product_revenue_margin(job: StreamJob) -> DataFrame:
@@ -182,7 +188,7 @@ def monthly_product_revenue_margin(job: StreamJob) -> DataFrame:
 def start_order_upsert(job: StreamJob, landing_dir: str) -> list[StreamingQuery]:
     orders = job.read("shop_orders", landing_dir)
     latest = latest_order_row(orders)
-    return [job.start("orders", latest, "update", upsert(job.root, "orders", ["order_id"]))]
+    return [job.start("orders", latest, "update", upsert(job.ranged("orders", id_range("order_id")), ["order_id"]))]
 
 
 def order_table(job: StreamJob) -> DataFrame:
@@ -204,8 +210,8 @@ def start_session_conversion(job: StreamJob, sessions_dir: str, orders_dir: str)
         "yr", "mo", F.lit(1).cast("bigint").alias("orders")
     )
     return [
-        job.start("sessions_by_month", per_month, "update", upsert(job.root, "sessions_by_month", ["yr", "mo"])),
-        job.start("orders_by_month", pairs, "append", accumulate(job.root, "orders_by_month", ["yr", "mo"], ["orders"])),
+        job.start("sessions_by_month", per_month, "update", upsert(job.ranged("sessions_by_month"), ["yr", "mo"])),
+        job.start("orders_by_month", pairs, "append", accumulate(job.ranged("orders_by_month"), ["yr", "mo"], ["orders"])),
     ]
 
 

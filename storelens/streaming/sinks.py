@@ -1,68 +1,51 @@
 """Exactly-once result tables for streaming queries.
 
-A streaming query hands each micro-batch to ``foreachBatch``.  The sinks here
-merge the batch into a published table (see ``storelens.sources.sinks``) and
-record the batch's epoch in the commit, so a batch that Spark replays after
-a restart is recognised and skipped: nothing is lost (the checkpoint replays
-uncommitted input) and nothing is counted twice.
-
-``upsert`` replaces rows by key (for aggregates in update mode, whose batch
-rows carry the new totals); ``accumulate`` adds batch values to the stored
-ones (for append-mode streams whose rows each count once).  Keys compare
-NULL-safely, so a NULL page path is a key of its own.
+A streaming query hands each micro-batch to ``foreachBatch``.  The sinks here merge the
+batch into a ranged table (see ``storelens.sources.ranges``), so a batch costs what its
+own ranges hold, not the whole result.  The commit records the batch's epoch.  A batch that Spark
+replays after a restart is recognised and skipped: nothing is lost (the checkpoint
+replays uncommitted input) and nothing is counted twice.
+
+``upsert`` replaces rows by key (for aggregates in update mode, whose batch rows carry the
+new totals); ``accumulate`` adds batch values to the stored ones (for append-mode streams
+whose rows each count once).  Keys compare NULL-safely, so a NULL page path is a key of
+its own.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storelens.sources.sinks import latest_commit, publish, read_published
+from storelens.sources.ranges import RangedTable, replacing
 
 BatchFn = Callable[[DataFrame, int], None]
 
 
-def _applied(df: DataFrame, root: str, name: str, epoch: int) -> bool:
-    commit = latest_commit(df.sparkSession, root, name)
-    return commit is not None and commit["note"] is not None and int(commit["note"]) >= epoch
-
-
-def _null_safe_keys(left: DataFrame, right: DataFrame, keys: list[str]):
-    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
-
-
-def upsert(root: str, name: str, keys: list[str]) -> BatchFn:
-    """foreachBatch function replacing the stored rows of the batch's keys."""
-
+def _merging(table: RangedTable, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> BatchFn:
     def apply(batch: DataFrame, epoch: int) -> None:
-        if _applied(batch, root, name, epoch):
+        done = table.note()
+        if done is not None and int(done) >= epoch:
             return
-        spark = batch.sparkSession
-        if latest_commit(spark, root, name) is None:
-            merged = batch
-        else:
-            current = read_published(spark, root, name)
-            batch_keys = batch.select(*keys)
-            merged = current.join(batch_keys, _null_safe_keys(current, batch_keys, keys), "left_anti").unionByName(batch)
-        publish(merged, root, name, note=str(epoch))
+        table.merge(batch, combine, note=str(epoch))
 
     return apply
 
 
-def accumulate(root: str, name: str, keys: list[str], values: list[str]) -> BatchFn:
+def upsert(table: RangedTable, keys: list[str]) -> BatchFn:
+    """foreachBatch function replacing the stored rows of the batch's keys."""
+    return _merging(table, replacing(keys))
+
+
+def accumulate(table: RangedTable, keys: list[str], values: list[str]) -> BatchFn:
     """foreachBatch function adding the batch's ``values`` per key to the stored ones."""
 
+    def summed(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys).agg(*[F.sum(v).cast("bigint").alias(v) for v in values])
+
     def apply(batch: DataFrame, epoch: int) -> None:
-        if _applied(batch, root, name, epoch):
-            return
-        spark = batch.sparkSession
-        rows = batch.select(*keys, *values)
-        if latest_commit(spark, root, name) is not None:
-            rows = read_published(spark, root, name).select(*keys, *values).unionByName(rows)
-        merged = rows.groupBy(*keys).agg(*[F.sum(v).cast("bigint").alias(v) for v in values])
-        publish(merged, root, name, note=str(epoch))
+        _merging(table, lambda rows, new: summed(rows.unionByName(new)))(summed(batch), epoch)
 
     return apply
