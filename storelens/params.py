@@ -79,3 +79,6 @@ CROSS_SELL_SINCE = "2014-12-05 00:00:00"
 
 # Page that confirms an order.
 THANK_YOU_PAGE = "/thank-you-for-your-order"
+
+# Page that shows what a visitor is about to buy.
+CART_PAGE = "/cart"

@@ -228,3 +228,37 @@ def session_conversion(job: StreamJob) -> DataFrame:
         "yr", "mo", "sessions", "orders",
         F.try_divide(F.col("orders").cast("double"), F.col("sessions").cast("double")).alias("conv_rate"),
     )
+
+
+# Carts that led to no order within a day.
+
+def start_abandoned_carts(job: StreamJob, views_dir: str, orders_dir: str, url: str = P.CART_PAGE) -> list[StreamingQuery]:
+    """Keep each session's latest cart view and the times of its orders, and how far the views have come.
+
+    Both streams feed one state per session, so an order counts whether it arrives before
+    its cart or days after it, and a row delivered twice changes nothing."""
+    at = F.col("created_at")
+    views = job.read("website_pageviews", views_dir)
+    carts = views.where(F.col("pageview_url") == url).select("website_session_id", at.alias("cart_at"))
+    bought = job.read("shop_orders", orders_dir).select("website_session_id", at.alias("ordered_at"))
+    sessions = carts.unionByName(bought, allowMissingColumns=True).groupBy("website_session_id").agg(
+        F.max("cart_at").alias("cart_at"), F.collect_set("ordered_at").alias("ordered_at")
+    )
+    progress = views.groupBy(F.lit(0).alias("feed")).agg(F.max(at).alias("latest_at"))
+    table = job.ranged("carts", id_range("website_session_id"))
+    return [
+        job.start("carts", sessions, "update", upsert(table, ["website_session_id"])),
+        job.start("cart_progress", progress, "update", upsert(job.ranged("cart_progress"), ["feed"])),
+    ]
+
+
+def abandoned_carts(job: StreamJob, hours: int = 24) -> DataFrame | None:
+    """Sessions whose latest cart is over ``hours`` old, by the newest view, without an order in that time.
+
+    None before the first view.  A late order, or a newer cart, takes a session off the list."""
+    carts, progress = job.table("carts"), job.table("cart_progress")
+    if carts is None or progress is None:
+        return None
+    due = F.col("cart_at") + F.make_dt_interval(hours=F.lit(hours))
+    in_time = F.exists("ordered_at", lambda at: at.between(F.col("cart_at"), due))
+    return carts.where((due < progress.select("latest_at").scalar()) & ~in_time).select("website_session_id", "cart_at")
