@@ -2,10 +2,10 @@
 
 Landing test.  The cohort is every pageview from the launch of the treatment
 page on (``website_pageview_id >= first_pageview_id``) whose session has the
-tested source and campaign and began before the test ended.  The launch id is
-computed in the same plan (``page_first_seen``) and enters the filter as a
-scalar subquery: Spark runs the one-row aggregate first and pushes its value
-into the Parquet scan of pageviews, with no ``collect`` on the driver.
+tested source and campaign and began before the test ended.  The launch id and
+the cohort's range of session ids are looked up first (two small jobs, one row
+each).  As plain numbers in the filter they reach the Parquet scan of pageviews,
+which then skips every row group outside them; subqueries would not.
 
 Pageviews are reduced per session *before* meeting the session table (the
 first cohort view and its tested page via ``min_by``), so the join sees one row per
@@ -35,10 +35,10 @@ def page_first_seen(pageviews: DataFrame, url: str = P.LANDING_TREATMENT) -> Dat
     )
 
 
-def _launch_id(first_seen: DataFrame | int) -> Column:
-    if isinstance(first_seen, DataFrame):
-        return first_seen.select("first_pageview_id").scalar()
-    return F.lit(first_seen).cast("bigint")
+def _since_launch(first_seen: DataFrame | int) -> Column:
+    """Whether a view came at or after the launch; never, if there was none."""
+    launch = first_seen.select("first_pageview_id").first()[0] if isinstance(first_seen, DataFrame) else first_seen
+    return F.lit(False) if launch is None else F.col("website_pageview_id") >= launch
 
 
 def cohort_sessions(sessions: DataFrame, source: str = P.SOURCE, campaign: str = P.CAMPAIGN,
@@ -58,13 +58,13 @@ def launched_views(sessions: DataFrame, pageviews: DataFrame, first_seen: DataFr
 
     The range only prunes the scan; the join with the cohort decides."""
     cohort = cohort_sessions(sessions, source, campaign, test_end)
-    return pageviews.where((F.col("website_pageview_id") >= _launch_id(first_seen)) & _within_ids(cohort))
+    return pageviews.where(_since_launch(first_seen) & _within_ids(cohort))
 
 
 def _within_ids(cohort: DataFrame) -> Column:
     """Whether a session id lies between the lowest and the highest of ``cohort``."""
-    ends = cohort.agg(F.struct(F.min("website_session_id").alias("low"), F.max("website_session_id").alias("high"))).scalar()
-    return F.col("website_session_id").between(ends["low"], ends["high"])
+    low, high = cohort.agg(F.min("website_session_id"), F.max("website_session_id")).first()
+    return F.lit(False) if low is None else F.col("website_session_id").between(low, high)
 
 
 def cohort_views(sessions: DataFrame, pageviews: DataFrame, first_seen: DataFrame | int,
