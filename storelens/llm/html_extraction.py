@@ -11,9 +11,10 @@ it together with its headline and lead.  All blocks in there make up the article
 from __future__ import annotations
 
 import html
-import os
 import re
+from collections import Counter, defaultdict
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -50,88 +51,148 @@ APART_WORDS = frozenset(
 )
 #: Elements that can hold a whole article, unlike a list or a quote.
 HOLDERS = frozenset("article body div main section".split())
-_HEADLINE = re.compile(r"/h[1-6]$")
 _PUNCTUATION = re.compile(r"[.,;:!?…。、，！？]")
 
 
-@dataclass
-class _Node:
-    tag: str
-    path: str
-    apart: bool
-    content: bool
+class _Piece(NamedTuple):
+    element: int
+    text: str
+    is_link: bool
 
 
 @dataclass
 class _Block:
-    path: str
-    parent: str
-    pieces: list[str] = field(default_factory=list)
-    links: int = 0
-
+    element: int
+    pieces: list[_Piece] = field(default_factory=list)
+
+
+class _Page:
+    """The elements of a page in document order, each with its parent and its last descendant.
+
+    Elements and tag paths are numbers, so a page takes memory in proportion to its length
+    however deep it is nested."""
+
+    def __init__(self) -> None:
+        self.tag, self.parent, self.last, self.path = [""], [0], [0], [0]
+        #: The outermost article element around an element, and the outermost main one; -1 if in neither.
+        self.article, self.main = [-1], [-1]
+        self.apart_by_name, self.apart_by_tag = [False], [False]
+        self.paths: dict[tuple[int, str], int] = {}
+        #: The nearest element that can hold a whole article, from an element outwards; table cells can, too.
+        self.near = [0]
+        self.stack = [0]
+        self.open = Counter()
+        self.blocks = [_Block(0)]
+
+    def start(self, tag: str, attrs: str) -> None:
+        own, top = len(self.tag), self.stack[-1]
+        named = _has_apart_name(attrs)
+        self.tag.append(tag)
+        self.parent.append(top)
+        self.last.append(own)
+        self.near.append(own if tag in HOLDERS or tag == "td" else self.near[top])
+        self.path.append(self.paths.setdefault((self.path[top], tag), len(self.paths) + 1))
+        for outermost, name in ((self.article, "article"), (self.main, "main")):
+            outermost.append(own if outermost[top] < 0 and tag == name and not named else outermost[top])
+        in_content = self.article[top] >= 0 or self.main[top] >= 0
+        self.apart_by_name.append(named and tag not in ("html", "body"))
+        self.apart_by_tag.append(tag in APART or (tag == "header" and not in_content))
+        self.stack.append(own)
+        self.open[tag] += 1
+
+    def end_top(self) -> None:
+        own = self.stack.pop()
+        self.last[own] = len(self.tag) - 1
+        self.open[self.tag[own]] -= 1
+
+    def end(self, tag: str) -> None:
+        while self.open[tag]:
+            closed = self.tag[self.stack[-1]]
+            self.end_top()
+            if closed == tag:
+                break
 
-def _is_apart(tag: str, attrs: str, within: _Node) -> bool:
-    if tag in APART or (tag == "header" and not within.content):
-        return True
-    if not attrs or "=" not in attrs or tag in ("html", "body", "article", "main"):
+    def named(self, element: int) -> int:
+        """The article element around ``element``, or else the main one; 0 if it is in neither."""
+        return max(self.article[element] if self.article[element] > 0 else self.main[element], 0)
+
+    def within(self, inner: int, outer: int) -> bool:
+        return outer <= inner <= self.last[outer]
+
+    def holder(self, element: int) -> int:
+        return element if self.tag[element] in HOLDERS else self.near[self.parent[element]]
+
+    def common(self, elements: set[int]) -> int:
+        """The innermost element around all ``elements``."""
+        low, high = min(elements), max(elements)
+        while not self.within(high, low):
+            low = self.parent[low]
+        return low
+
+    def apart(self) -> np.ndarray:
+        """Which elements hold no article text.
+
+        Names mislead: a wrapper round the whole page may be called after its sidebar.  So an
+        element with most of the article, or of the text if no article is marked, stays."""
+        size, in_article = np.zeros(len(self.tag) + 1), np.zeros(len(self.tag) + 1)
+        for piece in (p for block in self.blocks for p in block.pieces):
+            size[piece.element + 1] += len(piece.text)
+            if self.article[piece.element] >= 0 or self.main[piece.element] >= 0:
+                in_article[piece.element + 1] += len(piece.text)
+        marked = in_article.any()
+        total = np.cumsum(in_article if marked else size)
+        last = np.array(self.last) + 1
+        holds_most = 2 * (total[last] - total[np.arange(len(last))]) > total[-1]
+        by_name, by_tag = np.array(self.apart_by_name), np.array(self.apart_by_tag)
+        found = np.where(holds_most & (marked | ~by_tag | (np.array(self.tag) == "form")), False, by_name | by_tag)
+        for element, parent in enumerate(self.parent):
+            found[element] |= found[parent]
+        return found
+
+
+def _has_apart_name(attrs: str) -> bool:
+    if not attrs or "=" not in attrs:
         return False
     names = " ".join("".join(m) for m in _NAMES.findall(attrs)).lower()
     return not APART_WORDS.isdisjoint(re.split(r"[^a-z]+", names))
 
 
-def text_blocks(page: str) -> list[_Block]:
-    """Blocks of text in page order, outside the parts that hold no article text."""
-    root = _Node("", "", False, False)
-    stack, blocks = [root], [_Block("", "")]
+def parse(text: str) -> _Page:
+    """The elements of a page and its blocks of text."""
+    page = _Page()
     at, link = 0, False
 
     def add(piece: str) -> None:
-        if piece and not stack[-1].apart:
-            blocks[-1].pieces.append(piece)
-            blocks[-1].links += len(piece) if link else 0
+        if piece:
+            page.blocks[-1].pieces.append(_Piece(page.stack[-1], piece, link))
 
-    def start_block() -> None:
-        node = stack[-1]
-        if not node.apart:
-            blocks.append(_Block(node.path, node.path.rpartition("/")[0]))
-
-    for token in _TOKEN.finditer(page):
-        add(page[at : token.start()])
+    for token in _TOKEN.finditer(text):
+        add(text[at : token.start()])
         at = token.end()
         tag = (token["tag"] or "").lower()
         if not tag:
             continue
         if tag == "a":
             link = not token["close"]
-        if tag not in BLOCKS:
+        if token["close"]:
+            page.end(tag)
+        elif tag in BLOCKS - VOID:
+            # A new block ends an open paragraph; a new item ends the item before it.
+            top = page.tag[page.stack[-1]]
+            if top == "p" or (top == tag and tag in ("li", "dd", "dt", "td", "th", "tr", "option")):
+                page.end_top()
+            page.start(tag, token["attrs"])
+        elif tag not in VOID and (tag in APART or _has_apart_name(token["attrs"])):
+            page.start(tag, token["attrs"])
+        if tag in BLOCKS:
+            page.blocks.append(_Block(page.stack[-1]))
+        elif tag == "br":
             # Inline elements are part of their block; a line break is white space.
-            if tag == "br":
-                add(" ")
-            elif _is_apart(tag, token["attrs"], stack[-1]) and tag not in VOID:
-                _open_or_close(stack, tag, token)
-            elif token["close"] and any(n.tag == tag for n in stack):
-                _open_or_close(stack, tag, token)
-            continue
-        if tag not in VOID:
-            _open_or_close(stack, tag, token)
-        start_block()
-    add(page[at:])
-    return blocks
-
-
-def _open_or_close(stack: list[_Node], tag: str, token: re.Match) -> None:
-    if token["close"]:
-        for i in range(len(stack) - 1, 0, -1):
-            if stack[i].tag == tag:
-                del stack[i:]
-                break
-        return
-    # A new block ends an open paragraph; a new item ends the item before it.
-    if stack[-1].tag == "p" or (stack[-1].tag == tag and tag in ("li", "dd", "dt", "td", "th", "tr", "option")):
-        stack.pop()
-    top = stack[-1]
-    content = top.content or tag in ("article", "main")
-    stack.append(_Node(tag, f"{top.path}/{tag}", top.apart or _is_apart(tag, token["attrs"], top), content))
+            add(" ")
+    add(text[at:])
+    while page.stack:
+        page.end_top()
+    return page
 
 
 def _smooth(values: np.ndarray) -> np.ndarray:
@@ -139,79 +200,85 @@ def _smooth(values: np.ndarray) -> np.ndarray:
     return (padded[:-2] + 2 * padded[1:-1] + padded[2:]) / 4
 
 
-def _within(path: str, node: str) -> bool:
-    return path == node or path.startswith(f"{node}/")
-
-
-def _holder(path: str) -> str:
-    """Path of the nearest element that can hold a whole article, from ``path`` outwards.
-
-    A table cell counts if it has blocks of its own, as in pages laid out by tables."""
-    tags = path.split("/")
-    if tags[-1] not in HOLDERS:
-        tags.pop()
-        while tags and tags[-1] not in HOLDERS and tags[-1] != "td":
-            tags.pop()
-    return "/".join(tags)
+class _Text(NamedTuple):
+    """A block without its apart pieces; ``linked`` counts the characters in links."""
 
+    element: int
+    text: str
+    linked: int
 
-def _named_element(path: str) -> str:
-    """Path of the outermost article element around ``path``, or else of the main element; empty if in neither."""
-    tags = path.split("/")
-    for tag in ("article", "main"):
-        if tag in tags:
-            return "/".join(tags[: tags.index(tag) + 1])
-    return ""
 
+def _texts(page: _Page) -> list[_Text]:
+    apart, found = page.apart(), []
+    for block in page.blocks:
+        pieces = [p for p in block.pieces if not apart[p.element]]
+        text = " ".join(html.unescape("".join(p.text for p in pieces)).split())
+        if text:
+            found.append(_Text(block.element, text, sum(len(p.text) for p in pieces if p.is_link)))
+    return found
 
-def _is_menu(block: _Block, text: str) -> bool:
-    return not _HEADLINE.search(block.path) and 2 * block.links > len(text)
 
-
-def content_node(blocks: list[tuple[_Block, str]]) -> tuple[str, str]:
-    """Paths of the element that holds the strongest tag paths, and of the one that also holds their headline and lead."""
-    order: dict[str, int] = {}
-    for block, _ in blocks:
-        order.setdefault(block.path, len(order))
+def _strong_paths(page: _Page, texts: list[_Text]) -> set[int]:
+    """The tag paths with the most text and punctuation for their blocks and links."""
+    order: dict[int, int] = {}
+    for t in texts:
+        order.setdefault(page.path[t.element], len(order))
     length, marks, count = (np.zeros(len(order)) for _ in range(3))
-    for block, text in blocks:
-        i = order[block.path]
-        length[i] += max(0, len(text) - block.links)
-        marks[i] += len(_PUNCTUATION.findall(text))
+    named = np.zeros(len(order), bool)
+    for t in texts:
+        i = order[page.path[t.element]]
+        length[i] += max(0, len(t.text) - t.linked)
+        marks[i] += len(_PUNCTUATION.findall(t.text))
         count[i] += 1
+        named[i] |= page.named(t.element) > 0
     fused = _smooth(length / count) * (1 + _smooth(marks / count)) * np.sqrt(count)
-    named = np.array([bool(_named_element(p)) for p in order])
     if named.any():
         fused = np.where(named, fused, 0)
-    chosen = [p for p, i in order.items() if fused[i] >= max(fused.mean(), fused.max() / 2) and fused[i] > 0]
-    if not chosen:
-        return "", ""
-    core = _holder(os.path.commonpath([_holder(p) or "/" for p in chosen]).rstrip("/"))
-    core = _named_element(core) or core
-    # Beside an article element, only the main element around it can have more of the article.
-    outermost = core[: core.index("/main") + 5] if "main" in core.split("/") else core if named.any() else ""
-    node = core
-    for block, text in blocks:
-        if _within(block.path, core):
-            break
-        around = _holder(block.path)
-        is_lead = _HEADLINE.search(block.path) or _PUNCTUATION.search(text)
-        if is_lead and not _is_menu(block, text) and _within(node, around) and _within(around, outermost):
-            node = around
-    return core, node
+    return {p for p, i in order.items() if fused[i] >= max(fused.mean(), fused.max() / 2) and fused[i] > 0}
 
 
 def extract_text(page: str | None) -> str:
-    """The article of an HTML page, one line for each block; empty if there is none."""
-    if not page:
-        return ""
-    decoded = ((b, " ".join(html.unescape("".join(b.pieces)).split())) for b in text_blocks(page) if b.pieces)
-    blocks = [(b, text) for b, text in decoded if text]
-    if not blocks:
+    """The article of an HTML page, one line for each block; empty if there is none.
+
+    It is the marked article with most of the strong paths' text or, where none is marked,
+    the element around all of that text, each with the headline and lead before it."""
+    tree = parse(page or "")
+    texts = _texts(tree)
+    paths = _strong_paths(tree, texts) if texts else set()
+    if not paths:
         return ""
-    core, node = content_node(blocks)
-    inside = (text for b, text in blocks if _within(b.path, core) or (_within(b.path, node) and not _is_menu(b, text)))
-    return "\n".join(inside)
+    weight: dict[int, int] = defaultdict(int)
+    for t in texts:
+        if tree.path[t.element] in paths:
+            weight[t.element] += len(t.text)
+    in_named: dict[int, int] = defaultdict(int)
+    for element, length in weight.items():
+        in_named[tree.named(element)] += length
+    in_named.pop(0, None)
+    if in_named:
+        core = max(in_named, key=in_named.get)
+        # Beside an article element, only the main element around it can have more of the article.
+        outermost = tree.main[core] if tree.main[core] > 0 else core
+    else:
+        core, outermost = tree.holder(tree.common(set(map(tree.holder, weight)))), 0
+
+    def is_headline(t: _Text) -> bool:
+        return re.fullmatch("h[1-6]", tree.tag[t.element]) is not None
+
+    def is_menu(t: _Text) -> bool:
+        return not is_headline(t) and 2 * t.linked > len(t.text)
+
+    node = core
+    for t in texts:
+        if tree.within(t.element, core):
+            break
+        around = tree.holder(t.element)
+        is_lead = is_headline(t) or _PUNCTUATION.search(t.text)
+        if is_lead and not is_menu(t) and tree.within(node, around) and tree.within(around, outermost):
+            node = around
+    return "\n".join(
+        t.text for t in texts if tree.within(t.element, core) or (tree.within(t.element, node) and not is_menu(t))
+    )
 
 
 @F.pandas_udf(T.StringType())

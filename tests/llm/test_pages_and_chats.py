@@ -1,5 +1,7 @@
 """Article extraction and chat formatting on made-up pages and conversations."""
 
+import time
+
 import pytest
 
 from storelens.llm.chat_format import format_conversations, turn_ranges
@@ -41,6 +43,22 @@ def test_headline_beside_the_article_element():
     assert extract_text(page).split("\n") == ["Headline"] + ["Some words, and more of them."] * 5
 
 
+@pytest.mark.parametrize("wrap", ["<div class='content-sidebar-wrap'><main>{}</main></div>", "<div class='site no-sidebar'>{}</div>", "<form id=f class='ad-free'>{}</form>"])
+def test_wrappers_named_after_their_surroundings_keep_the_article(wrap):
+    text = "<p>Some words, and more of them.</p>" * 9
+    card = "<article class='card'><h2>Next story</h2><p>A teaser, for another page.</p></article>"
+    side = "<div class='sidebar'><p>About the site, in a few words.</p></div>"
+    page = wrap.format(f"<article><h1>Headline</h1>{text}</article>{card}{side}")
+    assert extract_text(f"<body>{page}</body>").split("\n") == ["Headline"] + ["Some words, and more of them."] * 9
+
+
+def test_deep_nesting_takes_linear_time():
+    start = time.time()
+    assert extract_text("<div>" * 100_000 + "<p>Some words, and more.</p>" + "</ul>" * 1000) == "Some words, and more."
+    assert extract_text("<ul><li>" * 50_000 + "Some words, and more.") == "Some words, and more."
+    assert time.time() - start < 20
+
+
 def test_odd_pages(spark):
     assert [extract_text(x) for x in (None, "", "<p></p>", "plain", "<!-- open")] == ["", "", "", "plain", ""]
     assert extract_text("<article>" + "<p>Er." * 20000).count("\n") == 19999
