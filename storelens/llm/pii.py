@@ -37,7 +37,7 @@ LOOSE_CARD = r"(?<![0-9A-Za-z])[0-9]{4}(?:[\x20.-]?[0-9]{4}){2}[\x20.-]?[0-9]{1,
 LOOSE_NUMBER = r"(?<![0-9A-Za-z])[0-9]{1,4}(?:[\x20./:-][0-9]{1,6}){1,5}(?![0-9A-Za-z])"
 LOOSE_EMAIL = (
     r"(?i)[a-z0-9._%+-]{1,64}\x20?[\[(]\x20?at\x20?[\])]\x20?[a-z0-9-]{1,63}"
-    r"(?:\x20?(?:\.|[\[(]\x20?dot\x20?[\])])\x20?[a-z0-9-]{2,63})+"
+    r"(?:\x20?(?:\.|[\[(]\x20?dot\x20?[\])])\x20?[a-z0-9-]{2,63})++"
 )
 _SPAN = "array<struct<start:int,end:int,value:string>>"
 _BEFORE = 30
@@ -108,50 +108,55 @@ def features(kind: Column, value: Column, before: Column) -> list[Column]:
         says("tel|telephone|phone|call|fax|mobile|cell|text|whatsapp"),
         says("card|visa|mastercard|amex|credit|debit"),
         says("order|invoice|version|date|isbn|page|pages|id|ref|no|total|serial|born"),
+        value.rlike(rf"(?i)(?:\.|\bdot\b\W*)(?:{HOST_ENDINGS})$").cast("double"),
     ]
 
 
-#: Made-up formats (9 stands for a random digit), the words before them, and whether they are personal.
-#: None means that the check digit decides; every other such number gets a valid one.
-EXAMPLES: tuple[tuple[str, str, str, bool | None], ...] = (
-    ("phone", "(999) 999-9999", "", True),
-    ("phone", "(999)999-9999", "", True),
-    ("phone", "999-999-9999", "", True),
-    ("phone", "999.999.9999", "", True),
-    ("phone", "+9 (999) 999-9999", "", True),
-    ("phone", "+99 999 999 9999", "", True),
-    ("phone", "9 (999) 999-9999", "", True),
-    ("phone", "999 999 9999", "call", True),
-    ("phone", "9999999999", "phone", True),
-    ("phone", "9999999999", "", False),
-    ("phone", "9999999999", "order", False),
-    ("phone", "99999999999", "", False),
-    ("phone", "999999999999", "id", False),
-    ("phone", "9999-99-99", "", False),
-    ("phone", "99/99/9999", "", False),
-    ("phone", "99.99.9999", "date", False),
-    ("phone", "99:99:99", "", False),
-    ("phone", "9999-9999", "pages", False),
-    ("phone", "9.9.99", "version", False),
-    ("phone", "99.99", "", False),
-    ("phone", "999 999", "", False),
-    ("phone", "999-9-99-999999-9", "isbn", False),
-    ("phone", "999.999.999.999", "", False),
-    ("phone", "99.999.99.99", "", False),
-    ("card", "9999 9999 9999 9999", "", None),
-    ("card", "9999-9999-9999-9999", "card", None),
-    ("card", "9999.9999.9999.9999", "", None),
-    ("card", "9999999999999999", "", None),
-    ("card", "9999999999999999", "order", None),
-    ("email", "name99 [at] host [dot] com", "", True),
-    ("email", "name(at)host99.org", "", True),
-)
+#: Endings that make a dotted word look like a host: common top-level domains.
+HOST_ENDINGS = "com|org|net|edu|gov|info|io|de|fr|es|it|uk|eu|ch|at|nl|ca|us|example"
+
+
+def _formats() -> list[tuple[str, str, str, bool | None]]:
+    """Made-up formats (9 stands for a random digit), the words before them, and whether they are personal.
+
+    None means that the check digit decides; every other such number gets a valid one."""
+    phones = [f"{start}999{a}999{b}9999" for start in ("", "9-", "+9 ", "+99 ") for a, b in ("--", "..", "  ", " -")]
+    phones += [f"{start}(999){a}999{b}9999" for start in ("", "9 ", "+9 ") for a, b in (" -", "--", "  ", " .")]
+    phones += ["(999)999-9999", "99 99 99 99 99", "99.99.99.99.99", "9999 999 9999"]
+    numbers = [
+        ("9999999999", ""), ("9999999999", "order"), ("99999999999", ""), ("99999999999", "total"), ("999999999999", "id"),
+        ("9999-99-99", ""), ("9999-99-99", "date"), ("99/99/9999", ""), ("99/99/99", "born"), ("99.99.9999", "date"),
+        ("99.99.9999", ""), ("99-99-9999", ""), ("99:99:99", ""), ("99:99", ""), ("9999-9999", "pages"), ("999-999", "pages"),
+        ("9.9.99", "version"), ("99.9.9999", "version"), ("9.99.999", ""), ("99.99", ""), ("999 999", ""), ("9 999 999", ""),
+        ("99 999 999", "total"), ("999-9-99-999999-9", "isbn"), ("999-99-999-9999-9", "isbn"), ("9-999-99999-9", "isbn"),
+        *((s.join(["999"] * n), "") for s in ".- " for n in (2, 3, 4)), ("99.999.999.999", ""), ("9,999,999,999", "total"),
+        ("99.999.99.99", ""), ("99.9.99.999", ""), ("9999-99-99 99:99", ""), ("99/9999", ""),
+    ]
+    cards = [(f"9999{s}9999{s}9999{s}9999", before) for s in ("", " ", "-", ".") for before in ("", "card", "order")]
+    mails = [
+        f"{name}{at}{host}" for name in ("name99", "first.last", "a_b") for at in (" [at] ", "(at)", " (at) ")
+        for host in ("host99.org", "host [dot] com", "mail.host-9.de", "uni (dot) edu")
+    ]
+    words = [
+        f"{word}{at}{place}" for word in ("look", "meet", "file99", "arrive") for at in (" [at] ", "(at)", " (at) ")
+        for place in ("page.two", "station.north", "path.txt", "noon. then", "home.we")
+    ]
+    return (
+        [("phone", f, before, True) for f in phones for before in ("", "call")]
+        + [("phone", "9999999999", word, True) for word in ("phone", "tel", "call")]
+        + [("phone", f, before, False) for f, before in numbers]
+        + [("card", f, before, None) for f, before in cards]
+        + [("email", f, "", True) for f in mails]
+        + [("email", f, "", False) for f in words]
+    )
+
 
+def example_table(spark: SparkSession, copies: int = 20, seed: int = 42) -> DataFrame:
+    """Labelled candidates (kind, value, before, fold, label): ``copies`` fillings of each format.
 
-def example_table(spark: SparkSession, copies: int = 100, seed: int = 42) -> DataFrame:
-    """Labelled candidates (kind, value, before, label): ``copies`` fillings of each format."""
-    formats = spark.createDataFrame(
-        [(k, v, b, y) for k, v, b, y in EXAMPLES], "kind string, format string, before string, personal boolean"
+    All fillings of a format are in one of five folds, whatever stands before it."""
+    formats = spark.createDataFrame(_formats(), "kind string, format string, before string, personal boolean").withColumn(
+        "fold", F.pmod(F.xxhash64(F.lit(seed), "format"), F.lit(5))
     )
     digit = lambda c, i: F.when(
         c == "9", F.pmod(F.xxhash64(F.lit(seed), "format", "before", "copy", i), F.lit(10)).cast("string")
@@ -164,7 +169,7 @@ def example_table(spark: SparkSession, copies: int = 100, seed: int = 42) -> Dat
     checked = F.col("personal").isNull() & (F.col("copy") % 2 == 0)
     filled = filled.withColumn("value", F.when(checked, F.concat(stem, valid[0])).otherwise(F.col("value")))
     label = F.coalesce(F.col("personal"), passes_luhn(F.col("value"))).cast("double")
-    return filled.select("kind", "value", "before", "copy", label.alias("label"))
+    return filled.select("kind", "value", "before", "fold", label.alias("label"))
 
 
 def _tree_expression(node, inputs: Column) -> Column:
@@ -188,21 +193,24 @@ def score_expression(model: GBTClassificationModel, inputs: Column) -> Column:
 
 def train(spark: SparkSession, precision: float = 0.98) -> tuple[GBTClassificationModel, dict[str, float]]:
     """The boosted trees, and the lowest threshold of each kind that reaches ``precision``
-    on the fifth of the examples which the trees have not seen."""
+    on the fifth of the formats which the trees have not seen."""
     named = example_table(spark).select(
-        "kind", "copy", "label", *(c.alias(f"f{i}") for i, c in enumerate(features(F.col("kind"), F.col("value"), F.col("before"))))
+        "kind", "fold", "label", *(c.alias(f"x{i}") for i, c in enumerate(features(F.col("kind"), F.col("value"), F.col("before"))))
     )
-    columns = [c for c in named.columns if c.startswith("f")]
+    columns = [c for c in named.columns if c.startswith("x")]
     table = VectorAssembler(inputCols=columns, outputCol="features").transform(named).coalesce(1).cache()
-    model = GBTClassifier(maxIter=10, maxDepth=3, seed=42, cacheNodeIds=False).fit(table.where("copy % 5 <> 0"))
-    held_out = table.where("copy % 5 = 0").select("kind", "label", F.array(*columns).alias("x"))
+    model = GBTClassifier(maxIter=20, maxDepth=4, seed=42, cacheNodeIds=False).fit(table.where("fold <> 0"))
+    held_out = table.where("fold = 0").select("kind", "label", F.array(*columns).alias("x"))
     scored = held_out.select("kind", "label", score_expression(model, F.col("x")).alias("score")).collect()
     table.unpersist()
     thresholds = {}
     for kind in KINDS:
-        own = sorted((r["score"], r["label"]) for r in scored if r["kind"] == kind)
-        good = [s for i, (s, _) in enumerate(own) if s >= 0.5 and sum(y for _, y in own[i:]) >= precision * len(own[i:])]
-        thresholds[kind] = min(good, default=1.1)
+        own = [(r["score"], r["label"]) for r in scored if r["kind"] == kind]
+        labels_from = {score: [y for s, y in own if s >= score] for score, _ in own if score >= 0.5}
+        good = [score for score, labels in labels_from.items() if sum(labels) >= precision * len(labels)]
+        # Half way down to the next score, as other formats rarely hit the same scores exactly.
+        lowest = min(good, default=1.1)
+        thresholds[kind] = (lowest + max((s for s, _ in own if s < lowest), default=0.5)) / 2 if good else lowest
     return model, thresholds
 
 

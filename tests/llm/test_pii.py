@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from storelens.llm import pii
 
@@ -49,6 +50,29 @@ def test_trees_add_personal_spans_only(found):
     assert not found[TEXTS.index("on 2024-01-31 at 10:20:30, 12/31/2020")]["spans"]
 
 
+def test_long_repeats_end_without_overflow(spark):
+    """Texts that lead each pattern along for 100,000 repeats."""
+    repeats = [("joe[at]host", ".ab"), ("joe (at) host", " [dot] ab"), ("", "a"), ("a@", "b-"), ("", "1."), ("", "1 "),
+               ("+1", "("), ("", "a[at]"), ("", "12/"), ("(", "(999)"), ("", "%+-")]
+    docs = spark.createDataFrame([(i, start + part * 100_000) for i, (start, part) in enumerate(repeats)], "doc_id long, text string")
+    patterns = (pii.EMAIL, pii.IP, pii.CARD, pii.PHONE, pii.LOOSE_PHONE, pii.LOOSE_CARD, pii.LOOSE_NUMBER, pii.LOOSE_EMAIL)
+    assert len(docs.select(*(F.regexp_count("text", F.lit(p)) for p in patterns)).collect()) == len(repeats)
+
+
+def test_everyday_words_and_local_numbers(spark):
+    texts = {
+        "reach me on 212-555-0199 today": ["212-555-0199"], "look [at] page.two": [], "meet (at) station.north": [],
+        "ann (at) mail.example": ["ann (at) mail.example"], "seen on 2013-04-05, 10:30": [],
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["text"]: [r["text"][s["start"] : s["end"]] for s in r["spans"]] for r in pii.find_personal_data(docs).collect()}
+    assert found == texts
+
+
+def test_no_rows(spark):
+    assert pii.find_personal_data(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
 def test_redaction_keeps_the_rest(spark):
     docs = spark.createDataFrame([(1, "é a@b.co, ok", "s"), (2, None, None)], "doc_id long, text string, found string")
     rows = pii.redact(docs).orderBy("doc_id").collect()
