@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from storelens.llm.texts import read
+from storelens.llm.texts import read, staged
 
 K1, B = 1.2, 0.75
 POSTING_BLOCK = 64
@@ -72,6 +73,23 @@ def item_runs(question: list[bytes], answer: list[bytes]) -> tuple[int, set, set
     return size, set(found[:inside]), set(found[inside:])
 
 
+@dataclass(frozen=True)
+class ItemStatistics:
+    """What the weights depend on, over all test items: how many there are, their mean and
+    longest length in words, and in how many of them a word occurs."""
+
+    items: int
+    mean: float
+    longest: int
+    spread: dict[bytes, int]
+
+    @classmethod
+    def of(cls, bags: list[list[bytes]]) -> ItemStatistics:
+        lengths = [len(bag) for bag in bags if bag]
+        spread = Counter(word for bag in bags for word in set(bag))
+        return cls(len(lengths), sum(lengths) / max(1, len(lengths)), max(lengths, default=1), spread)
+
+
 @dataclass
 class _Postings:
     items: list[int]
@@ -84,15 +102,16 @@ class ItemIndex:
     """An inverted index whose weights are shares of an item's own BM25 score.
 
     A passage that holds all words of an item scores 1 for it, so one threshold
-    suits items of any length.
+    suits items of any length.  If several indexes share the items, ``statistics`` over
+    all of them give each item the same weights in any index.
     """
 
-    def __init__(self, items: list[tuple[int, str]]):
+    def __init__(self, items: list[tuple[int, str]], statistics: ItemStatistics | None = None):
         parts = [(i, *split_item(t or "")) for i, t in items]
         self.items = [(i, q, a) for i, q, a in parts if q or a]
         bags = [q + a for _, q, a in self.items]
-        self.passage = max(map(len, bags), default=1)
-        mean = sum(map(len, bags)) / max(1, len(bags))
+        every = statistics or ItemStatistics.of(bags)
+        self.passage, mean = every.longest, every.mean
         found: dict[bytes, list[tuple[int, int]]] = {}
         for n, bag in enumerate(bags):
             for word in sorted(set(bag)):
@@ -100,7 +119,7 @@ class ItemIndex:
         own = np.zeros(len(bags))
         raw = {}
         for word, hits in found.items():
-            rarity = math.log(1 + (len(bags) - len(hits) + 0.5) / (len(hits) + 0.5))
+            rarity = math.log(1 + (every.items - every.spread[word] + 0.5) / (every.spread[word] + 0.5))
             raw[word] = [
                 (n, rarity * tf * (K1 + 1) / (tf + K1 * (1 - B + B * len(bags[n]) / mean))) for n, tf in hits
             ]
@@ -235,15 +254,30 @@ class ItemIndex:
         return [[hits[k] for k in sorted(hits)] for hits in found]
 
 
-def _indexes(items: DataFrame) -> Iterator[ItemIndex]:
-    """Indexes that together hold all items, each of about ``INDEX_BYTES`` of text."""
+@F.pandas_udf(T.ArrayType(T.BinaryType()))
+def _all_words(texts: pd.Series) -> pd.Series:
+    return texts.map(lambda t: [w for part in split_item(t or "") for w in part])
+
+
+def _indexes(items: DataFrame, index_bytes: int) -> Iterator[ItemIndex]:
+    """Indexes that together hold all items, each of about ``index_bytes`` of text."""
     items = items.select("item_id", "text").distinct()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = size // INDEX_BYTES + 1
-    part = F.pmod(F.xxhash64("item_id", "text"), F.lit(parts))
+    parts = size // index_bytes + 1
+    dealt = items.withColumn("part", F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)))
+    split = staged(dealt.select("*", _all_words("text").alias("words")), "benchmark_items")
+    lengths = F.size("words")
+    n, mean, longest = split.where(lengths > 0).agg(F.count("*"), F.avg(lengths), F.max(lengths)).first()
+    spread = staged(
+        split.select("part", F.explode(F.array_distinct("words")).alias("word"))
+        .groupBy("word")
+        .agg(F.count("*").alias("n"), F.collect_set("part").alias("parts")),
+        "benchmark_words",
+    )
     for k in range(parts):
-        rows = items.where(part == k).orderBy("item_id", "text").collect()
-        yield ItemIndex([(r["item_id"], r["text"]) for r in rows])
+        rows = split.where(F.col("part") == k).orderBy("item_id", "text").select("item_id", "text").collect()
+        own = {bytes(r["word"]): r["n"] for r in spread.where(F.array_contains("parts", F.lit(k).cast("long"))).collect()}
+        yield ItemIndex([(r["item_id"], r["text"]) for r in rows], ItemStatistics(n, mean or 0.0, longest or 1, own))
 
 
 def _leaks_column(spark: SparkSession, index: ItemIndex, threshold: float, overlap: float):
@@ -259,16 +293,20 @@ def _leaks_column(spark: SparkSession, index: ItemIndex, threshold: float, overl
     return leaks("text")
 
 
-def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.6, overlap: float = 0.8) -> DataFrame:
+def find_leaks(
+    docs: DataFrame, items: DataFrame, threshold: float = 0.6, overlap: float = 0.8, index_bytes: int = INDEX_BYTES
+) -> DataFrame:
     """One row for each document and test item in it.
 
     Columns: doc_id, item_id, score (share of the item's own BM25 score),
     question_overlap and answer_overlap (shares of five-word runs; both must
     reach ``overlap``) and first_word of the passage.  NULL or empty texts and
-    items match nothing.  Repeated rows of a document are each reported.
+    items match nothing.  Repeated rows of a document are each reported.  Every
+    ``index_bytes`` of items make one index and one pass over the documents, with the
+    same results for any number of them.
     """
     found = None
-    for index in _indexes(items):
+    for index in _indexes(items, index_bytes):
         column = _leaks_column(docs.sparkSession, index, threshold, overlap)
         part = docs.select("doc_id", F.explode(column).alias("leak")).select("doc_id", "leak.*")
         found = part if found is None else found.union(part)
@@ -276,8 +314,10 @@ def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.6, overla
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, threshold: float = 0.6, overlap: float = 0.8) -> DataFrame:
-    """The documents that hold no test item, with all their columns."""
-    for index in _indexes(items):
+    """The documents that hold no test item, with all their columns.
+
+    NULL and empty texts stay, and so do repeated rows.  Without items all documents stay."""
+    for index in _indexes(items, INDEX_BYTES):
         docs = docs.where(F.size(_leaks_column(docs.sparkSession, index, threshold, overlap)) == 0)
     return docs
 
