@@ -12,35 +12,78 @@ a trie, so they are counted by a shuffle of partial sums.
 
 from __future__ import annotations
 
+import string
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from storelens.llm.texts import lower_ascii, read, staged
+from storelens.llm.texts import read, staged
 
-_ENDS_PIECE = ".,;:!?\x0b\x0c\r"
 _FILTER_BITS = 24
 _COUNTED = "phrase array<long>, n long"
 
 # Phrases in one trie; it takes about 50 bytes for each on every worker.
-TRIE_PHRASES = 2_000_000
+TRIE_PHRASES = 1_000_000
 
+# Texts that a task looks at together.
+TEXTS_AT_ONCE = 1024
 
-def tokens(text: Column) -> Column:
-    """The words of a text, with a line feed where a piece of it ends."""
-    pieces = F.translate(lower_ascii(F.coalesce(text, F.lit(""))), f"{_ENDS_PIECE}\t", "\n" * len(_ENDS_PIECE) + " ")
-    return F.split(F.concat(F.replace(pieces, F.lit("\n"), F.lit(" \n ")), F.lit(" \n")), " +")
+# The end of a piece becomes a word of its own, which no text can contain.
+_END = b"."
+_FOLDED = bytes.maketrans(
+    string.ascii_uppercase.encode() + b".,;:!?\n\x0b\x0c\r", string.ascii_lowercase.encode() + 10 * _END
+)
 
 
-def _is_word(token: Column) -> Column:
-    return ~token.isin("", "\n")
+def split_words(text: bytes | None) -> list[bytes]:
+    """The words of a text, with ``_END`` after each of its pieces."""
+    return ((text or b"").translate(_FOLDED) + _END).replace(_END, b" . ").split()
+
+
+def word_codes(lang: str, words: list[bytes]) -> np.ndarray:
+    """64-bit hashes of the words of a language; the end of a piece is 0."""
+    codes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+    ends = codes == np.uint64(xxhash.xxh3_64_intdigest(_END))
+    codes ^= np.uint64(xxhash.xxh64_intdigest(lang.encode()))
+    codes[ends] = 0
+    return codes.view(np.int64)
+
+
+def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
+            yield batch.slice(start, TEXTS_AT_ONCE)
+
+
+def word_counts(docs: DataFrame) -> DataFrame:
+    """lang, word, code and n for all words of ``docs`` (lang, text as binary)."""
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _slices(batches):
+            counts: dict[str, Counter] = defaultdict(Counter)
+            for lang, text in zip(*(c.to_pylist() for c in batch.columns)):
+                counts[lang].update(split_words(text))
+            for lang, own in counts.items():
+                del own[_END]
+                words = list(own)
+                columns = [[lang] * len(own), words, word_codes(lang, words), list(own.values())]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.binary(), pa.int64(), pa.int64()))],
+                    names=["lang", "word", "code", "n"],
+                )
+
+    counted = docs.mapInArrow(count, "lang string, word binary, code long, n long")
+    sums = counted.groupBy("lang", "word", "code").agg(F.sum("n").alias("n"))
+    return sums.withColumn("word", F.col("word").cast("string"))
 
 
 # Bit filters: which words or phrases may be frequent.
@@ -74,7 +117,7 @@ def _held(held: np.ndarray, windows: np.ndarray) -> np.ndarray:
 # Texts as one run of word codes; 0 is a rare word or the end of a piece.
 
 def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    for batch in batches:
+    for batch in _slices(batches):
         yield batch.column(0).flatten().to_numpy(zero_copy_only=False)
 
 
@@ -106,19 +149,19 @@ def _batch(phrases: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([listed, pa.array(n)], names=["phrase", "n"])
 
 
-def coded_texts(docs: DataFrame, words: DataFrame) -> DataFrame:
-    """``codes`` of each text of ``docs`` (lang, text); words that can't be frequent are 0."""
-    held = docs.sparkSession.sparkContext.broadcast(may_be_frequent(words, 1))
+def coded_texts(docs: DataFrame, frequent: DataFrame) -> DataFrame:
+    """``codes`` of each text of ``docs`` (lang, text as binary); words that aren't ``frequent`` are 0."""
+    held = docs.sparkSession.sparkContext.broadcast(may_be_frequent(frequent, 1))
 
-    def drop_rare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            codes = batch.column(0)
-            run = codes.values.to_numpy(zero_copy_only=False)
+    def code(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _slices(batches):
+            codes = [word_codes(lang, split_words(text)) for lang, text in zip(*(c.to_pylist() for c in batch.columns))]
+            run = np.concatenate(codes)
             kept = np.where(_held(held.value, run[:, None]), run, 0)
-            yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(codes.offsets, pa.array(kept))], names=["codes"])
+            ends = np.cumsum([0, *map(len, codes)], dtype=np.int32)
+            yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array(ends), pa.array(kept))], names=["codes"])
 
-    code = F.transform(tokens(F.col("text")), lambda w: F.when(_is_word(w), F.xxhash64("lang", w)).otherwise(0))
-    return docs.select(code.alias("codes")).mapInArrow(drop_rare, "codes array<long>")
+    return docs.mapInArrow(code, "codes array<long>")
 
 
 def pair_counts(coded: DataFrame) -> DataFrame:
@@ -157,9 +200,9 @@ class Trie:
 
     A word is its place in the sorted ``alphabet``, from 1, written as two digits.  From
     node ``s`` digit ``d`` leads to node ``base[s] + d`` if ``parent`` there is ``s``.
-    ``ends`` has the last node of each phrase."""
+    ``words`` has the phrases themselves, and ``ends`` the last node of each."""
 
-    phrases: np.ndarray
+    words: np.ndarray
     alphabet: np.ndarray
     digits: int
     base: np.ndarray
@@ -170,8 +213,7 @@ class Trie:
     def of(cls, phrases: np.ndarray) -> Trie:
         alphabet = np.unique(phrases)
         words = np.searchsorted(alphabet, phrases) + 1
-        order = np.lexsort(words.T[::-1])
-        phrases, words = phrases[order], words[order]
+        words = words[np.lexsort(words.T[::-1])]
         digits = int(len(alphabet) ** 0.5) + 1
         array = _Cells(digits)
         nodes = np.zeros(len(words), np.int64)
@@ -181,13 +223,13 @@ class Trie:
                 new[1:] = (nodes[1:] != nodes[:-1]) | (digit[1:] != digit[:-1])
                 nodes = array.add(nodes[new], digit[new])[np.cumsum(new) - 1]
         base, parent = array.trimmed()
-        return cls(phrases, alphabet, digits, base, parent, nodes)
+        return cls(words.astype(np.int32), alphabet, digits, base, parent, nodes.astype(np.int32))
 
-    def count(self, run: np.ndarray) -> np.ndarray:
-        """How often each node ends a phrase in ``run``."""
+    def arrivals(self, run: np.ndarray) -> np.ndarray:
+        """The last node of each phrase that stands somewhere in ``run``, once for each place."""
         place = np.minimum(np.searchsorted(self.alphabet, run), len(self.alphabet) - 1)
         word = np.where(self.alphabet[place] == run, place + 1, 0)
-        length = self.phrases.shape[1]
+        length = self.words.shape[1]
         at = np.arange(max(0, len(run) - length + 1))
         node = np.zeros(len(at), np.int64)
         for ahead in range(length):
@@ -195,7 +237,7 @@ class Trie:
                 following = self.base[node] + digit_of(word[at + ahead], self.digits)
                 there = self.parent[following] == node
                 at, node = at[there], following[there]
-        return np.bincount(node, minlength=len(self.base))
+        return node
 
 
 class _Cells:
@@ -213,7 +255,11 @@ class _Cells:
         """Give each of ``owners``, sorted, a child for its ``digit``; return the children."""
         starts = np.flatnonzero(np.diff(owners, prepend=-1))
         sizes = np.diff(starts, append=len(owners))
-        for g in np.argsort(-sizes, kind="stable")[: np.count_nonzero(sizes > 1)]:
+        large = np.flatnonzero(sizes > 16)
+        few = np.flatnonzero((sizes > 1) & (sizes <= 16))
+        for _ in range(20):
+            few = self._place_by_chance(owners, digit, starts[few], sizes[few], few)
+        for g in [*large[np.argsort(-sizes[large], kind="stable")], *few]:
             own = digit[starts[g] : starts[g] + sizes[g]]
             base = self._gap(own)
             self._reserve(base + self.digits)
@@ -228,6 +274,26 @@ class _Cells:
         self.end = max(self.end, int(cells.max(initial=0)) + 1)
         return self.base[owners] + digit
 
+    def _place_by_chance(self, owners, digit, starts, sizes, groups) -> np.ndarray:
+        """Try one random base for each of many groups of children at once; return the groups left over."""
+        if not len(groups):
+            return groups
+        first = np.cumsum(sizes) - sizes
+        edge = np.arange(int(sizes.sum())) + np.repeat(starts - first, sizes)
+        span = self.end + 2 * len(edge)
+        self._reserve(span + self.digits)
+        base = self.random.integers(1, span, len(groups))
+        cell = np.repeat(base, sizes) + digit[edge]
+        # Of groups that want the same cell, the first gets it.
+        fits = np.zeros(len(cell), bool)
+        fits[np.unique(cell, return_index=True)[1]] = True
+        placed = np.logical_and.reduceat(fits & (self.parent[cell] == _FREE), first)
+        self.base[owners[starts[placed]]] = base[placed]
+        own = np.repeat(placed, sizes)
+        self.parent[cell[own]] = owners[edge[own]]
+        self.end = max(self.end, int(cell[own].max(initial=0)) + 1)
+        return groups[~placed]
+
     def _gap(self, digits: np.ndarray) -> int:
         """A base from which all cells of ``digits`` are free: a gap found by chance, or the end."""
         guesses = self.random.integers(0, self.end, 16)
@@ -268,20 +334,25 @@ def count_candidates(coded: DataFrame, phrases: DataFrame, length: int, per_trie
 
 def _counter(trie: Broadcast):
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        arrived = sum((trie.value.count(run) for run in _runs(batches)), np.zeros(1, np.int64))
-        if len(arrived) > 1:
-            n = arrived[trie.value.ends]
-            yield _batch(trie.value.phrases[n > 0], n[n > 0])
+        size = len(trie.value.base)
+        total, nodes = np.zeros(size, np.int64), []
+        for run in _runs(batches):
+            nodes.append(trie.value.arrivals(run))
+            if sum(map(len, nodes)) > size:
+                total += np.bincount(np.concatenate(nodes), minlength=size)
+                nodes = []
+        if nodes:
+            total += np.bincount(np.concatenate(nodes), minlength=size)
+        n = total[trie.value.ends]
+        yield _batch(trie.value.alphabet[trie.value.words[n > 0] - 1], n[n > 0])
 
     return count
 
 
 def frequent_phrases(docs: DataFrame, min_count: int, longest: int, per_trie: int) -> tuple[DataFrame, DataFrame]:
     """All words (lang, word, code, n) and all frequent phrases, words included (phrase, n)."""
-    docs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    each = docs.select("lang", F.explode(tokens(F.col("text"))).alias("word")).where(_is_word(F.col("word")))
-    counted = each.groupBy("lang", "word").agg(F.count("*").alias("n"))
-    words = staged(counted.withColumn("code", F.xxhash64("lang", "word")), "phrase_words")
+    docs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.col("text").cast("binary").alias("text"))
+    words = staged(word_counts(docs), "phrase_words")
     found = [words.where(F.col("n") >= min_count).select(F.array("code").alias("phrase"), "n")]
     coded = staged(coded_texts(docs, found[0]), "phrase_texts")
     for length in range(2, longest + 1):

@@ -65,10 +65,10 @@ def test_trie_counts_every_place():
     phrases = np.unique(np.lib.stride_tricks.sliding_window_view(run, 3)[::3], axis=0)
     phrases = phrases[(phrases != 0).all(1)]
     trie = C.Trie.of(phrases)
-    counts = trie.count(run)[trie.ends]
+    counts = np.bincount(trie.arrivals(run), minlength=len(trie.base))[trie.ends]
     plain_counts = Counter(zip(*(run[i:].tolist() for i in range(3))))
-    assert counts.tolist() == [plain_counts[tuple(p)] for p in trie.phrases.tolist()]
-    assert trie.count(run[:2]).sum() == 0
+    assert counts.tolist() == [plain_counts[tuple(p)] for p in trie.alphabet[trie.words - 1].tolist()]
+    assert len(trie.arrivals(run[:2])) == 0
 
 
 def test_no_rows(spark):
