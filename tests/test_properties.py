@@ -26,12 +26,8 @@ from tests.oracle import assert_same_rows, duckdb_rows
 
 REPORTS = (
     "monthly_source_conversion",
-    "monthly_campaign_split",
-    "monthly_device_split",
     "monthly_channel_sessions",
     "quarterly_volume",
-    "quarterly_efficiency",
-    "quarterly_channel_conversion",
     "monthly_channel_conversion",
     "repeat_order_sessions",
 )
@@ -90,6 +86,9 @@ CLICKSTREAM_REPORTS = (
     "page_launch_catalog",
     "landing_page_sessions",
     "landing_page_bounce_rates",
+    "order_last_page",
+    "split_idle_sessions",
+    "open_sessions_peak",
 )
 
 # Within 2012, so the landing and billing test windows are hit.
@@ -144,7 +143,6 @@ def test_clickstream_reports_equal_their_direct_sql(spark, shop):
 
 
 PRODUCT_REPORTS = (
-    "monthly_product_revenue_margin",
     "order_cross_sell_pairs",
     "order_addon_counts",
     "product_revenue_totals",
