@@ -121,6 +121,8 @@ def open_sessions_peak(pageviews: DataFrame) -> DataFrame:
     return (
         changes.join(carried, "hour")
         .select("hour", "at", now.alias("open"))
-        .groupBy("hour")
-        .agg(F.max("open").alias("peak_sessions"), F.min_by("at", F.struct(-F.col("open"), "at")).alias("peak_at"))
+        .withColumn("peak_sessions", F.max("open").over(Window.partitionBy("hour")))
+        .where("open = peak_sessions")
+        .groupBy("hour", "peak_sessions")
+        .agg(F.min("at").alias("peak_at"))
     )

@@ -43,14 +43,16 @@ ONE_ROW_ON_EMPTY = {
 }
 
 # Reports that take a session's landing url with ``min_by(url, id)``: a string
-# buffer, which Spark can only aggregate by sorting.  So is the (time, id) pair
-# whose minimum is a user's first session.
+# buffer, which Spark can only aggregate by sorting.  So are the first and last
+# url of a visit, and the (time, id) pair whose minimum is a user's first session.
 SORT_AGGREGATE_ALLOWED = {
     "landing_page_sessions",
     "landing_page_bounce_rates",
     "session_conversion_model",
     "repeat_session_channels",
     "first_touch_channel_revenue",
+    "split_idle_sessions",
+    "time_to_second_visit",
 }
 
 # The search for shifts goes through one value per day and channel in Python.
