@@ -17,6 +17,7 @@ from storelens.operators import launches as LA
 from storelens.operators import loyalty as LO
 from storelens.operators import modeling as MD
 from storelens.operators import pages as PG
+from storelens.operators import patterns as PT
 from storelens.operators import products as PR
 from storelens.operators import sales as SA
 from storelens.operators import shifts as SH
@@ -278,6 +279,10 @@ def open_sessions_peak(spark: SparkSession, data_dir: str) -> DataFrame:
     return TL.open_sessions_peak(_pageviews(spark, data_dir))
 
 
+def page_sequence_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return PT.page_sequence_patterns(_pageviews(spark, data_dir), _orders(spark, data_dir))
+
+
 def traffic_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return SH.traffic_change_points(_sessions(spark, data_dir))
 
