@@ -15,13 +15,14 @@ from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from urllib.parse import unquote, urlparse
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -108,16 +109,47 @@ def _sums(order_by: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, np.nd
     return ordered[first], order[first], [np.add.reduceat(c[order], first) if len(first) else c[:0] for c in columns]
 
 
-def _packed(kind: int, keys: np.ndarray, shards: int, hashes: np.ndarray, n: np.ndarray) -> Iterator[tuple]:
+def _pressed(array: np.ndarray) -> bytes:
+    """The array compressed, all first bytes of its numbers before all second ones, as high bytes are mostly alike."""
+    planes = np.ascontiguousarray(array).reshape(-1).view(np.uint8).reshape(-1, array.itemsize).T
+    return array.nbytes.to_bytes(8, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def _restored(data: bytes, dtype: str) -> np.ndarray:
+    size = int.from_bytes(data[:8], "little")
+    if not size:
+        return np.zeros(0, dtype)
+    planes = np.frombuffer(pa.decompress(data[8:], size, "zstd"), np.uint8)
+    return np.ascontiguousarray(planes.reshape(np.dtype(dtype).itemsize, -1).T).view(dtype).reshape(-1)
+
+
+def _pressed_words(hashes: np.ndarray) -> bytes:
+    """The distinct words, the most frequent first, and the number of each word in that list."""
+    distinct, inverse, counts = np.unique(hashes.reshape(-1), return_inverse=True, return_counts=True)
+    by_count = np.argsort(-counts, kind="stable")
+    number = np.empty(len(distinct), "<u4")
+    number[by_count] = np.arange(len(distinct))
+    words = _pressed(distinct[by_count])
+    return len(words).to_bytes(8, "little") + words + _pressed(number[inverse])
+
+
+def _restored_words(data: bytes) -> np.ndarray:
+    end = 8 + int.from_bytes(data[:8], "little")
+    return _restored(data[8:end], "<u8")[_restored(data[end:], "<u4")]
+
+
+def _packed(
+    kind: int, keys: np.ndarray, shards: int, hashes: np.ndarray, n: np.ndarray, press: Callable[[np.ndarray], bytes] = _pressed
+) -> Iterator[tuple]:
     """One row for each shard; the columns of both arrays are in the order of the sorted ``keys``."""
     cuts = np.searchsorted(shard_of(keys, shards), np.arange(shards + 1))
     for s, (i, j) in enumerate(zip(cuts[:-1].tolist(), cuts[1:].tolist())):
         if i < j:
-            yield s, kind, hashes[..., i:j].tobytes(), n[..., i:j].tobytes()
+            yield s, kind, press(hashes[..., i:j]), _pressed(n[..., i:j])
 
 
 def _unpacked(column: pd.Series, dtype: str, height: int) -> np.ndarray:
-    parts = [np.frombuffer(b, dtype).reshape(height, -1) for b in column]
+    parts = [_restored(data, dtype).reshape(height, -1) for data in column]
     return np.concatenate(parts, axis=1) if parts else np.zeros((height, 0), dtype)
 
 
@@ -152,7 +184,7 @@ def _sequence_counter(order: int, shards: int):
             # Sorted by their ends, equal words stand together and compress well.
             pairs = pair_hash(rows[1], rows[0])
             by_end = np.argsort(pairs, kind="stable")
-            return _frame(_packed(SEQUENCES, pairs[by_end], shards, rows[:, by_end], n[by_end].astype("<u4")))
+            return _frame(_packed(SEQUENCES, pairs[by_end], shards, rows[:, by_end], n[by_end].astype("<u4"), _pressed_words))
 
         for batch in batches:
             for i in range(0, len(batch), 256):
@@ -175,7 +207,7 @@ def _sequence_merger(folder: str, order: int, shards: int):
     The count of a sequence shorter than ``order`` is the number of distinct words before it."""
 
     def merge(key: tuple, packed: pd.DataFrame) -> pd.DataFrame:
-        rows = _unpacked(packed["hashes"], "<u8", order)
+        rows = np.concatenate([_restored_words(data).reshape(order, -1) for data in packed["hashes"]], axis=1)
         n = _unpacked(packed["n"], "<u4", 1)[0].astype(np.int64)
         occurrences, out, sizes = n, [], []
         for length in range(order, 1, -1):
@@ -192,7 +224,7 @@ def _sequence_merger(folder: str, order: int, shards: int):
             n = np.ones(len(n), np.int64)
         words, _, sums = _sums(rows[0], occurrences, n)
         out += _packed(WORDS, words, shards, words, np.stack(sums))
-        out.append((key[0], COUNTS, b"", np.concatenate(sizes[::-1]).tobytes()))
+        out.append((key[0], COUNTS, b"", _pressed(np.concatenate(sizes[::-1]))))
         return _frame(out)
 
     return merge
@@ -234,8 +266,8 @@ def discounts(n1: int, n2: int, n3: int, n4: int) -> tuple[float, float, float,
 
 @lru_cache(maxsize=None)
 def _mapped(path: str, dtype: np.dtype) -> np.ndarray:
-    there = os.path.exists(path) and os.path.getsize(path) > 0
-    return np.memmap(path, dtype, "r") if there else np.zeros(0, dtype)
+    # Every hash range has all its files, so a missing one is an error and not an empty table.
+    return np.memmap(path, dtype, "r") if os.path.getsize(path) else np.zeros(0, dtype)
 
 
 @dataclass(frozen=True)
@@ -313,9 +345,14 @@ def train(docs: DataFrame, folder: str | None = None, order: int = 3) -> WordMod
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = order * size // SHARD_BYTES + 1
     names = _totals(order)
+    # A row for each hash range, so that those without any sequence get their files too.
+    ranges = docs.sparkSession.range(shards).select(
+        F.col("id").cast("int").alias("shard"), F.lit(SEQUENCES).alias("kind"), *(F.lit(b"").alias(c) for c in ("hashes", "n"))
+    )
     totals = (
         docs.select("text")
         .mapInPandas(_sequence_counter(order, shards), _PACKED)
+        .unionByName(ranges)
         .groupBy("shard")
         .applyInPandas(_sequence_merger(folder, order, shards), _PACKED)
         .groupBy("shard")

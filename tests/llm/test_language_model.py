@@ -2,6 +2,7 @@
 
 import collections
 import math
+import os
 import random
 import zlib
 
@@ -73,3 +74,13 @@ def test_more_than_one_word_of_context_counts(spark):
     docs = spark.createDataFrame(list(enumerate([*texts, "red big cat"])), "doc_id long, text string")
     scores = {r["text"]: r["score"] for r in language_model.score_texts(docs).join(docs, "doc_id").collect()}
     assert scores["red big cat"] < scores["blue big cat"] - 0.5
+
+
+def test_a_missing_file_is_an_error(spark, tmp_path):
+    docs = spark.createDataFrame([("one two three",), ("one two four",)], "text string")
+    model = language_model.train(docs, str(tmp_path / "model"))
+    assert model.score(["one two three"])["n_known"].tolist() == [4]
+    os.remove(tmp_path / "model" / "sequences3-0.keys")
+    language_model._mapped.cache_clear()
+    with pytest.raises(FileNotFoundError):
+        model.score(["one two three"])
