@@ -43,10 +43,12 @@ _PACKED = "shard int, kind int, hashes binary, n binary"
 #: CONTEXT on what follows a context of one word, of two words, and so on.
 SEQUENCES, COUNTS, WORDS, CONTEXT = range(4)
 #: The sum of the counts of a context's followers, and how many of these are 1, 2 and more.
-_FOLLOWERS = np.dtype([("total", "<u8"), ("once", "<u4"), ("twice", "<u4"), ("more", "<u4")])
+_FOLLOWERS = ("total", "once", "twice", "more")
 #: A word's count and its distinct predecessors.
-_WORD = np.dtype([("count", "<u8"), ("before", "<u4")])
-_COUNT = np.dtype([("n", "<u4")])
+_WORD = ("count", "before")
+_COUNT = ("n",)
+#: Hashes in each bucket of a table, about.
+BUCKET = 8
 
 
 def mounted_path(folder: str) -> str:
@@ -164,12 +166,54 @@ def _write(array: np.ndarray, path: str) -> None:
     os.replace(part, path)
 
 
-def _write_table(folder: str, name: str, shard: int, keys: np.ndarray, dtype: np.dtype, columns: Iterable[np.ndarray]) -> None:
-    table = np.empty(len(keys), dtype)
-    for field, values in zip(dtype.names, columns):
-        table[field] = np.minimum(values, np.iinfo(dtype[field]).max) if dtype[field].itemsize < 8 else values
-    _write(keys, f"{folder}/{name}-{shard}.keys")
-    _write(table, f"{folder}/{name}-{shard}")
+def _bucketed(hashes: np.ndarray, bits: int) -> np.ndarray:
+    """The lowest ``bits`` bits in front, as the bucket, and the 32 bits above them behind."""
+    return (hashes & np.uint64(2**bits - 1)) << np.uint64(32) | (hashes >> np.uint64(bits)) & np.uint64(0xFFFFFFFF)
+
+
+def _write_table(folder: str, name: str, shard: int, hashes: np.ndarray, columns: Iterable[np.ndarray]) -> None:
+    """Four files: where buckets start, 32 bits of each hash, its values in a byte each, and rows with larger values.
+
+    Most values are small.  A first byte of 255 says that the row stands among the larger ones."""
+    bits = (len(hashes) // BUCKET).bit_length()
+    places = _bucketed(hashes, bits)
+    order = np.argsort(places)
+    places, values = places[order], np.stack(list(columns), axis=1).astype("<u8")[order]
+    large = np.flatnonzero((values >= 255).any(axis=1))
+    small = values.astype(np.uint8)
+    small[large, 0] = 255
+    path = f"{folder}/{name}-{shard}"
+    _write(np.searchsorted(places >> np.uint64(32), np.arange(2**bits + 1, dtype=np.uint64)).astype("<u4"), f"{path}.buckets")
+    _write((places & np.uint64(0xFFFFFFFF)).astype("<u4"), f"{path}.keys")
+    _write(small, f"{path}.small")
+    _write(np.column_stack([large.astype("<u8"), values[large]]), f"{path}.large")
+
+
+def _look_up(path: str, hashes: np.ndarray, width: int) -> np.ndarray:
+    """The values of each hash in a table of ``width`` columns; zeros where it has none."""
+    buckets, keys = _mapped(f"{path}.buckets", "<u4"), _mapped(f"{path}.keys", "<u4")
+    small, large = (_mapped(f"{path}.{kind}", dtype) for kind, dtype in (("small", "u1"), ("large", "<u8")))
+    out = np.zeros((len(hashes), width), "<u8")
+    if not len(keys):
+        return out
+    places = _bucketed(hashes, (len(buckets) - 1).bit_length() - 1)
+    bucket, key = (places >> np.uint64(32)).astype(np.int64), places & np.uint64(0xFFFFFFFF)
+    low, end = buckets[bucket].astype(np.int64), buckets[bucket + 1].astype(np.int64)
+    high = end
+    # A binary search in all buckets at once.
+    for _ in range(int((end - low).max(initial=0)).bit_length()):
+        middle = (low + high) // 2
+        below = (low < high) & (keys[np.minimum(middle, len(keys) - 1)] < key)
+        low, high = np.where(below, middle + 1, low), np.where(below, high, middle)
+    there = np.flatnonzero((low < end) & (keys[np.minimum(low, len(keys) - 1)] == key))
+    at = low[there]
+    values = small.reshape(-1, width)[at].astype("<u8")
+    is_large = values[:, 0] == 255
+    if is_large.any():
+        rows = large.reshape(-1, width + 1)
+        values[is_large] = rows[np.searchsorted(rows[:, 0], at[is_large].astype("<u8")), 1:]
+    out[there] = values
+    return out
 
 
 def _sequence_counter(order: int, shards: int):
@@ -217,7 +261,7 @@ def _sequence_merger(folder: str, order: int, shards: int):
             else:
                 _, _, (occurrences,) = _sums(sequence_hashes(rows[:length])[-1], occurrences)
             rows = rows[:length, first]
-            _write_table(folder, f"sequences{length}", key[0], hashes, _COUNT, [n])
+            _write_table(folder, f"sequences{length}", key[0], hashes, [n])
             sizes.append(_counts_of_counts(n))
             before, _, sums = _sums(sequence_hashes(rows[1:])[-1], n, *((n == k).astype(np.int64) for k in (1, 2)), (n > 2).astype(np.int64))
             out += _packed(CONTEXT + length - 2, before, shards, before, np.stack(sums))
@@ -234,10 +278,10 @@ def _word_merger(folder: str, order: int):
     """Sum up what all files say about the words and contexts of one hash range, and keep it as files."""
 
     def merge(key: tuple, packed: pd.DataFrame) -> pd.DataFrame:
-        def summed(kind: int, name: str, dtype: np.dtype) -> list[np.ndarray]:
+        def summed(kind: int, name: str, fields: tuple[str, ...]) -> list[np.ndarray]:
             own = packed[packed["kind"] == kind]
-            hashes, _, sums = _sums(_unpacked(own["hashes"], "<u8", 1)[0], *_unpacked(own["n"], "<i8", len(dtype)))
-            _write_table(folder, name, key[0], hashes, dtype, sums)
+            hashes, _, sums = _sums(_unpacked(own["hashes"], "<u8", 1)[0], *_unpacked(own["n"], "<i8", len(fields)))
+            _write_table(folder, name, key[0], hashes, sums)
             return sums
 
         for length in range(1, order):
@@ -265,7 +309,7 @@ def discounts(n1: int, n2: int, n3: int, n4: int) -> tuple[float, float, float,
 
 
 @lru_cache(maxsize=None)
-def _mapped(path: str, dtype: np.dtype) -> np.ndarray:
+def _mapped(path: str, dtype: str) -> np.ndarray:
     # Every hash range has all its files, so a missing one is an error and not an empty table.
     return np.memmap(path, dtype, "r") if os.path.getsize(path) else np.zeros(0, dtype)
 
@@ -285,21 +329,19 @@ class WordModel:
     discounts: tuple[tuple[float, ...], ...]
     word_rest: float
 
-    def _find(self, name: str, dtype: np.dtype, wanted: np.ndarray, dealt_by: np.ndarray | None = None) -> np.ndarray:
-        """The table rows of ``wanted`` hashes; zeros where there is none."""
+    def _find(
+        self, name: str, fields: tuple[str, ...], wanted: np.ndarray, dealt_by: np.ndarray | None = None
+    ) -> dict[str, np.ndarray]:
+        """The values of the ``wanted`` hashes by field; zeros where there are none."""
         distinct, first, inverse = np.unique(wanted, return_index=True, return_inverse=True)
         shard = shard_of(distinct if dealt_by is None else dealt_by[first], self.shards)
-        out = np.zeros(len(distinct), dtype)
+        out = np.zeros((len(distinct), len(fields)), "<u8")
         by_shard = np.argsort(shard, kind="stable")
         cuts = np.searchsorted(shard[by_shard], np.arange(self.shards + 1))
         for s in np.flatnonzero(np.diff(cuts)).tolist():
-            own, path = by_shard[cuts[s] : cuts[s + 1]], f"{self.folder}/{name}-{s}"
-            keys = _mapped(f"{path}.keys", np.dtype("<u8"))
-            if len(keys):
-                at = np.minimum(np.searchsorted(keys, distinct[own]), len(keys) - 1)
-                there = keys[at] == distinct[own]
-                out[own[there]] = _mapped(path, dtype)[at[there]]
-        return out[inverse]
+            own = by_shard[cuts[s] : cuts[s + 1]]
+            out[own] = _look_up(f"{self.folder}/{name}-{s}", distinct[own], len(fields))
+        return dict(zip(fields, out[inverse].T.astype(np.int64)))
 
     def score(self, texts: Iterable[str | None]) -> pd.DataFrame:
         """n_tokens, n_known, base_score (smoothed word counts) and score of each text, in log10."""
