@@ -1,6 +1,7 @@
 """Scoring texts with an interpolated modified Kneser-Ney model of word sequences.
 
-Spark counts the sequences of ``order`` words in all training texts; the counts of
+Spark first numbers the words of all training texts, frequent ones low, so that they take
+few bytes in what follows.  Then it counts the sequences of ``order`` words; the counts of
 shorter ones follow from these.  They are kept as sorted hash arrays, one set of
 files for each hash range, in a folder that all executors mount.  Workers map these
 files into memory and look up the sequences of the texts they score, so the model
@@ -15,7 +16,7 @@ from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from urllib.parse import unquote, urlparse
@@ -31,14 +32,16 @@ from pyspark.sql import types as T
 from storelens.llm.texts import new_folder, read
 
 _hash = xxhash.xxh3_64_intdigest
-#: Neither can be the hash input of a word, since words hold no white space.
-END, START = np.uint64(_hash(b"\n")), np.uint64(_hash(b" "))
+#: Not the hash input of any word, since words hold no white space.
+END = np.uint64(_hash(b"\n"))
+#: The numbers of what stands before a text, and of words that no training text has.
+START, UNKNOWN = np.uint64(0), np.uint64(2**64 - 1)
 #: Tokens, times the order, that are counted before their sums are passed on.
 TOKENS_AT_ONCE = 8 << 20
 #: Bytes of text, times the order, for each hash range.
 SHARD_BYTES = 32 << 20
 
-_PACKED = "shard int, kind int, hashes binary, n binary"
+_PACKED = "shard int, kind int, words binary, n binary"
 #: Kinds of packed rows: word sequences, how many counts are 1 to 4, words, and from
 #: CONTEXT on what follows a context of one word, of two words, and so on.
 SEQUENCES, COUNTS, WORDS, CONTEXT = range(4)
@@ -85,8 +88,8 @@ def with_contexts(words: np.ndarray, lengths: np.ndarray, order: int) -> np.ndar
 
 
 def sequence_hashes(rows: np.ndarray) -> list[np.ndarray]:
-    """Hashes of the last word, the last two words and so on, given as by ``with_contexts``."""
-    hashes = [rows[0]]
+    """Hashes of the last word, the last two words and so on, given as numbers as by ``with_contexts``."""
+    hashes = [pair_hash(np.zeros(1, np.uint64), rows[0])]
     for before in rows[1:]:
         hashes.append(pair_hash(before, hashes[-1]))
     return hashes
@@ -125,29 +128,15 @@ def _restored(data: bytes, dtype: str) -> np.ndarray:
     return np.ascontiguousarray(planes.reshape(np.dtype(dtype).itemsize, -1).T).view(dtype).reshape(-1)
 
 
-def _pressed_words(hashes: np.ndarray) -> bytes:
-    """The distinct words, the most frequent first, and the number of each word in that list."""
-    distinct, inverse, counts = np.unique(hashes.reshape(-1), return_inverse=True, return_counts=True)
-    by_count = np.argsort(-counts, kind="stable")
-    number = np.empty(len(distinct), "<u4")
-    number[by_count] = np.arange(len(distinct))
-    words = _pressed(distinct[by_count])
-    return len(words).to_bytes(8, "little") + words + _pressed(number[inverse])
-
-
-def _restored_words(data: bytes) -> np.ndarray:
-    end = 8 + int.from_bytes(data[:8], "little")
-    return _restored(data[8:end], "<u8")[_restored(data[end:], "<u4")]
-
-
-def _packed(
-    kind: int, keys: np.ndarray, shards: int, hashes: np.ndarray, n: np.ndarray, press: Callable[[np.ndarray], bytes] = _pressed
-) -> Iterator[tuple]:
-    """One row for each shard; the columns of both arrays are in the order of the sorted ``keys``."""
-    cuts = np.searchsorted(shard_of(keys, shards), np.arange(shards + 1))
+def _packed(kind: int, hashes: np.ndarray, shards: int, words: np.ndarray, n: np.ndarray) -> Iterator[tuple]:
+    """One row for each hash range, with the words and counts of its hashes, sorted by their first word."""
+    shard = shard_of(hashes, shards)
+    order = np.lexsort((words[0], shard))
+    cuts = np.searchsorted(shard[order], np.arange(shards + 1))
     for s, (i, j) in enumerate(zip(cuts[:-1].tolist(), cuts[1:].tolist())):
         if i < j:
-            yield s, kind, press(hashes[..., i:j]), _pressed(n[..., i:j])
+            own = order[i:j]
+            yield s, kind, _pressed(words[:, own]), _pressed(n[:, own])
 
 
 def _unpacked(column: pd.Series, dtype: str, height: int) -> np.ndarray:
@@ -156,7 +145,7 @@ def _unpacked(column: pd.Series, dtype: str, height: int) -> np.ndarray:
 
 
 def _frame(rows: Iterable[tuple]) -> pd.DataFrame:
-    return pd.DataFrame(list(rows), columns=["shard", "kind", "hashes", "n"])
+    return pd.DataFrame(list(rows), columns=["shard", "kind", "words", "n"])
 
 
 def _write(array: np.ndarray, path: str) -> None:
@@ -216,19 +205,65 @@ def _look_up(path: str, hashes: np.ndarray, width: int) -> np.ndarray:
     return out
 
 
-def _sequence_counter(order: int, shards: int):
+def _word_counter(shards: int):
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        kept: list[np.ndarray] = []
+
+        def packed() -> pd.DataFrame:
+            words, n = np.unique(np.concatenate(kept), return_counts=True)
+            kept.clear()
+            return _frame(_packed(WORDS, words, shards, words[None], n[None].astype("<i8")))
+
+        for batch in batches:
+            for i in range(0, len(batch), 256):
+                kept.append(tokens(batch["text"].iloc[i : i + 256])[0])
+                if sum(map(len, kept)) >= TOKENS_AT_ONCE // 2:
+                    yield packed()
+        if kept:
+            yield packed()
+
+    return count
+
+
+def _word_ranker(folder: str):
+    """Keep the words of one hash range as a file, with the rank of each by its count."""
+
+    def rank(key: tuple, packed: pd.DataFrame) -> pd.DataFrame:
+        words, _, (n,) = _sums(_unpacked(packed["words"], "<u8", 1)[0], _unpacked(packed["n"], "<i8", 1)[0])
+        ranks = np.empty(len(words), "<u4")
+        ranks[np.argsort(-n, kind="stable")] = np.arange(len(words))
+        _write(words, f"{folder}/ranks-{key[0]}.keys")
+        _write(ranks, f"{folder}/ranks-{key[0]}")
+        return pd.DataFrame({"words": [len(words)]})
+
+    return rank
+
+
+def word_numbers(folder: str, shards: int, words: np.ndarray) -> np.ndarray:
+    """The number of each word hash.  The ranges take turns, so that frequent words have low numbers in all."""
+    distinct, inverse = np.unique(words, return_inverse=True)
+    cuts = np.searchsorted(shard_of(distinct, shards), np.arange(shards + 1))
+    out = np.full(len(distinct), UNKNOWN)
+    for s in np.flatnonzero(np.diff(cuts)).tolist():
+        own = slice(cuts[s], cuts[s + 1])
+        keys, ranks = _mapped(f"{folder}/ranks-{s}.keys", "<u8"), _mapped(f"{folder}/ranks-{s}", "<u4")
+        if len(keys):
+            at = np.minimum(np.searchsorted(keys, distinct[own]), len(keys) - 1)
+            out[own] = np.where(keys[at] == distinct[own], ranks[at].astype(np.uint64) * np.uint64(shards) + np.uint64(s + 1), UNKNOWN)
+    return out[inverse]
+
+
+def _sequence_counter(folder: str, order: int, shards: int):
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         kept: list[tuple[np.ndarray, np.ndarray]] = []
 
         def packed() -> pd.DataFrame:
-            rows = with_contexts(*(np.concatenate(x) for x in zip(*kept)), order)
+            words, lengths = (np.concatenate(x) for x in zip(*kept))
             kept.clear()
+            rows = with_contexts(word_numbers(folder, shards, words), lengths, order)
             _, first, (n,) = _sums(sequence_hashes(rows)[-1], np.ones(rows.shape[1], np.uint32))
             rows = rows[:, first]
-            # Sorted by their ends, equal words stand together and compress well.
-            pairs = pair_hash(rows[1], rows[0])
-            by_end = np.argsort(pairs, kind="stable")
-            return _frame(_packed(SEQUENCES, pairs[by_end], shards, rows[:, by_end], n[by_end].astype("<u4"), _pressed_words))
+            return _frame(_packed(SEQUENCES, sequence_hashes(rows[:2])[-1], shards, rows, n[None].astype("<u4")))
 
         for batch in batches:
             for i in range(0, len(batch), 256):
@@ -251,7 +286,7 @@ def _sequence_merger(folder: str, order: int, shards: int):
     The count of a sequence shorter than ``order`` is the number of distinct words before it."""
 
     def merge(key: tuple, packed: pd.DataFrame) -> pd.DataFrame:
-        rows = np.concatenate([_restored_words(data).reshape(order, -1) for data in packed["hashes"]], axis=1)
+        rows = _unpacked(packed["words"], "<u8", order)
         n = _unpacked(packed["n"], "<u4", 1)[0].astype(np.int64)
         occurrences, out, sizes = n, [], []
         for length in range(order, 1, -1):
@@ -263,11 +298,11 @@ def _sequence_merger(folder: str, order: int, shards: int):
             rows = rows[:length, first]
             _write_table(folder, f"sequences{length}", key[0], hashes, [n])
             sizes.append(_counts_of_counts(n))
-            before, _, sums = _sums(sequence_hashes(rows[1:])[-1], n, *((n == k).astype(np.int64) for k in (1, 2)), (n > 2).astype(np.int64))
-            out += _packed(CONTEXT + length - 2, before, shards, before, np.stack(sums))
+            before, first, sums = _sums(sequence_hashes(rows[1:])[-1], n, *((n == k).astype(np.int64) for k in (1, 2)), (n > 2).astype(np.int64))
+            out += _packed(CONTEXT + length - 2, before, shards, rows[1:, first], np.stack(sums))
             n = np.ones(len(n), np.int64)
-        words, _, sums = _sums(rows[0], occurrences, n)
-        out += _packed(WORDS, words, shards, words, np.stack(sums))
+        words, first, sums = _sums(sequence_hashes(rows)[0], occurrences, n)
+        out += _packed(WORDS, words, shards, rows[:1, first], np.stack(sums))
         out.append((key[0], COUNTS, b"", _pressed(np.concatenate(sizes[::-1]))))
         return _frame(out)
 
@@ -278,14 +313,14 @@ def _word_merger(folder: str, order: int):
     """Sum up what all files say about the words and contexts of one hash range, and keep it as files."""
 
     def merge(key: tuple, packed: pd.DataFrame) -> pd.DataFrame:
-        def summed(kind: int, name: str, fields: tuple[str, ...]) -> list[np.ndarray]:
+        def summed(kind: int, name: str, fields: tuple[str, ...], length: int = 1) -> list[np.ndarray]:
             own = packed[packed["kind"] == kind]
-            hashes, _, sums = _sums(_unpacked(own["hashes"], "<u8", 1)[0], *_unpacked(own["n"], "<i8", len(fields)))
+            hashes, _, sums = _sums(sequence_hashes(_unpacked(own["words"], "<u8", length))[-1], *_unpacked(own["n"], "<i8", len(fields)))
             _write_table(folder, name, key[0], hashes, sums)
             return sums
 
         for length in range(1, order):
-            summed(CONTEXT + length - 1, f"contexts{length}", _FOLLOWERS)
+            summed(CONTEXT + length - 1, f"contexts{length}", _FOLLOWERS, length)
         count, before = summed(WORDS, "words", _WORD)
         sizes = _unpacked(packed.loc[packed["kind"] == COUNTS, "n"], "<i8", 4 * (order - 1)).sum(1)
         totals = [int(count.sum()), len(count), int(before.sum()), *_counts_of_counts(before).tolist(), *sizes.tolist()]
@@ -346,9 +381,10 @@ class WordModel:
     def score(self, texts: Iterable[str | None]) -> pd.DataFrame:
         """n_tokens, n_known, base_score (smoothed word counts) and score of each text, in log10."""
         words, lengths = tokens(texts)
+        words = word_numbers(self.folder, self.shards, words)
         rows = with_contexts(words, lengths, self.order)
         hashes, before = sequence_hashes(rows), sequence_hashes(rows[1:])
-        word = self._find("words", _WORD, words)
+        word = self._find("words", _WORD, hashes[0])
         taken = np.array(self.discounts[0])[np.minimum(word["before"], 3)]
         share = np.maximum(word["before"] - taken, 0) / max(1, self.pairs) + self.word_rest / (self.vocabulary + 1)
         for length in range(2, self.order + 1):
@@ -366,7 +402,7 @@ class WordModel:
         return pd.DataFrame(
             {
                 "n_tokens": lengths,
-                "n_known": np.add.reduceat((counts > 0).astype(np.int64), starts),
+                "n_known": np.add.reduceat((words != UNKNOWN).astype(np.int64), starts),
                 "base_score": np.add.reduceat(base, starts),
                 "score": np.add.reduceat(np.log10(share), starts),
             }
@@ -387,13 +423,15 @@ def train(docs: DataFrame, folder: str | None = None, order: int = 3) -> WordMod
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = order * size // SHARD_BYTES + 1
     names = _totals(order)
-    # A row for each hash range, so that those without any sequence get their files too.
+    # A row for each hash range, so that empty ones get their files too.
     ranges = docs.sparkSession.range(shards).select(
-        F.col("id").cast("int").alias("shard"), F.lit(SEQUENCES).alias("kind"), *(F.lit(b"").alias(c) for c in ("hashes", "n"))
+        F.col("id").cast("int").alias("shard"), F.lit(SEQUENCES).alias("kind"), *(F.lit(b"").alias(c) for c in ("words", "n"))
     )
+    texts = docs.select("text")
+    counted = texts.mapInPandas(_word_counter(shards), _PACKED).unionByName(ranges)
+    counted.groupBy("shard").applyInPandas(_word_ranker(folder), "words long").agg(F.sum("words")).first()
     totals = (
-        docs.select("text")
-        .mapInPandas(_sequence_counter(order, shards), _PACKED)
+        texts.mapInPandas(_sequence_counter(folder, order, shards), _PACKED)
         .unionByName(ranges)
         .groupBy("shard")
         .applyInPandas(_sequence_merger(folder, order, shards), _PACKED)
