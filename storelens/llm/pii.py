@@ -341,7 +341,10 @@ def _joined(spans: Column) -> Column:
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds personal data."""
     found = find_personal_data(read(spark, data_dir, "documents").select("doc_id", "text"))
-    counts = [F.size(F.filter("strict", lambda s, i=i: s["kind"] == i)).cast("long").alias(f"n_{k}") for i, k in enumerate(KINDS)]
+    kinds = F.transform("strict", lambda s: s["kind"])
+    counts = [
+        (F.size(kinds) - F.size(F.array_remove(kinds, i))).cast("long").alias(f"n_{kind}") for i, kind in enumerate(KINDS)
+    ]
     return found.select(
         "doc_id", *counts, F.sha2(_joined(F.col("strict")), 256).alias("base_sha256"), _joined(F.col("spans")).alias("spans")
     )

@@ -69,6 +69,15 @@ def test_everyday_words_and_local_numbers(spark):
     assert found == texts
 
 
+def test_counts_of_each_kind(spark, tmp_path):
+    """Documents whose spans don't come in the order of the kinds, one of each."""
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(TEXTS)], "doc_id long, text string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    counts = {r["doc_id"]: tuple(r)[1:5] for r in pii.personal_data_spans(spark, str(tmp_path)).collect()}
+    kinds = {i: [s[0] for s in plain_spans(t)] for i, t in enumerate(TEXTS)}
+    assert counts == {i: tuple(map(own.count, range(4))) for i, own in kinds.items()}
+
+
 def test_no_rows(spark):
     assert pii.find_personal_data(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
