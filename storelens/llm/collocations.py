@@ -2,21 +2,23 @@
 
 A phrase can only be frequent if all phrases within it are.  So the search goes from
 short to long: a candidate is a stretch of text whose two shorter parts, all but its last
-word and all but its first, may be frequent.  Candidates go into double-array tries of
-bounded size.  Every task moves all positions of its texts through a trie at once, word
-by word, and counts where they arrive; the tasks' counts are then added up.
+word and all but its first, may be frequent.  Candidates that the tasks' tallies don't
+show to be rare go into double-array tries of bounded size.  Every task moves all
+positions of its texts through a trie at once, word by word, and counts where they
+arrive; the tasks' counts are then added up.
 
-Pairs are the exception: nearly every pair of frequent words is a candidate, too many for
-a trie, so they are counted by a shuffle of partial sums.
+Pairs are the exception: nearly every pair of frequent words is a candidate, so they are
+counted by a shuffle of partial sums alone.
 """
 
 from __future__ import annotations
 
 import string
-from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +32,7 @@ from storelens.llm.texts import read, staged
 
 _FILTER_BITS = 24
 _COUNTED = "phrase array<long>, n long"
+_MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 # Phrases in one trie; it takes about 50 bytes for each on every worker.
 TRIE_PHRASES = 1_000_000
@@ -58,6 +61,17 @@ def word_codes(lang: str, words: list[bytes]) -> np.ndarray:
     return codes.view(np.int64)
 
 
+def _numbered_words(batch: pa.RecordBatch) -> Iterator[tuple[str, pa.Array, np.ndarray, np.ndarray, np.ndarray]]:
+    """Per language of a batch (lang, text): its distinct words and their codes, and the texts one
+    after the other, each word as its place among these, with the end of each text."""
+    texts = defaultdict(list)
+    for lang, text in zip(*(c.to_pylist() for c in batch.columns)):
+        texts[lang].append(split_words(text))
+    for lang, own in texts.items():
+        words = pa.array(chain.from_iterable(own), pa.binary()).dictionary_encode()
+        yield lang, words.dictionary, word_codes(lang, words.dictionary.to_pylist()), words.indices.to_numpy(), np.cumsum([*map(len, own)])
+
+
 def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
@@ -69,17 +83,11 @@ def word_counts(docs: DataFrame) -> DataFrame:
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches):
-            counts: dict[str, Counter] = defaultdict(Counter)
-            for lang, text in zip(*(c.to_pylist() for c in batch.columns)):
-                counts[lang].update(split_words(text))
-            for lang, own in counts.items():
-                del own[_END]
-                words = list(own)
-                columns = [[lang] * len(own), words, word_codes(lang, words), list(own.values())]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.binary(), pa.int64(), pa.int64()))],
-                    names=["lang", "word", "code", "n"],
-                )
+            for lang, words, codes, places, _ in _numbered_words(batch):
+                langs = pa.repeat(pa.scalar(lang, pa.string()), len(words))
+                columns = [langs, words, pa.array(codes), pa.array(np.bincount(places, minlength=len(words)))]
+                counted = pa.RecordBatch.from_arrays(columns, names=["lang", "word", "code", "n"])
+                yield counted.filter(pa.array(codes != 0))
 
     counted = docs.mapInArrow(count, "lang string, word binary, code long, n long")
     sums = counted.groupBy("lang", "word", "code").agg(F.sum("n").alias("n"))
@@ -118,7 +126,7 @@ def _held(held: np.ndarray, windows: np.ndarray) -> np.ndarray:
 
 def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
     for batch in _slices(batches):
-        yield batch.column(0).flatten().to_numpy(zero_copy_only=False)
+        yield np.frombuffer(b"".join(batch.column(0).to_pylist()), np.int64)
 
 
 def _windows(run: np.ndarray, length: int) -> np.ndarray:
@@ -133,14 +141,30 @@ def _windows(run: np.ndarray, length: int) -> np.ndarray:
 
 
 def _tallied(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct rows and how often each occurs."""
-    codes, ids = np.unique(windows, return_inverse=True)
-    ids = ids.reshape(windows.shape)
-    key = ids[:, 0]
-    for column in ids[:, 1:].T:
-        _, key = np.unique(key * len(codes) + column, return_inverse=True)
-    _, first, n = np.unique(key, return_index=True, return_counts=True)
-    return windows[first], n
+    """Distinct rows and how often each occurs; rows are told apart by 64-bit hashes."""
+    if not len(windows):
+        return windows, np.zeros(0, np.int64)
+    key = windows[:, 0].astype(np.uint64)
+    for column in windows[:, 1:].T:
+        key = (key ^ (key >> np.uint64(32))) * _MIXER + column.view(np.uint64)
+    order = np.argsort(key)
+    key = key[order]
+    starts = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
+    return windows[order[starts]], np.diff(starts, append=len(key))
+
+
+def _sums(coded: DataFrame, length: int, chosen: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    """phrase and n for the ``chosen`` stretches of ``length`` words."""
+    words = [f"word{place}" for place in range(length)]
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for run in _runs(batches):
+            phrases, n = _tallied(chosen(_windows(run, length)))
+            yield pa.RecordBatch.from_arrays([*map(pa.array, phrases.T), pa.array(n)], names=[*words, "n"])
+
+    # Words in columns of their own have a fixed width, so the sums are a hash aggregate.
+    counted = coded.mapInArrow(count, ", ".join(f"{name} long" for name in [*words, "n"]))
+    return counted.groupBy(*words).agg(F.sum("n").alias("n")).select(F.array(*words).alias("phrase"), "n")
 
 
 def _batch(phrases: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
@@ -150,43 +174,32 @@ def _batch(phrases: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
 
 
 def coded_texts(docs: DataFrame, frequent: DataFrame) -> DataFrame:
-    """``codes`` of each text of ``docs`` (lang, text as binary); words that aren't ``frequent`` are 0."""
+    """``codes`` of the words of ``docs`` (lang, text as binary), 8 bytes each; words that aren't ``frequent`` are 0."""
     held = docs.sparkSession.sparkContext.broadcast(may_be_frequent(frequent, 1))
 
     def code(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches):
-            codes = [word_codes(lang, split_words(text)) for lang, text in zip(*(c.to_pylist() for c in batch.columns))]
-            run = np.concatenate(codes)
-            kept = np.where(_held(held.value, run[:, None]), run, 0)
-            ends = np.cumsum([0, *map(len, codes)], dtype=np.int32)
-            yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array(ends), pa.array(kept))], names=["codes"])
+            for _, _, codes, places, ends in _numbered_words(batch):
+                run = np.where(_held(held.value, codes[:, None]), codes, 0)[places]
+                texts = [run[start:end].tobytes() for start, end in zip([0, *ends[:-1]], ends)]
+                yield from pa.table({"codes": pa.array(texts, pa.binary())}).to_batches()
 
-    return docs.mapInArrow(code, "codes array<long>")
+    return docs.mapInArrow(code, "codes binary")
 
 
 def pair_counts(coded: DataFrame) -> DataFrame:
     """phrase and n for every pair of neighbouring words."""
+    return _sums(coded, 2, lambda windows: windows)
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for run in _runs(batches):
-            pairs, n = _tallied(_windows(run, 2))
-            yield pa.RecordBatch.from_arrays([*map(pa.array, pairs.T), pa.array(n)], names=["a", "b", "n"])
-
-    sums = coded.mapInArrow(count, "a long, b long, n long").groupBy("a", "b").agg(F.sum("n").alias("n"))
-    return sums.select(F.array("a", "b").alias("phrase"), "n")
 
+def candidates(coded: DataFrame, shorter: DataFrame, length: int, min_count: int) -> DataFrame:
+    """Stretches of ``length`` words that may be frequent, as both their shorter parts may be in ``shorter``.
 
-def candidates(coded: DataFrame, shorter: DataFrame, length: int) -> DataFrame:
-    """Distinct stretches of ``length`` words whose two shorter parts may be in ``shorter``."""
+    Most stretches are rare, however large the corpus is.  Tasks tally theirs anyway, so
+    those that don't add up to ``min_count`` are left out here and never reach a trie."""
     held = coded.sparkSession.sparkContext.broadcast(may_be_frequent(shorter, length - 1))
-
-    def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for run in _runs(batches):
-            windows = _windows(run, length)
-            windows = windows[_held(held.value, windows[:, :-1]) & _held(held.value, windows[:, 1:])]
-            yield _batch(*_tallied(windows))
-
-    return coded.mapInArrow(find, _COUNTED).select("phrase").distinct()
+    both = lambda windows: windows[_held(held.value, windows[:, :-1]) & _held(held.value, windows[:, 1:])]
+    return _sums(coded, length, both).where(F.col("n") >= min_count).select("phrase")
 
 
 # Tries.
@@ -359,7 +372,7 @@ def frequent_phrases(docs: DataFrame, min_count: int, longest: int, per_trie: in
         if length == 2:
             sums = pair_counts(coded)
         else:
-            possible = staged(candidates(coded, found[-1], length), "phrase_candidates")
+            possible = staged(candidates(coded, found[-1], length, min_count), "phrase_candidates")
             sums = count_candidates(coded, possible, length, per_trie)
         found.append(staged(sums.where(F.col("n") >= min_count), "phrases"))
     return words, reduce(DataFrame.union, found)

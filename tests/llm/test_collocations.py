@@ -59,6 +59,20 @@ def test_phrases_match_plain_counting(spark, per_trie, top):
     assert len(want) > 20 and sorted(map(tuple, got)) == want
 
 
+def test_rare_stretches_stay_out_of_tries(spark, monkeypatch):
+    """Any three of these words in a row are made of frequent pairs, but few occur often."""
+    rng = random.Random(6)
+    words = rng.choices("abcdefgh", k=2000)
+    text = " ".join(words) + "." + "x y z " * 50
+    in_tries = []
+    build = C.Trie.of
+    monkeypatch.setattr(C.Trie, "of", lambda phrases: in_tries.append(len(phrases)) or build(phrases))
+    got = C.collocations(spark.createDataFrame([("en", text)], "lang string, text string"), min_count=12).collect()
+    assert sorted(map(tuple, got)) == plain([("en", text)], 12, 2000)
+    stretches = Counter(zip(words, words[1:], words[2:]))
+    assert sum(in_tries) <= 6 + sum(n >= 12 for n in stretches.values()) < len(stretches) / 2
+
+
 def test_trie_counts_every_place():
     rng = np.random.default_rng(1)
     run = rng.zipf(1.3, 50_000).astype(np.int64) % 4000 - 50
