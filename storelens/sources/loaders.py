@@ -12,8 +12,8 @@ A loader
    rejected row as JSON and how many copies of it were delivered.
 
 Rows with a key shuffle once, on the key: the rows of one id are only its
-copies and versions, so no task gathers more than one id's deliveries.  In
-that partitioning a hash aggregate collapses copies (keeping their count)
+copies and versions, so no task gathers more than one id's deliveries, and
+large tables get more tasks instead of larger ones.  In that partitioning a hash aggregate collapses copies (keeping their count)
 and a window count per id finds ids with more than one version, with no
 further shuffle.  Rows without a key go to the quarantine directly, so
 however many there are they never meet in one task.  Everything is
@@ -36,6 +36,7 @@ from storelens.sources.schemas import (
     WEBSITE_PAGEVIEWS,
     WEBSITE_SESSIONS,
 )
+from storelens.sources.tables import ROWS_A_TASK, by_key
 
 QUARANTINE_SCHEMA = T.StructType(
     [
@@ -91,7 +92,7 @@ def _rules(table: str) -> LoadRules:
     raise KeyError(f"no load rules for table {table}")
 
 
-def tag_rows(df: DataFrame, table: str) -> DataFrame:
+def tag_rows(df: DataFrame, table: str, rows_a_task: int = ROWS_A_TASK) -> DataFrame:
     """Distinct delivered rows of ``table`` with their ``copies`` and the ``reason``
     they are rejected (NULL for a clean row); keyless rows come once per delivery."""
     rules = _rules(table)
@@ -99,8 +100,7 @@ def tag_rows(df: DataFrame, table: str) -> DataFrame:
     key = F.col(rules.key)
     rows = df.select(*columns)
     distinct_rows = (
-        rows.where(key.isNotNull())
-        .repartition(rules.key)
+        by_key(rows.where(key.isNotNull()), rules.key, rows_a_task)
         .groupBy(*columns)
         .agg(F.count(F.lit(1)).alias("copies"))
     )

@@ -48,6 +48,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str, schema: T.StructTy
     return spark.read.schema(declared).parquet(path)
 
 
+#: Rows that a task of ``by_key`` gets at most, on average.
+ROWS_A_TASK = 1 << 20
+
+
+def by_key(df: DataFrame, key: str, rows_a_task: int = ROWS_A_TASK) -> DataFrame:
+    """``df`` shuffled by ``key``, into more partitions than usual if it has many rows.
+
+    A task that sorts or groups its partition thus needs no more memory in a larger table.
+    The rows are counted first, which reads no more than the columns that ``df`` is filtered by."""
+    needed = -(-df.count() // rows_a_task)
+    usual = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(needed, key) if needed > usual else df.repartition(key)
+
+
 @dataclass(frozen=True)
 class ShopTables:
     """The shop's tables as lazily read DataFrames."""

@@ -14,8 +14,9 @@ import os
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
-from storelens.sources.loaders import clean_table
+from storelens.sources.loaders import clean_table, tag_rows
 from storelens.sources.schemas import SHOP_ORDERS
 from storelens.sources.tables import read_table
 from tests.conftest import data_root
@@ -55,6 +56,13 @@ def test_small_delivery_clean_rows_and_quarantine(spark):
     ])
 
 
+def test_large_tables_get_more_tasks_not_larger_ones(spark):
+    orders = spark.createDataFrame([_order(i % 3000, "49.99") for i in range(4000)], SHOP_ORDERS)
+    tagged = tag_rows(orders, "shop_orders", rows_a_task=50)
+    sizes = [r["count"] for r in tagged.groupBy(F.spark_partition_id().alias("task")).count().collect()]
+    assert sum(sizes) == 3000 and len(sizes) > 70 and max(sizes) < 100
+
+
 # Reject rules per table, as SQL over the delivered rows: required columns and
 # table checks in order; a key with differing rows is a conflict.
 RULES = {
@@ -105,8 +113,6 @@ def test_quarantine_matches_the_rules_on_odd_tables(spark, table):
 
 @pytest.mark.parametrize("table", sorted(RULES))
 def test_tagging_is_one_keyed_shuffle_of_hash_aggregates(spark, table):
-    from storelens.sources.loaders import tag_rows
-
     tagged = tag_rows(read_table(spark, os.path.join(data_root(), "odd"), table), table)
     plan = tagged._jdf.queryExecution().executedPlan().toString()
     assert "SortAggregate" not in plan
