@@ -17,7 +17,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from storelens.sources.loaders import clean_table, tag_rows
-from storelens.sources.schemas import SHOP_ORDERS
+from storelens.sources.schemas import SHOP_ORDERS, WEBSITE_PAGEVIEWS
 from storelens.sources.tables import read_table
 from tests.conftest import data_root
 from tests.oracle import assert_same_rows, duckdb_rows
@@ -63,6 +63,15 @@ def test_large_tables_get_more_tasks_not_larger_ones(spark):
     assert sum(sizes) == 3000 and len(sizes) > 70 and max(sizes) < 100
 
 
+def test_pageviews_of_one_session_are_spread_over_tasks(spark):
+    views = spark.createDataFrame([(i, T0, 7, "/home") for i in range(3000)], "website_pageview_id long, created_at timestamp, "
+                                  "website_session_id long, pageview_url string")
+    views = views.select(*(F.col(f.name).cast(f.dataType) for f in WEBSITE_PAGEVIEWS.fields))
+    tagged = tag_rows(views, "website_pageviews", rows_a_task=50)
+    sizes = [r["count"] for r in tagged.groupBy(F.spark_partition_id().alias("task")).count().collect()]
+    assert sum(sizes) == 3000 and len(sizes) > 50 and max(sizes) < 100
+
+
 # Reject rules per table, as SQL over the delivered rows: required columns and
 # table checks in order; a key with differing rows is a conflict.
 RULES = {
