@@ -13,9 +13,9 @@ A loader
 
 Rows with a key shuffle once, on the key: the rows of one id are only its
 copies and versions, so no task gathers more than one id's deliveries, and
-large tables get more tasks instead of larger ones.  In that partitioning a hash aggregate collapses copies (keeping their count)
-and a window count per id finds ids with more than one version, with no
-further shuffle.  Rows without a key go to the quarantine directly, so
+large tables get more tasks instead of larger ones.  In that partitioning a
+hash aggregate collapses copies (keeping their count) and a window count per
+id finds ids with more than one version, with no further shuffle.  Rows without a key go to the quarantine directly, so
 however many there are they never meet in one task.  Everything is
 deterministic, so loading the same input twice gives the same table.
 """

@@ -49,17 +49,25 @@ def read_table(spark: SparkSession, data_dir: str, name: str, schema: T.StructTy
 
 
 #: Rows that a task of ``by_key`` gets at most, on average.
-ROWS_A_TASK = 1 << 20
+ROWS_A_TASK = 1 << 19
 
 
 def by_key(df: DataFrame, key: str, rows_a_task: int = ROWS_A_TASK) -> DataFrame:
-    """``df`` shuffled by ``key``, into more partitions than usual if it has many rows.
+    """``df`` shuffled by ``key``, into more partitions the more rows it has.
 
     A task that sorts or groups its partition thus needs no more memory in a larger table.
-    The rows are counted first, which reads no more than the columns that ``df`` is filtered by."""
+    Large tables get a fixed number, as Spark merges other partitions by their compressed
+    size, and ids compress to few bytes.  The rows are counted first, which reads no more
+    than the columns that ``df`` is filtered by."""
     needed = -(-df.count() // rows_a_task)
     usual = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(needed, key) if needed > usual else df.repartition(key)
+    return df.repartition(max(needed, usual), key) if needed > 1 else df.repartition(key)
+
+
+def by_range(df: DataFrame, *keys: str, rows_a_task: int = ROWS_A_TASK) -> DataFrame:
+    """``df`` in partitions that follow one another in ``keys``, the more of them the more rows it has."""
+    needed = -(-df.count() // rows_a_task)
+    return df.repartitionByRange(needed, *keys) if needed > 1 else df
 
 
 @dataclass(frozen=True)

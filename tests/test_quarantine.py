@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from storelens.sources.loaders import clean_table, tag_rows
 from storelens.sources.schemas import SHOP_ORDERS, WEBSITE_PAGEVIEWS
-from storelens.sources.tables import read_table
+from storelens.sources.tables import by_key, read_table
 from tests.conftest import data_root
 from tests.oracle import assert_same_rows, duckdb_rows
 
@@ -63,6 +63,13 @@ def test_large_tables_get_more_tasks_not_larger_ones(spark):
     assert sum(sizes) == 3000 and len(sizes) > 70 and max(sizes) < 100
 
 
+def test_tasks_of_large_tables_are_not_merged(spark):
+    """Spark would merge partitions that compress well, however many rows they have."""
+    keyed = by_key(spark.range(4000), "id", rows_a_task=2000)
+    sizes = [r["count"] for r in keyed.groupBy(F.spark_partition_id().alias("task")).count().collect()]
+    assert sum(sizes) == 4000 and max(sizes) < 2400
+
+
 def test_pageviews_of_one_session_are_spread_over_tasks(spark):
     views = spark.createDataFrame([(i, T0, 7, "/home") for i in range(3000)], "website_pageview_id long, created_at timestamp, "
                                   "website_session_id long, pageview_url string")
