@@ -167,3 +167,8 @@ def test_conversion_model_weighted_fit_scores_like_a_per_session_fit(spark):
     worst = scores.join(direct, "website_session_id").agg(F.max(F.abs(F.col("score") - F.col("direct")))).first()[0]
     assert scores.count() == frame.count()
     assert worst < 1e-6
+
+
+def test_scoring_does_not_join_the_views_again(spark, sf0001):
+    scores = reports.session_conversion_model(spark, sf0001)
+    assert "Join" not in scores._jdf.queryExecution().optimizedPlan().toString()
