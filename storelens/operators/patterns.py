@@ -5,7 +5,8 @@ contain it after its earliest match, and sessions with the same pages left are o
 with a count, so the work follows the different ways through the site and not the
 number of sessions.
 
-A crawler session can hold a large share of all views.  No pattern can be longer than
+Most sessions are short, so their views are shuffled once and become one row for each
+way through the site.  A crawler session can hold a large share of all views.  No pattern can be longer than
 nearly all sessions are, so such a session is cut to the views that patterns of that
 length can tell apart, first in stretches of view ids and then as a whole.
 """
@@ -22,7 +23,11 @@ from pyspark.sql import functions as F
 
 from storelens.functions.expressions import canonical_path, ratio
 from storelens.operators.pages import next_views
-from storelens.sources.sinks import shared_dir
+from storelens.sources.sinks import shared_dir, staged
+from storelens.sources.tables import by_key
+
+# Sessions with more views are put together in several steps.
+LONG_SESSION = 4096
 
 
 def needed_steps(pages: Sequence[str], longest: int) -> list[str]:
@@ -54,18 +59,34 @@ def _shortened(pages: Column, longest: int) -> Column:
     return F.coalesce(cut(F.when(F.size(pages) > longest, pages)), pages)
 
 
-def _longest_pattern(steps: DataFrame, least: int) -> int:
-    """A length that fewer than ``least`` sessions exceed: a power of two, less one."""
-    bits = F.length(F.bin("count")).alias("bits")
-    sizes = steps.groupBy("website_session_id").count().groupBy(bits).agg(F.count(F.lit(1)).alias("n"))
+def _longest_pattern(sizes: DataFrame, least: int) -> int:
+    """A length that fewer than ``least`` sessions exceed: a power of two, less one.
+
+    ``sizes`` has numbers of pages (``size``) and of sessions with so many."""
+    bits = F.length(F.bin("size")).alias("bits")
     longer = 0
-    for row in sizes.orderBy(F.desc("bits")).collect():  # at most 63 rows
+    for row in sizes.groupBy(bits).agg(F.sum("sessions").alias("n")).orderBy(F.desc("bits")).collect():  # at most 63 rows
         longer += row["n"]
         if longer >= least:
             return 2 ** row["bits"] - 1
     return 0
 
 
+def _ways(views: DataFrame, buyers: DataFrame) -> DataFrame:
+    """Distinct ways through the site (``pages``, reloads left out), with the sessions that
+    took them and those of them that ordered.  Each session is put together in one task."""
+    viewed = F.array_sort(F.collect_set(F.struct("website_pageview_id", "pageview_url")))["pageview_url"]
+    changed = F.filter("viewed", lambda page, at: (at == 0) | (page != F.get("viewed", at - 1)))
+    return (
+        by_key(views.select("website_session_id", "website_pageview_id", "pageview_url"), "website_session_id")
+        .groupBy("website_session_id")
+        .agg(viewed.alias("viewed"))
+        .join(buyers, "website_session_id", "left")
+        .groupBy(changed.alias("pages"))
+        .agg(F.count(F.lit(1)).alias("sessions"), F.count("ordered").alias("ordering_sessions"))
+    )
+
+
 def session_paths(steps: DataFrame, longest: int, stretch: int = 1 << 20) -> DataFrame:
     """Per session its pages in order, as far as patterns of up to ``longest`` pages need them.
 
@@ -94,24 +115,40 @@ def page_sequence_patterns(pageviews: DataFrame, orders: DataFrame, min_sessions
     to the shared folder."""
     shared_dir(pageviews.sparkSession)
     views = pageviews.where(F.col("pageview_url").isNotNull()).withColumn("pageview_url", canonical_path("pageview_url"))
+    buyers = orders.select("website_session_id").distinct().withColumn("ordered", F.lit(1))
+    # At most one id for so many views, so a broadcast keeps crawlers from meeting in a task.
+    many = F.col("count") > min(stretch, LONG_SESSION)
+    crawlers = views.groupBy("website_session_id").count().where(many).select("website_session_id").checkpoint().hint("broadcast")
+    ways = staged(_ways(views.join(crawlers, "website_session_id", "left_anti"), buyers), "page_ways")
     steps = (
-        next_views(views, stretch)
+        next_views(views.join(crawlers, "website_session_id", "left_semi"), stretch)
         .where(~F.col("has_next") | (F.col("from_url") != F.col("to_url")))
         .select("website_session_id", "website_pageview_id", F.col("from_url").alias("page"))
         .checkpoint()
     )
-    n_sessions = steps.select("website_session_id").distinct().count()
+    one = F.lit(1).cast("long").alias("sessions")
+    sizes = ways.select(F.size("pages").cast("long").alias("size"), "sessions").union(
+        steps.groupBy("website_session_id").agg(F.count(F.lit(1)).alias("size")).select("size", one)
+    )
+    n_sessions = sizes.agg(F.sum("sessions")).first()[0] or 0
     least = max(min_sessions, -(-n_sessions * min_percent // 100))
-    common = (
-        steps.select("website_session_id", "page").distinct().groupBy("page").count().where(F.col("count") >= least)
+    viewed = ways.select(F.explode(F.array_distinct("pages")).alias("page"), "sessions").union(
+        steps.select("website_session_id", "page").distinct().select("page", one)
     )
-    paths = session_paths(steps.join(common, "page", "left_semi"), _longest_pattern(steps, least), stretch)
-    buyers = orders.select("website_session_id").distinct().withColumn("ordered", F.lit(1))
+    # Few pages are in so large a share of the sessions.
+    common = [r["page"] for r in viewed.groupBy("page").agg(F.sum("sessions").alias("n")).where(F.col("n") >= least).collect()]
+    longest = _longest_pattern(sizes, least)
     counts = (F.sum("sessions").alias("sessions"), F.sum("ordering_sessions").alias("ordering_sessions"))
+    rest = F.filter("pages", lambda page: page.isin(common))
+    crawled = session_paths(steps.where(F.col("page").isin(common)), longest, stretch).join(buyers, "website_session_id", "left")
     left = (
-        paths.join(buyers, "website_session_id", "left")
-        .groupBy(F.col("pages").alias("rest"))
-        .agg(F.count(F.lit(1)).alias("sessions"), F.count("ordered").alias("ordering_sessions"))
+        ways.select(rest.alias("pages"), "sessions", "ordering_sessions")
+        .groupBy("pages")
+        .agg(*counts)
+        .select(_shortened(F.col("pages"), longest).alias("rest"), "sessions", "ordering_sessions")
+        .union(crawled.select("pages", one, F.coalesce("ordered", F.lit(0)).cast("long")))
+        .groupBy("rest")
+        .agg(*counts)
         .withColumn("pattern", F.array().cast("array<string>"))
     )
     found = []

@@ -9,7 +9,7 @@ from collections import Counter
 
 import pytest
 
-from storelens.operators.patterns import needed_steps, page_sequence_patterns
+from storelens.operators.patterns import _ways, needed_steps, page_sequence_patterns
 from storelens.sources.schemas import SCHEMAS
 
 START = dt.datetime(2013, 3, 1)
@@ -75,3 +75,10 @@ def test_patterns_match_a_plain_count(spark, stretch):
 def test_no_views_give_no_patterns(spark):
     none = [spark.createDataFrame([], SCHEMAS[name]) for name in ("website_pageviews", "shop_orders")]
     assert page_sequence_patterns(*none).collect() == []
+
+
+def test_sessions_with_the_same_pages_become_one_row(spark):
+    views = [(10 * s + i, s, START, url) for s in range(50) for i, url in enumerate(["/home", "/home", "/cart", "/home"])]
+    buyers = spark.createDataFrame([(3, 1)], "website_session_id long, ordered int")
+    ways = _ways(spark.createDataFrame(views + views[:9], SCHEMAS["website_pageviews"]), buyers).collect()
+    assert [tuple(w) for w in ways] == [(["/home", "/cart", "/home"], 50, 1)]
