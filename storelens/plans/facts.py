@@ -21,9 +21,9 @@ from pyspark.sql import types as T
 
 from storelens.operators.sessions import FACT_COLUMNS, session_facts
 from storelens.sources.ranges import RangedTable, id_range, replacing
-from storelens.sources.schemas import SCHEMAS
-from storelens.sources.sinks import output_root, publish, read_published
-from storelens.sources.tables import ShopTables
+from storelens.sources.schemas import ROW_KEYS, SCHEMAS
+from storelens.sources.sinks import output_root, publish, read_published, staged
+from storelens.sources.tables import ShopTables, by_key, by_range
 
 
 def build_session_facts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -59,11 +59,10 @@ class SessionFactsRefresher:
     def last_applied(self) -> int:
         return int(self.facts.note() or -1)
 
-    def _seen(self, name: str, touched: DataFrame, ranges: list[int]) -> DataFrame:
-        """The rows of the ``touched`` sessions in all arrivals so far."""
+    def _seen(self, name: str) -> DataFrame:
+        """The rows of all arrivals so far, with their ``arrival`` and range of ``ids``."""
         schema = T.StructType([*SCHEMAS[_SEEN_TABLES[name]], *_SLOT])
-        seen = self.spark.read.schema(schema).parquet(f"{self.root}/seen_{name}").where(F.col("ids").isin(ranges))
-        return seen.drop("arrival", "ids").join(touched, "website_session_id", "left_semi")
+        return self.spark.read.schema(schema).parquet(f"{self.root}/seen_{name}")
 
     def refresh(self, arrival: int, sessions: DataFrame, pageviews: DataFrame, orders: DataFrame) -> DataFrame:
         """Apply arrival number ``arrival`` (numbers rise) and return the fact table."""
@@ -73,16 +72,24 @@ class SessionFactsRefresher:
             arrived = {"sessions": sessions, "pageviews": pageviews, "orders": orders}
             for name, df in arrived.items():
                 (
-                    df.withColumn("arrival", F.lit(arrival))
+                    by_range(df, "website_session_id", ROW_KEYS[_SEEN_TABLES[name]])
+                    .withColumn("arrival", F.lit(arrival))
                     .withColumn("ids", ids)
                     .write.mode("overwrite")
                     .option("partitionOverwriteMode", "dynamic")
                     .partitionBy("arrival", "ids")
                     .parquet(f"{self.root}/seen_{name}")
                 )
-            touched = reduce(DataFrame.union, (df.select("website_session_id") for df in arrived.values())).distinct()
-            ranges = [r[0] for r in touched.select(ids).distinct().collect()]
-            changed = session_facts(*(self._seen(name, touched, ranges) for name in arrived))
+            seen = {name: self._seen(name) for name in arrived}
+            new = (df.where(F.col("arrival") == arrival).select("website_session_id", "ids") for df in seen.values())
+            touched = staged(reduce(DataFrame.union, new).distinct(), "touched_sessions")
+            ranges = [r[0] for r in touched.select("ids").distinct().collect()]
+            rows = {name: df.where(F.col("ids").isin(ranges)).drop("arrival", "ids") for name, df in seen.items()}
+            # Facts start from sessions, so only these are picked.  To pick the views too would
+            # bring all views of a crawler together in one task.
+            of_touched = by_key(touched.select("website_session_id"), "website_session_id")
+            rows["sessions"] = rows["sessions"].join(of_touched, "website_session_id", "left_semi")
+            changed = session_facts(*rows.values())
             self.facts.merge(changed, replacing(["website_session_id"]), note=str(arrival))
         facts = self.facts.read()
         return session_facts(sessions, pageviews, orders).limit(0) if facts is None else facts

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from storelens.sources.ranges import RangedTable, id_range, replacing
+from storelens.sources.tables import by_range
 
 
 def test_merges_touch_only_their_ranges(spark, tmp_path):
@@ -36,3 +37,10 @@ def test_an_unfinished_merge_is_invisible(spark, tmp_path):
     table.merge(rows, replacing(["id"]), "1")
     rows.write.parquet(os.path.join(tmp_path, "t", "v=9", "_range=0"))
     assert table.read().count() == 1
+
+
+def test_large_arrivals_are_written_by_more_tasks(spark):
+    """One session has all rows, so only the second key tells them apart."""
+    rows = spark.range(4000).withColumn("session", F.lit(1))
+    parts = by_range(rows, "session", "id", rows_a_task=1000).groupBy(F.spark_partition_id()).count().collect()
+    assert len(parts) == 4 and max(p["count"] for p in parts) < 1600
