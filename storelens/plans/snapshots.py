@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from storelens.plans.loading import load_order_item_refunds, load_table
 from storelens.sources.schemas import ROW_KEYS
 from storelens.sources.sinks import latest_commit, new_version, output_root, publish, read_published
+from storelens.sources.tables import by_key
 
 # Table, the table its rows refer to, and the column that does; parents come first.
 REFERENCES = (
@@ -52,8 +53,10 @@ def publish_shop_snapshot(spark: SparkSession, data_dir: str, root: str | None =
             clean = load_table(spark, data_dir, table, f"{root}/loads")
         kept, orphans = clean, clean.limit(0)
         if parent:
-            parents = spark.read.parquet(f"{folder}/{parent}").select(reference)
-            kept, orphans = clean.join(parents, reference, "left_semi"), clean.join(parents, reference, "left_anti")
+            # Few parents are missing, however many rows one parent has.  Clean rows always name one.
+            parents = by_key(spark.read.parquet(f"{folder}/{parent}").select(reference), reference)
+            missing = clean.select(reference).distinct().join(parents, reference, "left_anti")
+            kept, orphans = clean.join(missing, reference, "left_anti"), clean.join(missing, reference, "left_semi")
         kept.select(*clean.columns).write.parquet(f"{folder}/{table}")
         set_aside = orphans.select(
             F.lit(table).alias("table_name"), F.col(key).cast("string").alias("row_key"), F.lit("orphan").alias("reason"),
@@ -69,7 +72,7 @@ def publish_shop_snapshot(spark: SparkSession, data_dir: str, root: str | None =
 def _outcome(spark: SparkSession, table: str, key: str, loads: str, folder: str) -> DataFrame:
     """One row: how many delivered rows of ``table`` were repeated, rejected, orphaned and published."""
     # All rows of an id are rejected together, or the id has a single clean row.
-    ids = read_published(spark, loads, f"{table}_tagged").groupBy(key).agg(
+    ids = by_key(read_published(spark, loads, f"{table}_tagged"), key).groupBy(key).agg(
         F.sum("copies").alias("n"), F.max(F.col("reason").isNotNull().cast("int")).alias("rejected")
     )
     total = ids.agg(F.sum("n").alias("n"), F.count("*").alias("ids"), F.sum("rejected").alias("rejected"))
