@@ -54,8 +54,8 @@ class RangedTable:
         ]
         return self.spark.read.parquet(*paths) if paths else None
 
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], note: str | None = None) -> None:
-        """Replace the rows of every range in ``changes`` by ``combine(rows, changes)``.
+    def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], note: str | None = None) -> set[int]:
+        """Replace the rows of every range in ``changes`` by ``combine(rows, changes)``; return these ranges.
 
         Only the numbers of the touched ranges reach the driver."""
         in_range = F.coalesce(self.range_of.cast("long"), F.lit(-1))
@@ -73,6 +73,7 @@ class RangedTable:
             )
         commit = [(r, version, None) for r in sorted(touched)] + [(None, version, note)]
         self.spark.createDataFrame(commit, _COMMITS).coalesce(1).write.mode("append").json(f"{self.root}/{self.name}/_commits")
+        return touched
 
 
 def id_range(column: str, bits: int = 20) -> Column:

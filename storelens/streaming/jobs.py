@@ -1,25 +1,21 @@
 """Live versions of the shop's reports as Structured Streaming queries.
 
 Each job reads a landing folder of Parquet files (the feed's deliveries) with
-the table's declared schema, de-duplicates repeated deliveries by id in the
-query's state (so a copy arriving days later still counts once, and nothing
-is dropped for lateness: no watermark ever discards a row), aggregates, and
-hands every micro-batch to an exactly-once result table
-(``storelens.streaming.sinks``).  Checkpoints live under the job's folder in
-the shared checkpoint directory, so a restarted job resumes where it stopped.
-
-Distinct sessions per group are counted by a second de-duplication on
-(group, session) in a query of its own; the two result tables are joined by
-group when read.  The session-order conversion joins the two streams by
-session id without a time bound: both sides stay in state, so an order that
-arrives before or long after its session is still paired exactly once.
+the table's declared schema and hands every micro-batch to an exactly-once
+result table (``storelens.streaming.sinks``).  A copy arriving days later still
+counts once, and nothing is dropped for lateness: no watermark ever discards a
+row.  Checkpoints live under the job's folder in the shared checkpoint
+directory, so a restarted job resumes where it stopped.
+
+Jobs over few ids de-duplicate and aggregate in the query's state.  Views per
+page would need every id ever seen there, one look-up a row.  They keep the delivered rows in a ranged table instead, and each
+batch is merged and counted in bulk, in the months or id ranges it touches.
 
 ``run`` drives a job with ``availableNow`` (process what has landed, then
 stop); a scheduler calls it again as files land, or a long-running
 deployment passes ``processingTime`` instead.
 
-That state grows with the ids seen (every view id, every session and order
-of the join), so by default a job keeps it in RocksDB: on executor disk,
+State grows with the ids seen, so by default a job keeps it in RocksDB: on executor disk,
 with only a block cache in memory, and changelogs checkpointed to the shared
 folder.  The provider is recorded in a query's checkpoint on its first run;
 pass ``state_store_provider=None`` to keep the session's own setting.  The
@@ -42,7 +38,7 @@ from storelens.functions.expressions import count_if, hour_start, sum_if
 from storelens.operators.orders import latest_order_row
 from storelens.sources.ranges import RangedTable, id_range
 from storelens.sources.schemas import SCHEMAS
-from storelens.streaming.sinks import accumulate, upsert
+from storelens.streaming.sinks import accumulate, recount, upsert
 
 
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -93,29 +89,17 @@ def run(queries: list[StreamingQuery]) -> None:
 
 
 def _counts_by(job: StreamJob, name: str, views: DataFrame, keys: list[str], range_of: Column) -> list[StreamingQuery]:
-    """Two queries: distinct views per group, and distinct sessions per group."""
-    by_view = views.dropDuplicates(["website_pageview_id"]).groupBy(*keys).agg(F.count(F.lit(1)).alias("views"))
-    by_session = (
-        views.select(*keys, "website_session_id")
-        .dropDuplicates([*keys, "website_session_id"])
-        .groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("sessions"))
-    )
-    return [
-        job.start(f"{name}_views", by_view, "update", upsert(job.ranged(f"{name}_views", range_of), keys)),
-        job.start(f"{name}_sessions", by_session, "update", upsert(job.ranged(f"{name}_sessions", range_of), keys)),
-    ]
+    """Distinct views and distinct sessions per group."""
 
+    def count(rows: DataFrame) -> DataFrame:
+        by_session = rows.groupBy(*keys, "website_session_id").agg(F.count(F.lit(1)).alias("views"))
+        return by_session.groupBy(*keys).agg(F.sum("views").alias("views"), F.count(F.lit(1)).alias("sessions"))
 
-def _month(day: str) -> Column:
-    return F.year(day) * 12 + F.month(day)
+    return [job.start(name, views, "append", recount(job.ranged(f"{name}_rows", range_of), job.ranged(name, range_of), count))]
 
 
-def _join_counts(job: StreamJob, name: str, keys: list[str]) -> DataFrame:
-    views = job.table(f"{name}_views")
-    sessions = job.table(f"{name}_sessions")
-    cond = [views[k].eqNullSafe(sessions[k]) for k in keys]
-    return views.join(sessions, cond, "inner").select(*[views[k] for k in keys], "views", "sessions")
+def _month(day: str) -> Column:
+    return F.year(day) * 12 + F.month(day)
 
 
 # Daily views and sessions per billing-page variant.
@@ -131,7 +115,7 @@ def start_daily_billing_views(job: StreamJob, landing_dir: str, variants=P.BILLI
 
 
 def daily_billing_views(job: StreamJob) -> DataFrame:
-    return _join_counts(job, "daily_billing_views", ["day", "billing_page"])
+    return job.table("daily_billing_views")
 
 
 # Hourly views and sessions per page.
@@ -147,7 +131,7 @@ def start_hourly_url_views(job: StreamJob, landing_dir: str) -> list[StreamingQu
 
 
 def hourly_url_views(job: StreamJob) -> DataFrame:
-    return _join_counts(job, "hourly_url_views", ["hour", "pageview_url"])
+    return job.table("hourly_url_views")
 
 
 # Monthly sessions per first-review channel.

@@ -7,9 +7,8 @@ replays after a restart is recognised and skipped: nothing is lost (the checkpoi
 replays uncommitted input) and nothing is counted twice.
 
 ``upsert`` replaces rows by key (for aggregates in update mode, whose batch rows carry the
-new totals); ``accumulate`` adds batch values to the stored ones (for append-mode streams
-whose rows each count once).  Keys compare NULL-safely, so a NULL page path is a key of
-its own.
+new totals); ``recount`` keeps the rows themselves and needs no state in the query.  Keys
+compare NULL-safely, so a NULL page path is a key of its own.
 """
 
 from __future__ import annotations
@@ -39,6 +38,22 @@ def upsert(table: RangedTable, keys: list[str]) -> BatchFn:
     return _merging(table, replacing(keys))
 
 
+def recount(rows: RangedTable, counts: RangedTable, count: Callable[[DataFrame], DataFrame]) -> BatchFn:
+    """foreachBatch function that keeps each delivered row once in ``rows`` and counts the batch's ranges anew.
+
+    Both tables have the same ranges.  Merging a replayed batch into ``rows`` again changes nothing."""
+
+    def apply(batch: DataFrame, epoch: int) -> None:
+        done = counts.note()
+        if done is not None and int(done) >= epoch:
+            return
+        touched = rows.merge(batch.distinct(), lambda old, new: old.unionByName(new).distinct())
+        if touched:
+            counts.merge(count(rows.read(touched)), lambda old, new: new, note=str(epoch))
+
+    return apply
+
+
 def accumulate(table: RangedTable, keys: list[str], values: list[str]) -> BatchFn:
     """foreachBatch function adding the batch's ``values`` per key to the stored ones."""
 
