@@ -8,8 +8,10 @@ row.  Checkpoints live under the job's folder in the shared checkpoint
 directory, so a restarted job resumes where it stopped.
 
 Jobs over few ids de-duplicate and aggregate in the query's state.  Views per
-page would need every id ever seen there, one look-up a row.  They keep the delivered rows in a ranged table instead, and each
-batch is merged and counted in bulk, in the months or id ranges it touches.
+page and the session-order conversion would need every id ever seen there, one
+look-up a row.  They keep the delivered rows in a ranged table instead, and each
+batch is merged and counted in bulk, in the months or id ranges it touches.  An
+order that arrives before or long after its session is thus still counted once.
 
 ``run`` drives a job with ``availableNow`` (process what has landed, then
 stop); a scheduler calls it again as files land, or a long-running
@@ -34,11 +36,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from storelens import params as P
 from storelens.functions.channels import FIRST_REVIEW_CHANNELS
-from storelens.functions.expressions import count_if, hour_start, sum_if
+from storelens.functions.expressions import count_if, hour_start, ratio, sum_if
 from storelens.operators.orders import latest_order_row
 from storelens.sources.ranges import RangedTable, id_range
 from storelens.sources.schemas import SCHEMAS
-from storelens.streaming.sinks import accumulate, recount, upsert
+from storelens.streaming.sinks import recount, upsert
 
 
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -182,36 +184,30 @@ def order_table(job: StreamJob) -> DataFrame:
 # Monthly sessions, orders and conversion from two streams.
 
 def start_session_conversion(job: StreamJob, sessions_dir: str, orders_dir: str) -> list[StreamingQuery]:
-    sessions = job.read("website_sessions", sessions_dir).dropDuplicates(["website_session_id"]).select(
+    """Keep the rows of both streams by session id, so an order meets its session whenever either arrives."""
+    started = job.read("website_sessions", sessions_dir).select(
         "website_session_id", F.year("created_at").alias("yr"), F.month("created_at").alias("mo")
     )
-    orders = job.read("shop_orders", orders_dir).dropDuplicates(["order_id"]).select(
-        F.col("website_session_id").alias("order_session_id"), "order_id"
-    )
-    per_month = sessions.groupBy("yr", "mo").agg(F.count(F.lit(1)).alias("sessions"))
-    # Stream-stream inner join with no time bound: each (session, order) pair is emitted once.
-    pairs = sessions.join(orders, F.col("website_session_id") == F.col("order_session_id"), "inner").select(
-        "yr", "mo", F.lit(1).cast("bigint").alias("orders")
-    )
-    return [
-        job.start("sessions_by_month", per_month, "update", upsert(job.ranged("sessions_by_month"), ["yr", "mo"])),
-        job.start("orders_by_month", pairs, "append", accumulate(job.ranged("orders_by_month"), ["yr", "mo"], ["orders"])),
-    ]
+    bought = job.read("shop_orders", orders_dir).select("website_session_id", "order_id")
+    ids = id_range("website_session_id").alias("ids")
+
+    def count(rows: DataFrame) -> DataFrame:
+        sessions = rows.groupBy("website_session_id").agg(
+            F.max("yr").alias("yr"), F.max("mo").alias("mo"), F.count("order_id").alias("orders")
+        )
+        return sessions.where(F.col("yr").isNotNull()).groupBy(ids, "yr", "mo").agg(
+            F.count(F.lit(1)).alias("sessions"), F.sum("orders").alias("orders")
+        )
+
+    rows, counts = job.ranged("session_order_rows", ids), job.ranged("session_conversion", F.col("ids"))
+    return [job.start("session_conversion", started.unionByName(bought, allowMissingColumns=True), "append", recount(rows, counts, count))]
 
 
 def session_conversion(job: StreamJob) -> DataFrame:
-    sessions = job.table("sessions_by_month")
-    orders = job.table("orders_by_month")
-    if orders is None:
-        joined = sessions.withColumn("orders", F.lit(0).cast("bigint"))
-    else:
-        joined = sessions.join(orders, ["yr", "mo"], "left").withColumn(
-            "orders", F.coalesce(F.col("orders"), F.lit(0)).cast("bigint")
-        )
-    return joined.select(
-        "yr", "mo", "sessions", "orders",
-        F.try_divide(F.col("orders").cast("double"), F.col("sessions").cast("double")).alias("conv_rate"),
+    months = job.table("session_conversion").groupBy("yr", "mo").agg(
+        F.sum("sessions").alias("sessions"), F.sum("orders").alias("orders")
     )
+    return months.withColumn("conv_rate", ratio("orders", "sessions"))
 
 
 # Carts that led to no order within a day.

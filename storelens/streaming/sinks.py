@@ -16,7 +16,6 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from storelens.sources.ranges import RangedTable, replacing
 
@@ -52,15 +51,3 @@ def recount(rows: RangedTable, counts: RangedTable, count: Callable[[DataFrame],
             counts.merge(count(rows.read(touched)), lambda old, new: new, note=str(epoch))
 
     return apply
-
-
-def accumulate(table: RangedTable, keys: list[str], values: list[str]) -> BatchFn:
-    """foreachBatch function adding the batch's ``values`` per key to the stored ones."""
-
-    def summed(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*keys).agg(*[F.sum(v).cast("bigint").alias(v) for v in values])
-
-    def apply(batch: DataFrame, epoch: int) -> None:
-        _merging(table, lambda rows, new: summed(rows.unionByName(new)))(summed(batch), epoch)
-
-    return apply

@@ -27,3 +27,17 @@ def test_hourly_views(spark, tmp_path):
         _run(J.start_hourly_url_views(job, f"{tmp_path}/website_pageviews/*/*.parquet"))
     counts = {r["pageview_url"]: (r["views"], r["sessions"]) for r in J.hourly_url_views(job).collect()}
     assert counts == {"/home": (3, 2), None: (1, 1)}
+
+
+def test_session_conversion(spark, tmp_path):
+    job = J.StreamJob(spark, str(tmp_path / "state"))
+    sessions = [[(7, T0)], [(7, T0), (8, T0)]]
+    orders = [[(1, 8), (2, 99)], [(1, 8), (3, 7)]]
+    for number in range(2):
+        started = [tuple({"website_session_id": i, "created_at": at}.get(c) for c in SCHEMAS["website_sessions"].names)
+                   for i, at in sessions[number]]
+        _land(spark, tmp_path, "website_sessions", number, started)
+        _land(spark, tmp_path, "shop_orders", number, [(order, session, T0, 1, None) for order, session in orders[number]])
+        folders = (f"{tmp_path}/{table}/*/*.parquet" for table in ("website_sessions", "shop_orders"))
+        _run(J.start_session_conversion(job, *folders))
+    assert [tuple(r) for r in J.session_conversion(job).collect()] == [(2013, 3, 2, 2, 1.0)]
