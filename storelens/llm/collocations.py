@@ -5,10 +5,11 @@ short to long: a candidate is a stretch of text whose two shorter parts, all but
 word and all but its first, may be frequent.  Candidates that the tasks' tallies don't
 show to be rare go into double-array tries of bounded size.  Every task moves all
 positions of its texts through a trie at once, word by word, and counts where they
-arrive; the tasks' counts are then added up.
+arrive; the tasks' counts are then added up, as arrays in the order of the trie's phrases.
 
 Pairs are the exception: nearly every pair of frequent words is a candidate, so they are
-counted by a shuffle of partial sums alone.
+counted by a shuffle of partial sums alone.  To keep this small, frequent words are
+numbered, and two numbers are shuffled as one.
 """
 
 from __future__ import annotations
@@ -18,10 +19,12 @@ from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import Broadcast
@@ -37,6 +40,9 @@ _MIXER = np.uint64(0x9E3779B97F4A7C15)
 # Phrases in one trie; it takes about 50 bytes for each on every worker.
 TRIE_PHRASES = 1_000_000
 
+# Counts that a task sends in one row.
+COUNTS_A_ROW = 4096
+
 # Texts that a task looks at together.
 TEXTS_AT_ONCE = 1024
 
@@ -53,23 +59,20 @@ def split_words(text: bytes | None) -> list[bytes]:
 
 
 def word_codes(lang: str, words: list[bytes]) -> np.ndarray:
-    """64-bit hashes of the words of a language; the end of a piece is 0."""
-    codes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-    ends = codes == np.uint64(xxhash.xxh3_64_intdigest(_END))
-    codes ^= np.uint64(xxhash.xxh64_intdigest(lang.encode()))
-    codes[ends] = 0
-    return codes.view(np.int64)
+    """64-bit hashes of the words of a language, equal to Spark's ``xxhash64(lang, word)``."""
+    seed = xxhash.xxh64_intdigest(lang.encode(), 42)
+    return np.fromiter(map(xxhash.xxh64_intdigest, words, repeat(seed)), np.uint64, len(words)).view(np.int64)
 
 
-def _numbered_words(batch: pa.RecordBatch) -> Iterator[tuple[str, pa.Array, np.ndarray, np.ndarray, np.ndarray]]:
-    """Per language of a batch (lang, text): its distinct words and their codes, and the texts one
-    after the other, each word as its place among these, with the end of each text."""
+def _distinct_words(batch: pa.RecordBatch) -> Iterator[tuple[str, pa.Array, np.ndarray, np.ndarray]]:
+    """Per language of a batch (lang, text): its distinct words, and the texts one after the
+    other, each word as its place among these, with the end of each text."""
     texts = defaultdict(list)
     for lang, text in zip(*(c.to_pylist() for c in batch.columns)):
         texts[lang].append(split_words(text))
     for lang, own in texts.items():
         words = pa.array(chain.from_iterable(own), pa.binary()).dictionary_encode()
-        yield lang, words.dictionary, word_codes(lang, words.dictionary.to_pylist()), words.indices.to_numpy(), np.cumsum([*map(len, own)])
+        yield lang, words.dictionary, words.indices.to_numpy(), np.cumsum([*map(len, own)])
 
 
 def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,31 +82,58 @@ def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
-    """lang, word, code and n for all words of ``docs`` (lang, text as binary)."""
+    """lang, word and n for all words of ``docs`` (lang, text as binary)."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches):
-            for lang, words, codes, places, _ in _numbered_words(batch):
+            for lang, words, places, _ in _distinct_words(batch):
                 langs = pa.repeat(pa.scalar(lang, pa.string()), len(words))
-                columns = [langs, words, pa.array(codes), pa.array(np.bincount(places, minlength=len(words)))]
-                counted = pa.RecordBatch.from_arrays(columns, names=["lang", "word", "code", "n"])
-                yield counted.filter(pa.array(codes != 0))
+                columns = [langs, words, pa.array(np.bincount(places, minlength=len(words)))]
+                counted = pa.RecordBatch.from_arrays(columns, names=["lang", "word", "n"])
+                yield counted.filter(pc.not_equal(words, pa.scalar(_END, pa.binary())))
 
-    counted = docs.mapInArrow(count, "lang string, word binary, code long, n long")
-    sums = counted.groupBy("lang", "word", "code").agg(F.sum("n").alias("n"))
+    counted = docs.mapInArrow(count, "lang string, word binary, n long")
+    sums = counted.groupBy("lang", "word").agg(F.sum("n").alias("n"))
     return sums.withColumn("word", F.col("word").cast("string"))
 
 
-# Bit filters: which words or phrases may be frequent.
+def _numbers(known: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """The place of each code among the sorted ``known`` ones, from 1; 0 for all others."""
+    if not len(known):
+        return np.zeros(len(codes), np.int32)
+    place = np.searchsorted(known, codes, "right")
+    return np.where(known[place - 1] == codes, place, 0).astype(np.int32)
+
+
+def numbered_words(frequent: DataFrame) -> tuple[DataFrame, Broadcast]:
+    """``frequent`` words (lang, word, n) with their ``number``, and the sorted codes that it comes from.
+
+    The codes take 8 bytes for each frequent word on every worker."""
+    coded = frequent.withColumn("code", F.xxhash64("lang", "word"))
+    codes = np.unique(coded.select("code").toArrow().column(0).to_numpy())
+    known = frequent.sparkSession.sparkContext.broadcast(codes)
+
+    @F.pandas_udf("long")
+    def number(code: pd.Series) -> pd.Series:
+        return pd.Series(_numbers(known.value, code.to_numpy()).astype(np.int64))
+
+    return coded.withColumn("number", number("code")).drop("code"), known
+
+
+# Bit filters: which phrases may be frequent.
+
+def _factor(place: int) -> int:
+    """What to multiply the word at this place by; the product stays below 2^60."""
+    return pow(0x9E3779B1, place + 1, 1 << 29)
+
 
 def may_be_frequent(phrases: DataFrame, length: int) -> np.ndarray:
     """A filter that holds all ``phrases`` of this length, as one bit each.
 
     Its size is fixed.  However full it gets, it lets no frequent phrase go."""
-    codes = [F.get("phrase", F.lit(i)) for i in range(length)]
-    mixed = codes[0]
-    for place, code in enumerate(codes[1:], 1):
-        mixed = mixed.bitwiseXOR(F.shiftrightunsigned(code, 20 * place))
+    mixed = F.lit(0)
+    for place in range(length):
+        mixed = mixed.bitwiseXOR(F.shiftright(F.get("phrase", F.lit(place)) * _factor(place), 20))
     bit = mixed.bitwiseAND(F.lit((1 << _FILTER_BITS) - 1)) + 1
     parts = phrases.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")
@@ -115,18 +145,18 @@ def may_be_frequent(phrases: DataFrame, length: int) -> np.ndarray:
 
 
 def _held(held: np.ndarray, windows: np.ndarray) -> np.ndarray:
-    mixed = windows[:, 0].astype(np.uint64)
-    for place in range(1, windows.shape[1]):
-        mixed = mixed ^ (windows[:, place].astype(np.uint64) >> np.uint64(20 * place))
-    bit = (mixed & np.uint64((1 << _FILTER_BITS) - 1)).astype(np.int64)
+    mixed = np.zeros(len(windows), np.int64)
+    for place in range(windows.shape[1]):
+        mixed ^= (windows[:, place] * _factor(place)) >> 20
+    bit = mixed & ((1 << _FILTER_BITS) - 1)
     return (held[bit >> 3] >> (bit & 7)) & 1 == 1
 
 
-# Texts as one run of word codes; 0 is a rare word or the end of a piece.
+# Texts as one run of word numbers; 0 is a rare word or the end of a piece.
 
 def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
     for batch in _slices(batches):
-        yield np.frombuffer(b"".join(batch.column(0).to_pylist()), np.int64)
+        yield np.frombuffer(b"".join(batch.column(0).to_pylist()), np.int32).astype(np.int64)
 
 
 def _windows(run: np.ndarray, length: int) -> np.ndarray:
@@ -140,31 +170,42 @@ def _windows(run: np.ndarray, length: int) -> np.ndarray:
     return windows[whole]
 
 
-def _tallied(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct rows and how often each occurs; rows are told apart by 64-bit hashes."""
-    if not len(windows):
-        return windows, np.zeros(0, np.int64)
-    key = windows[:, 0].astype(np.uint64)
-    for column in windows[:, 1:].T:
-        key = (key ^ (key >> np.uint64(32))) * _MIXER + column.view(np.uint64)
+def _packed(windows: np.ndarray) -> np.ndarray:
+    """The same stretches with two words in each number."""
+    keys = windows[:, ::2] << 32
+    keys[:, : windows.shape[1] // 2] |= windows[:, 1::2]
+    return keys
+
+
+def _tallied(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct rows and how often each occurs; rows of several numbers are told apart by 64-bit hashes."""
+    if keys.shape[1] == 1:
+        distinct, n = np.unique(keys[:, 0], return_counts=True)
+        return distinct[:, None], n
+    if not len(keys):
+        return keys, np.zeros(0, np.int64)
+    key = keys[:, 0].astype(np.uint64)
+    for column in keys[:, 1:].T:
+        key = (key ^ (key >> np.uint64(32))) * _MIXER + column.astype(np.uint64)
     order = np.argsort(key)
     key = key[order]
     starts = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
-    return windows[order[starts]], np.diff(starts, append=len(key))
+    return keys[order[starts]], np.diff(starts, append=len(key))
 
 
 def _sums(coded: DataFrame, length: int, chosen: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
     """phrase and n for the ``chosen`` stretches of ``length`` words."""
-    words = [f"word{place}" for place in range(length)]
+    keys = [f"key{place}" for place in range((length + 1) // 2)]
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for run in _runs(batches):
-            phrases, n = _tallied(chosen(_windows(run, length)))
-            yield pa.RecordBatch.from_arrays([*map(pa.array, phrases.T), pa.array(n)], names=[*words, "n"])
+            distinct, n = _tallied(_packed(chosen(_windows(run, length))))
+            yield pa.RecordBatch.from_arrays([*map(pa.array, distinct.T), pa.array(n)], names=[*keys, "n"])
 
-    # Words in columns of their own have a fixed width, so the sums are a hash aggregate.
-    counted = coded.mapInArrow(count, ", ".join(f"{name} long" for name in [*words, "n"]))
-    return counted.groupBy(*words).agg(F.sum("n").alias("n")).select(F.array(*words).alias("phrase"), "n")
+    # Keys in columns of their own have a fixed width, so the sums are a hash aggregate.
+    counted = coded.mapInArrow(count, ", ".join(f"{name} long" for name in [*keys, "n"]))
+    words = [half for key in keys for half in (F.shiftright(key, 32), F.col(key).bitwiseAND(F.lit((1 << 32) - 1)))]
+    return counted.groupBy(*keys).agg(F.sum("n").alias("n")).select(F.array(*words[:length]).alias("phrase"), "n")
 
 
 def _batch(phrases: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
@@ -173,14 +214,13 @@ def _batch(phrases: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([listed, pa.array(n)], names=["phrase", "n"])
 
 
-def coded_texts(docs: DataFrame, frequent: DataFrame) -> DataFrame:
-    """``codes`` of the words of ``docs`` (lang, text as binary), 8 bytes each; words that aren't ``frequent`` are 0."""
-    held = docs.sparkSession.sparkContext.broadcast(may_be_frequent(frequent, 1))
+def coded_texts(docs: DataFrame, known: Broadcast) -> DataFrame:
+    """The numbers of the words of ``docs`` (lang, text as binary) as ``codes``, 4 bytes each; words that aren't ``known`` are 0."""
 
     def code(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches):
-            for _, _, codes, places, ends in _numbered_words(batch):
-                run = np.where(_held(held.value, codes[:, None]), codes, 0)[places]
+            for lang, words, places, ends in _distinct_words(batch):
+                run = _numbers(known.value, word_codes(lang, words.to_pylist()))[places]
                 texts = [run[start:end].tobytes() for start, end in zip([0, *ends[:-1]], ends)]
                 yield from pa.table({"codes": pa.array(texts, pa.binary())}).to_batches()
 
@@ -339,13 +379,15 @@ def count_candidates(coded: DataFrame, phrases: DataFrame, length: int, per_trie
         if not len(own):
             continue
         trie = spark.sparkContext.broadcast(Trie.of(own.flatten().to_numpy().reshape(-1, length)))
-        counted = coded.mapInArrow(_counter(trie), _COUNTED).groupBy("phrase").agg(F.sum("n").alias("n"))
-        sums.append(staged(counted, "phrase_counts"))
+        counted = coded.mapInArrow(_counter(trie), "start long, counts binary")
+        sums.append(staged(counted.groupBy("start").applyInArrow(_adder(trie), _COUNTED), "phrase_counts"))
         trie.destroy()
     return reduce(DataFrame.union, sums) if sums else spark.createDataFrame([], _COUNTED)
 
 
 def _counter(trie: Broadcast):
+    """Counts the trie's phrases in a task's texts; a row has those of ``COUNTS_A_ROW`` phrases from ``start`` on."""
+
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         size = len(trie.value.base)
         total, nodes = np.zeros(size, np.int64), []
@@ -357,17 +399,34 @@ def _counter(trie: Broadcast):
         if nodes:
             total += np.bincount(np.concatenate(nodes), minlength=size)
         n = total[trie.value.ends]
-        yield _batch(trie.value.alphabet[trie.value.words[n > 0] - 1], n[n > 0])
+        starts = [start for start in range(0, len(n), COUNTS_A_ROW) if n[start : start + COUNTS_A_ROW].any()]
+        counts = [n[start : start + COUNTS_A_ROW].tobytes() for start in starts]
+        yield pa.RecordBatch.from_arrays([pa.array(starts, pa.int64()), pa.array(counts, pa.binary())], names=["start", "counts"])
 
     return count
 
 
-def frequent_phrases(docs: DataFrame, min_count: int, longest: int, per_trie: int) -> tuple[DataFrame, DataFrame]:
-    """All words (lang, word, code, n) and all frequent phrases, words included (phrase, n)."""
+def _adder(trie: Broadcast):
+    """Adds up the tasks' counts of the same phrases."""
+
+    def add(rows: pa.Table) -> pa.Table:
+        n = sum(np.frombuffer(counts.as_buffer(), np.int64) for counts in rows["counts"])
+        start = rows["start"][0].as_py()
+        words = trie.value.words[start : start + len(n)]
+        return pa.Table.from_batches([_batch(trie.value.alphabet[words - 1], n)])
+
+    return add
+
+
+def frequent_phrases(docs: DataFrame, min_count: int, longest: int, per_trie: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """All words (lang, word, n), the frequent ones with their number, and all frequent phrases, words included (phrase, n)."""
     docs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.col("text").cast("binary").alias("text"))
     words = staged(word_counts(docs), "phrase_words")
-    found = [words.where(F.col("n") >= min_count).select(F.array("code").alias("phrase"), "n")]
-    coded = staged(coded_texts(docs, found[0]), "phrase_texts")
+    frequent, known = numbered_words(words.where(F.col("n") >= min_count))
+    frequent = staged(frequent, "frequent_words")
+    found = [frequent.select(F.array("number").alias("phrase"), "n")]
+    coded = staged(coded_texts(docs, known), "phrase_texts")
+    known.destroy()
     for length in range(2, longest + 1):
         if length == 2:
             sums = pair_counts(coded)
@@ -375,7 +434,7 @@ def frequent_phrases(docs: DataFrame, min_count: int, longest: int, per_trie: in
             possible = staged(candidates(coded, found[-1], length, min_count), "phrase_candidates")
             sums = count_candidates(coded, possible, length, per_trie)
         found.append(staged(sums.where(F.col("n") >= min_count), "phrases"))
-    return words, reduce(DataFrame.union, found)
+    return words, frequent, reduce(DataFrame.union, found)
 
 
 def _scored(phrases: DataFrame) -> DataFrame:
@@ -429,12 +488,11 @@ def collocations(
     Words are told apart by 64-bit hashes.  The number of frequent phrases, and with it the
     number of passes over the texts, stays the same if ``min_count`` grows with the corpus.
     """
-    words, phrases = frequent_phrases(docs, min_count, longest, per_trie)
+    words, frequent, phrases = frequent_phrases(docs, min_count, longest, per_trie)
     kept = _without_parts(staged(_scored(phrases), "phrase_scores"), part_share)
-    frequent = words.where(F.col("n") >= min_count).select("code", "lang", "word")
     spelled = (
-        kept.select("*", F.posexplode("phrase").alias("at", "code"))
-        .join(frequent, "code")
+        kept.select("*", F.posexplode("phrase").alias("at", "number"))
+        .join(frequent.select("number", "lang", "word"), "number")
         .groupBy("phrase", "lang", "a", "l", "r", "score")
         .agg(F.array_sort(F.collect_list(F.struct("at", "word"))).alias("spelled"))
         .select("lang", F.array_join(F.col("spelled")["word"], " ").alias("phrase"), "a", "l", "r", "score")

@@ -3,8 +3,11 @@
 import random
 import re
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from storelens.llm import collocations as C
@@ -85,5 +88,28 @@ def test_trie_counts_every_place():
     assert len(trie.arrivals(run[:2])) == 0
 
 
+def test_tasks_send_counts_in_few_rows():
+    """However many phrases a task meets, they don't take a row each."""
+    rng = np.random.default_rng(2)
+    run = rng.integers(1, 90, 40_000)
+    phrases = np.unique(np.lib.stride_tricks.sliding_window_view(run, 3), axis=0)
+    trie = SimpleNamespace(value=C.Trie.of(phrases))
+    texts = pa.RecordBatch.from_pydict({"codes": [run[i : i + 1000].astype(np.int32).tobytes() for i in range(0, len(run), 1000)]})
+    sent = pa.Table.from_batches([*C._counter(trie)([texts]), *C._counter(trie)([texts])])
+    assert len(phrases) > 30_000 and sent.num_rows <= 2 * (len(phrases) // C.COUNTS_A_ROW + 1)
+    added = [C._adder(trie)(sent.filter(pc.equal(sent["start"], start))) for start in sent["start"].unique()]
+    found = {tuple(p): n for table in added for p, n in zip(*(c.to_pylist() for c in table.columns))}
+    assert found == {p: 2 * n for p, n in Counter(zip(*(run[i:].tolist() for i in range(3)))).items()}
+
+
+def test_pairs_are_shuffled_as_one_number(spark):
+    """The shuffle of pairs is the largest one, so its rows hold no more than a key and a count."""
+    coded = spark.createDataFrame([(np.array([7, 2**31 - 1, 7, 2**31 - 1, 0, 7], np.int32).tobytes(),)], "codes binary")
+    pairs = C.pair_counts(coded)
+    assert sorted(map(tuple, pairs.collect())) == [([7, 2**31 - 1], 2), ([2**31 - 1, 7], 1)]
+    exchange = re.search(r"Exchange hashpartitioning\(([^)]*)", pairs._jdf.queryExecution().executedPlan().toString())
+    assert exchange[1].count("#") == 1
+
+
 def test_no_rows(spark):
     assert C.collocations(spark.createDataFrame([], "lang string, text string")).count() == 0
