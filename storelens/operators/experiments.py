@@ -9,7 +9,8 @@ which then skips every row group outside them; subqueries would not.
 
 Pageviews are reduced per session *before* meeting the session table (the
 first cohort view and its tested page via ``min_by``), so the join sees one row per
-session and a session with millions of views costs one row per map task.
+session.  Large tables are reduced in more tasks, not in larger ones, and a session
+with millions of views is reduced in several tasks first.
 The landing filter applies *after* the minimum: a session that first shows
 another page and visits '/home' later is not landed.
 
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 from storelens import params as P
 from storelens.functions.expressions import count_if, ratio, ts
 from storelens.operators.base import distinct_by, order_totals, pair_rows
+from storelens.sources.tables import ROWS_A_TASK
 
 
 def page_first_seen(pageviews: DataFrame, url: str = P.LANDING_TREATMENT) -> DataFrame:
@@ -75,6 +77,28 @@ def cohort_views(sessions: DataFrame, pageviews: DataFrame, first_seen: DataFram
     return views.join(cohort_sessions(sessions, source, campaign, test_end), "website_session_id", "left_semi")
 
 
+def _session_ends(views: DataFrame, variant: Column, rows_a_task: int = ROWS_A_TASK) -> DataFrame:
+    """Per session: its lowest and highest view id, and ``variant`` at the lowest.
+
+    Spark merges the partitions of an aggregate by their compressed size, and ids compress
+    to few bytes.  So the views of large tables are dealt to a number of tasks that follows
+    from their count: first by session and stretch of 2^20 ids, then by session."""
+    ids = F.col("website_pageview_id")
+    ends = views.select(
+        "website_session_id", F.shiftright(ids, 20).alias("stretch"),
+        ids.alias("first_pageview_id"), ids.alias("last_pageview_id"), variant.alias("variant"),
+    )
+    tasks = -(-views.count() // rows_a_task)
+    for keys in (["website_session_id", "stretch"], ["website_session_id"]) if tasks > 1 else (["website_session_id"],):
+        dealt = ends.repartition(tasks, *keys) if tasks > 1 else ends
+        ends = dealt.groupBy(*keys).agg(
+            F.min("first_pageview_id").alias("first_pageview_id"),
+            F.max("last_pageview_id").alias("last_pageview_id"),
+            F.min_by("variant", "first_pageview_id").alias("variant"),
+        )
+    return ends
+
+
 def _first_cohort_view(sessions: DataFrame, pageviews: DataFrame, first_seen, source, campaign, test_end,
                        variants: tuple[str, ...] = ()) -> DataFrame:
     """Per cohort session: its first cohort view id and, when that view is one of
@@ -86,11 +110,7 @@ def _first_cohort_view(sessions: DataFrame, pageviews: DataFrame, first_seen, so
     views = launched_views(sessions, pageviews, first_seen, source, campaign, test_end)
     tested = F.array(*[F.lit(v) for v in variants]) if variants else F.array().cast("array<string>")
     position = F.coalesce(F.array_position(tested, F.col("pageview_url")), F.lit(0))
-    per_session = views.groupBy("website_session_id").agg(
-        F.min("website_pageview_id").alias("first_pageview_id"),
-        F.min_by(position, "website_pageview_id").alias("variant"),
-    )
-    landed = per_session.select(
+    landed = _session_ends(views, position).select(
         "website_session_id",
         "first_pageview_id",
         F.when(F.col("variant") > 0, F.element_at(tested, F.col("variant").cast("int"))).alias("landing_page"),
@@ -136,10 +156,10 @@ def landing_page_bounce_test(sessions: DataFrame, pageviews: DataFrame, orders:
                              first_seen: DataFrame | int) -> DataFrame:
     """Per landing page of the test: landed sessions, the bounced ones (a single view in
     the whole history), their orders, and both as rates."""
-    ids = F.col("website_pageview_id")
+    views = pageviews.where(_within_ids(cohort_sessions(sessions)))
     # Copies of a view share its id, so one view means that lowest and highest id agree.
-    single = pageviews.where(_within_ids(cohort_sessions(sessions))).groupBy("website_session_id").agg(
-        (F.min(ids) == F.max(ids)).alias("bounced")
+    single = _session_ends(views, F.lit(0)).select(
+        "website_session_id", (F.col("first_pageview_id") == F.col("last_pageview_id")).alias("bounced")
     )
     landed = (
         session_landing_page(sessions, pageviews, first_seen)

@@ -57,3 +57,17 @@ def test_extra_orders_follow_from_lift_and_later_sessions(spark, sorted_shop):
     found = reports.landing_test_incremental_orders(spark, sorted_shop).first()
     assert n > 100 and lift is not None
     assert list(found) == [pytest.approx(lift), n, pytest.approx(lift * n)]
+
+
+def test_views_of_large_tables_are_reduced_in_more_tasks(spark):
+    """Made-up views: 2,000 sessions of two views, each view delivered twice, and one of many views over a wide range of ids."""
+    rows = [(s, 2 * s + i, s % 3 if i == 0 else 9) for s in range(2000) for i in (0, 1)] * 2
+    rows += [(5000, 10_000 + 700_000 * i, i) for i in range(500)]
+    views = spark.createDataFrame(rows, "website_session_id long, website_pageview_id long, page int")
+    want = sorted([(s, 2 * s, 2 * s + 1, s % 3) for s in range(2000)] + [(5000, 10_000, 10_000 + 700_000 * 499, 0)])
+    for rows_a_task, tasks in ((1000, 9), (100, 85)):
+        ends = X._session_ends(views, F.col("page"), rows_a_task)
+        assert ends.rdd.getNumPartitions() == tasks
+        found = ends.select("website_session_id", "first_pageview_id", "last_pageview_id", "variant").collect()
+        assert sorted(map(tuple, found)) == want
+    assert sorted(r[0] for r in X._session_ends(views, F.col("page")).collect()) == [w[0] for w in want]
